@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.functions.text import code_points
+from orrery.session import ship_package
 
 
 def symbol_counts(df: DataFrame, text_col: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -73,6 +74,7 @@ def code_sizes(counts: DataFrame, key: str) -> DataFrame:
             "chars": [int(pdf["occurrences"].sum())],
             "total_bits": [huffman_cost(pdf["occurrences"].tolist())],
         })
+    ship_package(counts.sparkSession)
     key_type = counts.schema[key].dataType.simpleString()
     return counts.groupBy(key).applyInPandas(
         per_group, f"{key} {key_type}, symbols int, chars long, total_bits long")
@@ -89,6 +91,7 @@ def code_tables(counts: DataFrame, key: str) -> DataFrame:
             "code": [codes[s] for s in pdf["symbol"]],
             "bits": [len(codes[s]) for s in pdf["symbol"]],
         })
+    ship_package(counts.sparkSession)
     key_type = counts.schema[key].dataType.simpleString()
     return counts.groupBy(key).applyInPandas(
         per_group, f"{key} {key_type}, symbol string, weight long, code string, bits int")

@@ -84,3 +84,31 @@ def local_path(path: str) -> str:
 def ensure_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Operators that run NumPy or pandas inside tasks pickle functions by module
+    reference, so executors must import ``orrery``.  When it is not installed
+    there, a zip of the package is distributed with ``addPyFile``.  Set
+    ``orrery.ship.package=false`` when executors already have it installed.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED or spark.conf.get("orrery.ship.package", "true") == "false":
+        return
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="orrery-pkg-"), "orrery.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -19,7 +19,7 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or (not hasattr(v, "__len__") and pd.isna(v)):
         return (0, "")
     if isinstance(v, float):
         if math.isnan(v):

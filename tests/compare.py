@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -29,8 +30,10 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return (2, tuple(_norm(x) for x in v))
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        v = v.date() if (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0) else v.isoformat()
+    if isinstance(v, datetime.date):
+        v = v.isoformat()
     return (3, str(v)) if not isinstance(v, (int, bool)) else (1, float(v))
 
 

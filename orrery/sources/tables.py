@@ -62,8 +62,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of Parquet files with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read table ``name`` as a stream of Parquet files with its declared schema.
+
+    The stream watches ``folder`` and picks up files named like the table, so
+    new files dropped beside it arrive as new micro-batches.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(folder)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orrery.session import ship_package
+from orrery.session import ship_package, spread
 
 Mean = tuple
 
@@ -115,7 +115,8 @@ def lloyd(points: DataFrame, coords: Sequence[str], means: Sequence[Mean], *,
     ship_package(points.sparkSession)
     coords = list(coords)
     kind, dtype = ("long", np.int64) if integer else ("double", np.float64)
-    pts = points.select(*[F.col(c).cast(kind).alias(c) for c in coords]).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = spread(points.select(*[F.col(c).cast(kind).alias(c) for c in coords])).persist(
+        StorageLevel.MEMORY_AND_DISK)
     current = [tuple(m) for m in means]
     counts = [0] * len(current)
     rounds = 0

@@ -18,9 +18,11 @@ OUTPUT_DIR_CONF = "orrery.output.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "orrery",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "12g") -> SparkSession:
     """A session with AQE on, UTC time and the web UI off."""
     builder = (SparkSession.builder.master(master).appName(app)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -112,3 +114,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def spread(df, *keys):
+    """Hash-partition ``df`` on ``keys`` into enough partitions to use every core.
+
+    Used before Python tasks whose output dwarfs their input (tiles, grids,
+    images): AQE sizes stages by input bytes and would otherwise pack all of
+    that work into one task.  An explicit partition count is left as it is.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 2)
+    return df.repartition(n, *keys) if keys else df.repartition(n)

@@ -177,3 +177,27 @@ SELECT year, rank::INTEGER AS rank, stn, wban, date, lat, lon, temperature FROM
 STATION_CELLS_SQL = """
 SELECT floor(lat)::INTEGER AS cell_lat, floor(lon)::INTEGER AS cell_lon, count(*)::BIGINT AS stations
 FROM stations WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2"""
+
+
+def station_nearest(spark: SparkSession, folder: str) -> DataFrame:
+    """For every located station, its nearest station with another key, by great-circle km."""
+    from orrery.plans.nearest import nearest_stations
+    return nearest_stations(station_load(spark, folder))
+
+
+STATION_NEAREST_SQL = """
+WITH s AS (SELECT DISTINCT stn, wban, lat, lon FROM stations WHERE lat IS NOT NULL AND lon IS NOT NULL),
+pairs AS (
+    SELECT a.stn, a.wban, a.lat, a.lon, b.stn AS nearest_stn, b.wban AS nearest_wban, b.lat AS blat, b.lon AS blon,
+           6371 * CASE WHEN a.lat = b.lat AND a.lon = b.lon THEN 0
+                       WHEN a.lat = -b.lat AND abs(a.lon - b.lon) = 180 THEN pi()
+                       ELSE acos(greatest(-1, least(1, sin(radians(a.lat)) * sin(radians(b.lat))
+                            + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(a.lon) - radians(b.lon)))))
+                  END AS distance_km
+    FROM s a JOIN s b ON NOT (a.stn IS NOT DISTINCT FROM b.stn AND a.wban IS NOT DISTINCT FROM b.wban)
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY stn, wban, lat, lon
+        ORDER BY distance_km, blat, blon, nearest_stn NULLS FIRST, nearest_wban NULLS FIRST) AS r
+    FROM pairs
+)
+SELECT stn, wban, lat, lon, nearest_stn, nearest_wban, distance_km FROM ranked WHERE r = 1"""

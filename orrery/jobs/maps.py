@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orrery.functions.color import DEVIATION_SCALE, TEMPERATURE_SCALE, scale_colors
 from orrery.jobs.weather import LOCATED_READINGS_CTE as _LOCATED, yearly_averages
 from orrery.plans.interpolation import sample_grid, world_grid
-from orrery.plans.tiles import dense_grids, interpolated_tiles, read_tile_pngs, sampled_tiles
+from orrery.plans.tiles import dense_grids, interpolated_tiles, read_tile_pngs, sampled_tiles, tiles_per_year
 from orrery.session import ensure_dir, new_run_dir
 from orrery.sources.sinks import write_table
 

@@ -35,6 +35,13 @@ def anagram_pairs(words: DataFrame) -> DataFrame:
     return signed.join(other, "signature").select("word", "anagram")
 
 
+def char_mask(chars) -> F.Column:
+    """64-bit set of hashed characters: a word can fit a phrase only if its mask is a
+    subset of the phrase's (a cheap test before the exact multiset check)."""
+    return F.aggregate(F.array_distinct(chars), F.lit(0).cast("long"),
+                       lambda acc, c: acc.bitwiseOR(F.shiftleft(F.lit(1).cast("long"), F.pmod(F.hash(c), F.lit(64)))))
+
+
 def _pair_key(a, b):
     return F.struct(F.least(a, b).alias("c1"), F.greatest(a, b).alias("c2"))
 
@@ -54,11 +61,13 @@ def fitting_words(phrases: DataFrame, words: DataFrame) -> DataFrame:
         F.min("ch").alias("_a"), F.max("ch").alias("_b"))
     keyed = (w.join(rare, "word")
              .select("word", "_lw", _pair_key(F.col("_a"), F.col("_b")).alias("key"),
-                     char_counts("_lw").alias("_wc")))
+                     char_counts("_lw").alias("_wc"), char_mask(code_points("_lw")).alias("_wm"),
+                     F.length("_lw").alias("_wl")))
 
     p = phrases.select("phrase", F.lower(F.regexp_replace("phrase", " ", "")).alias("_letters"))
     p = p.select("phrase", "_letters", F.array_distinct(code_points("_letters")).alias("_d"),
-                 char_counts("_letters").alias("_pc"))
+                 char_counts("_letters").alias("_pc"), F.length("_letters").alias("_pl"))
+    p = p.withColumn("_pm", char_mask(F.col("_d")))
     pair_keys = (p.select("phrase", F.explode("_d").alias("x"), "_d")
                  .select("phrase", "x", F.explode("_d").alias("y")).where(F.col("x") < F.col("y"))
                  .select("phrase", _pair_key(F.col("x"), F.col("y")).alias("key")))
@@ -66,7 +75,9 @@ def fitting_words(phrases: DataFrame, words: DataFrame) -> DataFrame:
                    .select("phrase", F.struct(F.col("x").alias("c1"), F.col("x").alias("c2")).alias("key")))
     keys = pair_keys.unionByName(single_keys)
 
-    candidates = keys.join(keyed, "key").join(p.select("phrase", "_letters", "_pc"), "phrase")
+    candidates = (keys.join(keyed, "key").join(p.select("phrase", "_pc", "_pm", "_pl"), "phrase")
+                  .where((F.col("_wl") <= F.col("_pl"))
+                         & (F.col("_wm").bitwiseAND(F.bitwise_not(F.col("_pm"))) == 0)))
     fits = F.forall(F.map_entries("_wc"),
                     lambda e: F.coalesce(F.try_element_at(F.col("_pc"), e["key"]), F.lit(0)) >= e["value"])
     left = F.map_filter(F.map_zip_with("_pc", "_wc", lambda k, a, b: a - F.coalesce(b, F.lit(0))),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orrery.session import ship_package, spread
+from orrery.session import ship_package
 
 Mean = tuple
 
@@ -72,6 +72,19 @@ def _partial_sums(coords: list[str], table: np.ndarray, dtype) -> Callable:
     return partials
 
 
+POINTS_PER_TASK = 200_000
+
+
+def _sized(points: DataFrame) -> DataFrame:
+    """Persist the points in partitions of about ``POINTS_PER_TASK`` rows, and no more
+    partitions than twice the cores: every round is one task per partition, so tiny
+    inputs stay in few tasks and large ones use the whole cluster."""
+    spark = points.sparkSession
+    n = points.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism * 2, -(-n // POINTS_PER_TASK)))
+    return points.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _truncated_div(total: int, count: int) -> int:
     q = abs(total) // count
     return q if total >= 0 else -q
@@ -115,8 +128,7 @@ def lloyd(points: DataFrame, coords: Sequence[str], means: Sequence[Mean], *,
     ship_package(points.sparkSession)
     coords = list(coords)
     kind, dtype = ("long", np.int64) if integer else ("double", np.float64)
-    pts = spread(points.select(*[F.col(c).cast(kind).alias(c) for c in coords])).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    pts = _sized(points.select(*[F.col(c).cast(kind).alias(c) for c in coords]))
     current = [tuple(m) for m in means]
     counts = [0] * len(current)
     rounds = 0

@@ -36,10 +36,10 @@ def anagram_pairs(words: DataFrame) -> DataFrame:
 
 
 def char_mask(chars) -> F.Column:
-    """64-bit set of hashed characters: a word can fit a phrase only if its mask is a
+    """63-bit set of hashed characters: a word can fit a phrase only if its mask is a
     subset of the phrase's (a cheap test before the exact multiset check)."""
     return F.aggregate(F.array_distinct(chars), F.lit(0).cast("long"),
-                       lambda acc, c: acc.bitwiseOR(F.shiftleft(F.lit(1).cast("long"), F.pmod(F.hash(c), F.lit(64)))))
+                       lambda acc, c: acc.bitwiseOR(F.pow(F.lit(2.0), F.pmod(F.hash(c), F.lit(63))).cast("long")))
 
 
 def _pair_key(a, b):

@@ -26,7 +26,7 @@ from orrery.session import ship_package, spread
 
 SNAP_KM = 1.0          # an observation closer than this gives the target its value
 OBS_BLOCK = 20000      # most observations one group holds
-TARGET_CHUNK = 2048    # targets per vectorised step inside a group
+TARGET_CHUNK = 8192    # targets per vectorised step inside a group
 
 # Whole-degree world grid: latitudes 90 down to -89, longitudes -180 to 179.
 GRID_LATS = np.arange(90, -90, -1)
@@ -60,33 +60,51 @@ def _unit(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return np.stack([np.sin(p), np.cos(p) * np.cos(q), np.cos(p) * np.sin(q)], axis=1)
 
 
+def _exact_pairs(t_lat, t_lon, o_lat, o_lon) -> tuple[np.ndarray, np.ndarray]:
+    """(target index, observation index) of pairs at exactly the same coordinates."""
+    obs = pd.DataFrame({"lat": o_lat, "lon": o_lon, "o": np.arange(len(o_lat))})
+    tgt = pd.DataFrame({"lat": t_lat, "lon": t_lon, "t": np.arange(len(t_lat))})
+    hit = tgt.merge(obs, on=["lat", "lon"])
+    return hit["t"].to_numpy(), hit["o"].to_numpy()
+
+
 def idw_partials(t_lat, t_lon, o_lat, o_lon, o_val) -> dict:
     """Per target: sum(v/d), sum(1/d), and the nearest observation (distance, lat, lon, value).
 
     Observations are sorted by (lat, lon) so the first minimum is the tie winner.
-    Equal points are exactly 0 apart and antipodes exactly pi.
+    Equal points are exactly 0 apart and antipodes exactly pi; both are rare and
+    are looked up by coordinates rather than tested on every pair.
     """
     order = np.lexsort((o_lon, o_lat))
     o_lat, o_lon, o_val = o_lat[order], o_lon[order], o_val[order]
-    ob = _unit(o_lat, o_lon)
-    n = len(t_lat)
+    ob_t = np.ascontiguousarray(_unit(o_lat, o_lon).T)
+    n, m = len(t_lat), len(o_lat)
     out = {k: np.empty(n) for k in ("swt", "sw", "near_d", "near_lat", "near_lon", "near_v")}
+    same_t, same_o = _exact_pairs(t_lat, t_lon, o_lat, o_lon)
+    anti_lon = np.where(o_lon > 0, o_lon - 180.0, o_lon + 180.0)
+    anti_t, anti_o = _exact_pairs(t_lat, t_lon, -o_lat, anti_lon)
     for s in range(0, n, TARGET_CHUNK):
         e = min(n, s + TARGET_CHUNK)
-        tl, to = t_lat[s:e, None], t_lon[s:e, None]
-        ang = np.arccos(np.clip(_unit(t_lat[s:e], t_lon[s:e]) @ ob.T, -1.0, 1.0))
-        ang = np.where((tl == o_lat[None, :]) & (to == o_lon[None, :]), 0.0, ang)
-        ang = np.where((tl == -o_lat[None, :]) & (np.abs(to - o_lon[None, :]) == 180.0), math.pi, ang)
-        d = ang * EARTH_RADIUS_KM
+        d = _unit(t_lat[s:e], t_lon[s:e]) @ ob_t
+        np.clip(d, -1.0, 1.0, out=d)
+        np.arccos(d, out=d)
+        for ts, os_, value in ((same_t, same_o, 0.0), (anti_t, anti_o, math.pi)):
+            sel = (ts >= s) & (ts < e)
+            d[ts[sel] - s, os_[sel]] = value
+        d *= EARTH_RADIUS_KM
         near = np.argmin(d, axis=1)
         rows = np.arange(e - s)
-        w = np.where(d > 0, 1.0 / np.where(d > 0, d, 1.0), 0.0)
-        out["swt"][s:e] = (w * o_val[None, :]).sum(axis=1)
-        out["sw"][s:e] = w.sum(axis=1)
         out["near_d"][s:e] = d[rows, near]
         out["near_lat"][s:e] = o_lat[near]
         out["near_lon"][s:e] = o_lon[near]
         out["near_v"][s:e] = o_val[near]
+        zero = d == 0.0
+        with np.errstate(divide="ignore"):
+            np.reciprocal(d, out=d)
+        if zero.any():
+            d[zero] = 0.0
+        out["swt"][s:e] = d @ o_val
+        out["sw"][s:e] = d.sum(axis=1)
     return out
 
 

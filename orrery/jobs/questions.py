@@ -47,14 +47,18 @@ def question_answer_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def best_answer_scores_of(p: DataFrame, floor: int = 0) -> DataFrame:
     """Per answered question: its tag and the best answer score, never below ``floor``.
 
-    Answers are reduced to one maximum per parent before the join, so the join
-    sees one row per question on both sides however many answers there are.
+    Questions are keyed by their id and answers by their parent, so one grouped
+    aggregate (combined inside each task before the shuffle) finds both the
+    question and its best answer without a join.
     """
-    best = (p.where((F.col("posting_type") == ANSWER) & F.col("parent_id").isNotNull())
-            .groupBy(F.col("parent_id").alias("question_id")).agg(F.max("score").alias("_best")))
-    questions = (p.where(F.col("posting_type") == QUESTION)
-                 .groupBy(F.col("id").alias("question_id")).agg(F.min("tag").alias("tag")))
-    return questions.join(best, "question_id").select(
+    is_q = F.col("posting_type") == QUESTION
+    is_a = (F.col("posting_type") == ANSWER) & F.col("parent_id").isNotNull()
+    keyed = p.where(is_q | is_a).select(
+        F.when(is_q, F.col("id")).otherwise(F.col("parent_id")).alias("question_id"),
+        is_q.alias("_q"), F.when(is_q, F.col("tag")).alias("_tag"), F.when(~is_q, F.col("score")).alias("_s"))
+    best = keyed.groupBy("question_id").agg(F.bool_or("_q").alias("_has_q"), F.min("_tag").alias("tag"),
+                                            F.max("_s").alias("_best"))
+    return best.where(F.col("_has_q") & F.col("_best").isNotNull()).select(
         "question_id", "tag", F.greatest(F.col("_best"), F.lit(floor)).cast("int").alias("high_score"))
 
 

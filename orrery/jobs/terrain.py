@@ -19,10 +19,9 @@ def line_of_sight(spark: SparkSession, folder: str) -> DataFrame:
     Copies of a row collapse first; the running maximum then uses the bucketed
     two-level scan, so one very long profile does not land in a single task.
     """
-    points = (_profiles(spark, folder).groupBy("profile_id", "pos").agg(F.max("height").alias("height"))
-              .select("profile_id", "pos",
-                      F.when(F.col("pos") > 0, F.col("height") / F.col("pos").cast("double")).alias("slope")))
-    scanned = prefix_max(points, ["profile_id"], "pos", "slope", "running")
+    points = _profiles(spark, folder).select(
+        "profile_id", "pos", F.when(F.col("pos") > 0, F.col("height") / F.col("pos").cast("double")).alias("slope"))
+    scanned = prefix_max(points, ["profile_id"], "pos", "slope", "running", drop_copies=True)
     return scanned.select("profile_id", "pos",
                           F.greatest(F.coalesce("running", F.lit(0.0)), F.lit(0.0)).alias("max_slope"))
 

@@ -42,18 +42,23 @@ def bracket_balance(text, open_char: str = "(", close_char: str = ")") -> Column
 
 
 def prefix_max(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str,
-               out_col: str, exclusive: bool = False, bucket_size: int = 1 << 16) -> DataFrame:
+               out_col: str, exclusive: bool = False, bucket_size: int = 1 << 16,
+               drop_copies: bool = False) -> DataFrame:
     """Running maximum of ``value_col`` per ``keys`` in ``order_col`` order (nulls skipped).
 
-    ``exclusive`` takes the maximum over strictly earlier rows.  Rows are cut into
-    buckets of ``bucket_size`` consecutive order values; the bucket maxima are
-    scanned per key (a table ``bucket_size`` times smaller), and each bucket
-    then runs its own window seeded with the carry from earlier buckets.  No
-    task ever holds more than one bucket of one key.
+    ``exclusive`` takes the maximum over strictly earlier rows; ``drop_copies``
+    keeps one row per (keys, order value).  Rows are hash-partitioned once on
+    (keys, bucket), where a bucket holds ``bucket_size`` consecutive order
+    values; the copy removal, the per-bucket maxima and the final window all
+    reuse that partitioning.  Only the small table of bucket maxima is scanned
+    per key, and its carry joins back to seed each bucket's window, so no task
+    ever holds more than one bucket of one key.
     """
     keys = list(keys)
     b = F.floor(F.col(order_col) / F.lit(bucket_size)).cast("long")
-    rows = df.withColumn("_bucket", b)
+    rows = df.withColumn("_bucket", b).repartition(*keys, "_bucket")
+    if drop_copies:
+        rows = rows.dropDuplicates([*keys, "_bucket", order_col])
     bucket_max = rows.groupBy(*keys, "_bucket").agg(F.max(value_col).alias("_bmax"))
     carry = bucket_max.select(
         *keys, "_bucket",

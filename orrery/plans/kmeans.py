@@ -1,9 +1,9 @@
 """Lloyd's k-means over a DataFrame of points, with pluggable stop rules.
 
-Only the k means live on the driver.  Each round is one distributed job: every
-partition assigns its points to the nearest mean with vectorised NumPy and
-emits at most k partial sums; a grouped sum combines those partials into the k
-new means.  Points are persisted once and released at the end.
+Only the k means live on the driver.  Each round is one distributed job with a
+single stage: every partition assigns its points to the nearest mean with
+vectorised NumPy and emits at most k partial sums, which the driver adds up
+into the k new means.  Points are persisted once and released at the end.
 """
 
 from __future__ import annotations
@@ -137,13 +137,13 @@ def lloyd(points: DataFrame, coords: Sequence[str], means: Sequence[Mean], *,
         while rounds < max_rounds and current:
             rounds += 1
             table = np.array(current, dtype=dtype).reshape(len(current), len(coords))
-            sums = (pts.mapInPandas(_partial_sums(coords, table, dtype), schema)
-                    .groupBy("_k").agg(F.sum("_n").alias("_n"), *[F.sum(c).alias(c) for c in coords])
-                    .collect())
+            # at most k partial rows per partition reach the driver, never the points
+            partials = pts.mapInPandas(_partial_sums(coords, table, dtype), schema).toPandas()
+            totals = partials.groupby("_k").sum()
             new = list(current)
             counts = [0] * len(current)
-            for row in sums:
-                k, n = int(row["_k"]), int(row["_n"])
+            for k, row in totals.iterrows():
+                k, n = int(k), int(row["_n"])
                 counts[k] = n
                 if integer:
                     new[k] = tuple(_truncated_div(int(row[c]), n) for c in coords)

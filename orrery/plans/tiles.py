@@ -88,38 +88,65 @@ def read_tile_pngs(spark, out_dir: str, layer: str) -> DataFrame:
     return spread(files.select("path", "content")).mapInPandas(decode, PIXEL_SCHEMA)
 
 
+BLOCK_SCHEMA = "year int, zoom int, tile_x int, tile_y int, off_x int, off_y int, size int, rgb binary"
+
+
 def interpolated_tiles(obs: DataFrame, stops: Sequence[Stop], alpha: int, out_dir: str, layer: str,
-                       obs_block: int = OBS_BLOCK) -> DataFrame:
+                       obs_block: int = OBS_BLOCK, max_zoom: int = MAX_ZOOM) -> DataFrame:
     """Interpolate, colour and write every tile per year as a PNG; one row per file written.
 
-    When every year's observations fit one block, each (year, tile) task
-    interpolates, colours and writes its tile at once.  Otherwise blocks of
-    observations produce partial sums that Spark combines before colouring, and
-    the tiles are written afterwards.
+    Every pixel of a tile at a lower zoom sits exactly on a pixel of the deepest
+    zoom (coordinates scale by powers of two), so only the deepest tiles are
+    interpolated.  Each deepest-tile task writes its PNG and hands every ancestor
+    the subsampled block it covers; a small shuffle of those byte blocks then
+    assembles and writes the ancestor tiles.  When a year has more observations
+    than one block holds, blocks of observations produce partial sums that Spark
+    combines before colouring instead.
     """
     if observation_blocks(obs, obs_block) > 1:
         return write_tile_pngs(interpolated_tile_pixels(obs, stops, alpha), out_dir, layer)
+    spark = obs.sparkSession
     root = local_path(out_dir)
-    blocks = tiles_per_year(obs.select("year").distinct())
-    grouped = obs.select("year", "lat", "lon", "temperature").join(blocks, "year")
+    side = 2 ** max_zoom
+    span = F.sequence(F.lit(0), F.lit(side - 1))
+    deepest = (obs.select("year").distinct()
+               .select("year", F.explode(span).alias("tile_x"), span.alias("_ys"))
+               .select("year", "tile_x", F.explode("_ys").alias("tile_y"))
+               .select("year", F.col("tile_x").cast("int"), F.col("tile_y").cast("int")))
+    grouped = obs.select("year", "lat", "lon", "temperature").join(deepest, "year")
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
-        year, zoom, tx, ty = int(first["year"]), int(first["zoom"]), int(first["tile_x"]), int(first["tile_y"])
-        lat, lon, keys = tile_targets(zoom, tx, ty, TILE_SIZE)
+        year, tx, ty = int(first["year"]), int(first["tile_x"]), int(first["tile_y"])
+        lat, lon, keys = tile_targets(max_zoom, tx, ty, TILE_SIZE)
         part = idw_partials(lat, lon, pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float),
                             pdf["temperature"].to_numpy(float))
-        colours = scale_colors_np(finalize_idw_np(part), stops)
+        rgb = np.zeros((TILE_SIZE, TILE_SIZE, 3), dtype=np.uint8)
+        rgb[keys["py"], keys["px"]] = scale_colors_np(finalize_idw_np(part), stops)
+        rows = []
+        for zoom in range(max_zoom, -1, -1):
+            f = 2 ** (max_zoom - zoom)
+            size = TILE_SIZE // f
+            block = np.ascontiguousarray(rgb[::f, ::f])
+            rows.append((year, zoom, tx // f, ty // f, size * (tx % f), size * (ty % f), size, block.tobytes()))
+        return pd.DataFrame(rows, columns=["year", "zoom", "tile_x", "tile_y", "off_x", "off_y", "size", "rgb"])
+
+    def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
         rgba = np.zeros((TILE_SIZE, TILE_SIZE, 4), dtype=np.uint8)
-        rgba[keys["py"], keys["px"], :3] = colours
         rgba[..., 3] = alpha
-        rel = f"generated/{layer}/{year}/{zoom}/{tx}/{ty}.png"
+        for r in pdf.itertuples(index=False):
+            block = np.frombuffer(r.rgb, dtype=np.uint8).reshape(r.size, r.size, 3)
+            rgba[r.off_y:r.off_y + r.size, r.off_x:r.off_x + r.size, :3] = block
+        rel = f"generated/{layer}/{first['year']}/{first['zoom']}/{first['tile_x']}/{first['tile_y']}.png"
         _write_png(root, rel, rgba)
-        return _file_row(year, zoom, tx, ty, rel)
+        return _file_row(first["year"], first["zoom"], first["tile_x"], first["tile_y"], rel)
 
-    ship_package(obs.sparkSession)
+    ship_package(spark)
+    blocks = spread(grouped, "year", "tile_x", "tile_y").groupBy("year", "tile_x", "tile_y").applyInPandas(
+        kernel, BLOCK_SCHEMA)
     keys = ["year", "zoom", "tile_x", "tile_y"]
-    return spread(grouped, *keys).groupBy(*keys).applyInPandas(kernel, FILE_SCHEMA)
+    return spread(blocks, *keys).groupBy(*keys).applyInPandas(assemble, FILE_SCHEMA)
 
 
 def write_tile_pngs(pixels: DataFrame, out_dir: str, layer: str) -> DataFrame:

@@ -207,7 +207,9 @@ def test_temperature_tiles_pixels_match_direct_formula(spark, data_root, out_dir
             (v0, c0), (v1, c1) = next((a, b) for a, b in zip(scale, scale[1:]) if temp <= b[0])
             colour = tuple(math.floor(c0[i] + (c1[i] - c0[i]) * (temp - v0) / (v1 - v0) + 0.5) for i in range(3))
         assert (r.red, r.green, r.blue, r.alpha) == (*colour, 127)
-    assert os.path.exists(os.path.join(out_dir, "generated/temperatures"))
+    years = obs.year.nunique()
+    assert pixels.count() == 85 * 256 * 256 * years
+    assert pixels.select("year", "zoom", "tile_x", "tile_y").distinct().count() == 85 * years
 
 
 def test_samples_follow_their_rules(spark, data_root):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orrery.functions.color import DEVIATION_SCALE, TEMPERATURE_SCALE, scale_colors
 from orrery.jobs.weather import LOCATED_READINGS_CTE as _LOCATED, yearly_averages
-from orrery.plans.interpolation import sample_grid, world_grid
+from orrery.plans.interpolation import sample_at_points, world_grid
 from orrery.plans.tiles import dense_grids, interpolated_tiles, read_tile_pngs, sampled_tiles, tiles_per_year
 from orrery.session import ensure_dir, new_run_dir
 from orrery.sources.sinks import write_table
@@ -85,9 +85,10 @@ def anomaly_tiles(spark: SparkSession, folder: str, out_dir: str | None = None)
 def grid_at_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Each yearly location average against the year's grid sampled bilinearly there."""
     obs = _observations(spark, folder)
-    sampled = sample_grid(obs, world_grid(obs))
-    return sampled.select("year", "lat", "lon", F.col("temperature").alias("observed"), "sampled",
-                          (F.col("temperature") - F.col("sampled")).alias("residual"))
+    points = obs.select("year", "lat", "lon", F.col("temperature").alias("observed"))
+    sampled = sample_at_points(obs, points, "cell_temperature")
+    return sampled.select("year", "lat", "lon", "observed", "sampled",
+                          (F.col("observed") - F.col("sampled")).alias("residual"))
 
 
 def tile_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,10 +75,14 @@ def idw_partials(t_lat, t_lon, o_lat, o_lon, o_val) -> dict:
     Equal points are exactly 0 apart and antipodes exactly pi; both are rare and
     are looked up by coordinates rather than tested on every pair.
     """
+    n, m = len(t_lat), len(o_lat)
+    if m == 0:
+        # an empty block adds nothing and is never the nearest
+        return {"swt": np.zeros(n), "sw": np.zeros(n), "near_d": np.full(n, np.inf),
+                "near_lat": np.full(n, np.nan), "near_lon": np.full(n, np.nan), "near_v": np.full(n, np.nan)}
     order = np.lexsort((o_lon, o_lat))
     o_lat, o_lon, o_val = o_lat[order], o_lon[order], o_val[order]
     ob_t = np.ascontiguousarray(_unit(o_lat, o_lon).T)
-    n, m = len(t_lat), len(o_lat)
     out = {k: np.empty(n) for k in ("swt", "sw", "near_d", "near_lat", "near_lon", "near_v")}
     same_t, same_o = _exact_pairs(t_lat, t_lon, o_lat, o_lon)
     anti_lon = np.where(o_lon > 0, o_lon - 180.0, o_lon + 180.0)
@@ -174,12 +178,12 @@ def interpolate_blocks(obs: DataFrame, blocks: DataFrame, block_keys: list[str],
     return finalize_idw(partials).drop("swt", "sw", "near_d", "near_lat", "near_lon", "near_v")
 
 
-def world_grid(obs: DataFrame, blocks_per_year: int = 8) -> DataFrame:
+def world_grid(obs: DataFrame, blocks_per_year: int = 8, obs_block: int = OBS_BLOCK) -> DataFrame:
     """``(year, lat, lon, temperature)`` at every whole-degree cell for each year with observations."""
     blocks = obs.select("year").distinct().select(
         "year", F.explode(F.sequence(F.lit(0), F.lit(blocks_per_year - 1))).alias("block"))
     out = interpolate_blocks(obs, blocks, ["block"], "lat int, lon int",
-                             lambda row: grid_targets(int(row["block"]), blocks_per_year))
+                             lambda row: grid_targets(int(row["block"]), blocks_per_year), obs_block)
     return out.select("year", "lat", "lon", "temperature")
 
 
@@ -208,3 +212,58 @@ def sample_grid(points: DataFrame, grid: DataFrame, value: str = "temperature")
     sampled = a + fy * (b - a)
     drop = [c for c in out.columns if c.startswith("_")]
     return out.withColumn("sampled", sampled).drop(*drop)
+
+
+TARGET_BLOCK = 4096    # most explicit targets one group holds
+
+
+def interpolate_points(obs: DataFrame, targets: DataFrame, keys: list[str], key_schema: str,
+                       obs_block: int = OBS_BLOCK, target_block: int = TARGET_BLOCK) -> DataFrame:
+    """Interpolate ``obs (year, lat, lon, temperature)`` at explicit ``targets (year, lat, lon, *keys)``.
+
+    Targets of a year are hashed into blocks of about ``target_block``; each
+    (year, target block, observation block) group receives its targets and its
+    observations through one union and computes them together.  Returns
+    ``(year, *keys, temperature)``.
+    """
+    spark = obs.sparkSession
+    ship_package(spark)
+    n_ob = observation_blocks(obs, obs_block)
+    most = targets.groupBy("year").count().agg(F.max("count")).first()[0] or 0
+    n_tb = max(1, math.ceil(most / target_block))
+    t = targets.withColumn("_tb", F.pmod(F.xxhash64("lat", "lon"), F.lit(n_tb)))
+    o = obs.select("year", "lat", "lon", "temperature").withColumn(
+        "_ob", F.pmod(F.xxhash64("lat", "lon"), F.lit(n_ob)) if n_ob > 1 else F.lit(0).cast("long"))
+    o = o.join(t.select("year", "_tb").distinct(), "year")
+    t = t.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_ob - 1).cast("long"))).alias("_ob"))
+    both = (t.select("year", "_tb", "_ob", F.lit(True).alias("_target"), "lat", "lon",
+                     F.lit(None).cast("double").alias("temperature"), *keys)
+            .unionByName(o.select("year", "_tb", "_ob", F.lit(False).alias("_target"), "lat", "lon", "temperature",
+                                  *[F.lit(None).cast(targets.schema[k].dataType).alias(k) for k in keys])))
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        tg, ob = pdf[pdf["_target"]], pdf[~pdf["_target"]]
+        part = idw_partials(tg["lat"].to_numpy(float), tg["lon"].to_numpy(float), ob["lat"].to_numpy(float),
+                            ob["lon"].to_numpy(float), ob["temperature"].to_numpy(float))
+        return pd.DataFrame({"year": tg["year"].to_numpy(np.int32), **{k: tg[k].to_numpy() for k in keys}, **part})
+
+    group = ["year", "_tb", "_ob"]
+    partials = spread(both, *group).groupBy(*group).applyInPandas(
+        kernel, f"year int, {key_schema}, {PARTIAL_FIELDS}")
+    if n_ob > 1:
+        partials = _merge_partials(partials, ["year", *keys])
+    return finalize_idw(partials).select("year", *keys, "temperature")
+
+
+def sample_at_points(obs: DataFrame, points: DataFrame, value: str = "temperature") -> DataFrame:
+    """Bilinear sample of each year's interpolated grid at the points, interpolating only
+    the grid cells at the points' cell corners (the values equal the full grid's)."""
+    corners = points.select("year", F.explode(F.array(*[
+        F.struct(*[c.alias(n) for c, n in zip(grid_corner(F.col("lat"), F.col("lon"), k), ("glat", "glon"))])
+        for k in ("00", "01", "10", "11")])).alias("c")).select("year", "c.glat", "c.glon").distinct()
+    targets = corners.select("year", F.col("glat").cast("double").alias("lat"), F.col("glon").cast("double")
+                             .alias("lon"), "glat", "glon")
+    cells = interpolate_points(obs, targets, ["glat", "glon"], "glat int, glon int")
+    grid = cells.select("year", F.col("glat").alias("lat"), F.col("glon").alias("lon"),
+                        F.col("temperature").alias(value))
+    return sample_grid(points, grid, value)

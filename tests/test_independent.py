@@ -13,6 +13,7 @@ import shutil
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duckdb_result
 from orrery.jobs import bodies, feeds, images, maps, moves, questions, signals, streams
@@ -274,3 +275,27 @@ def test_streams_resume_after_restart(spark, data_root, out_dir, tmp_path):
 def feeds_latest(spark, folder):
     from orrery.streaming.upserts import POST_COLUMNS, latest_per_text
     return latest_per_text(feeds.posts(spark, folder)).select(*POST_COLUMNS)
+
+
+def test_observation_blocks_give_the_same_maps(spark, data_root, tmp_path):
+    from orrery.functions.color import TEMPERATURE_SCALE
+    from orrery.jobs import weather
+    from orrery.plans.interpolation import interpolate_points, world_grid
+    from orrery.plans.tiles import interpolated_tiles, read_tile_pngs
+    folder = f"{data_root}/{SMALL}"
+    obs = weather.yearly_averages(spark, folder).select("year", "lat", "lon", "temperature").cache()
+    one = world_grid(obs).toPandas().sort_values(["year", "lat", "lon"]).reset_index(drop=True)
+    many = world_grid(obs, obs_block=2).toPandas().sort_values(["year", "lat", "lon"]).reset_index(drop=True)
+    assert np.allclose(one.temperature, many.temperature, rtol=1e-9, atol=1e-9)
+    targets = obs.select("year", "lat", "lon", F.col("lat").alias("k1"), F.col("lon").alias("k2"))
+    a = interpolate_points(obs, targets, ["k1", "k2"], "k1 double, k2 double").toPandas()
+    b = interpolate_points(obs, targets, ["k1", "k2"], "k1 double, k2 double", obs_block=2, target_block=3).toPandas()
+    a, b = (x.sort_values(["year", "k1", "k2"]).reset_index(drop=True) for x in (a, b))
+    assert np.allclose(a.temperature, b.temperature, rtol=1e-9, atol=1e-9)
+    first = obs.where(F.col("year") == obs.agg(F.min("year")).first()[0])
+    fast, slow = str(tmp_path / "fast"), str(tmp_path / "slow")
+    interpolated_tiles(first, TEMPERATURE_SCALE, 127, fast, "t").collect()
+    interpolated_tiles(first, TEMPERATURE_SCALE, 127, slow, "t", obs_block=1).collect()
+    p1 = read_tile_pngs(spark, fast, "t").toPandas().sort_values(["zoom", "tile_x", "tile_y", "py", "px"])
+    p2 = read_tile_pngs(spark, slow, "t").toPandas().sort_values(["zoom", "tile_x", "tile_y", "py", "px"])
+    assert len(p1) == 85 * 65536 and (p1.to_numpy() == p2.to_numpy()).all()

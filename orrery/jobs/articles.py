@@ -68,7 +68,7 @@ def char_frequencies(spark: SparkSession, folder: str) -> DataFrame:
         "symbol", F.col("occurrences").cast("long").alias("occurrences"), "rank")
 
 
-# Reference SQL (DuckDB) for the article jobs, over a view named article_lines.
+# Equivalent SQL for DuckDB for the article jobs, over a view named article_lines.
 _PARSED_ARTICLES_SQL = """
 WITH marked AS (
     SELECT line_no, line, instr(substr(line, 15), '</title><text>') AS m FROM article_lines

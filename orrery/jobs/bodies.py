@@ -63,7 +63,7 @@ def body_clusters_fixed_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, mean_x double, mean_y double, points long")
 
 
-# Reference SQL (DuckDB) over a view named bodies.
+# Equivalent SQL for DuckDB over a view named bodies.
 BODY_BOUNDS_SQL = """
 SELECT galaxy, count(*)::BIGINT AS bodies, min(x) AS min_x, min(y) AS min_y, max(x) AS max_x, max(y) AS max_y,
        max(x) - min(x) AS width, max(y) - min(y) AS height, greatest(max(x) - min(x), max(y) - min(y)) AS size,

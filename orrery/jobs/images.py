@@ -78,7 +78,7 @@ def image_png_export(spark: SparkSession, folder: str, out_dir: str | None = Non
     return write_table(write_pngs(_valid(spark, folder), out), f"{out}/files")
 
 
-# Reference SQL (DuckDB) over a view named image_rasters.
+# Equivalent SQL for DuckDB over a view named image_rasters.
 _PIXELS_SQL = """
 WITH valid AS (
     SELECT * FROM image_rasters WHERE pixels IS NOT NULL AND len(pixels) = width::BIGINT * height

@@ -107,7 +107,7 @@ def tile_catalog(spark: SparkSession, folder: str) -> DataFrame:
         F.format_string("%s (%d)", F.initcap("layer"), "year").alias("caption"))
 
 
-# Reference SQL (DuckDB) over views named stations and readings, using the law of
+# Equivalent SQL for DuckDB over views named stations and readings, using the law of
 # cosines exactly as stated (the Spark plan uses the equivalent dot-product form).
 def _scale_sql(value: str, stops, channel: int) -> str:
     s = sorted(stops, key=lambda x: x[0])

@@ -33,7 +33,7 @@ def shortest_moves(spark: SparkSession, folder: str) -> DataFrame:
         "goal", F.col("hops").cast("int").alias("hops"), F.col("path").alias("moves"))
 
 
-# Reference SQL (DuckDB) over a view named transitions; the recursion is bounded by
+# Equivalent SQL for DuckDB over a view named transitions; the recursion is bounded by
 # the depth of the graph, which is far below the bound at the scales tested.
 REACHABLE_STATES_SQL = """
 WITH RECURSIVE edges AS (SELECT DISTINCT src, dst FROM transitions WHERE dst IS NOT NULL),

@@ -158,7 +158,7 @@ def question_cluster_report(spark: SparkSession, folder: str, out_dir: str | Non
     return cluster_report(vectors, result.means)
 
 
-# Reference SQL (DuckDB) over a view named posting_lines.
+# Equivalent SQL for DuckDB over a view named posting_lines.
 PARSED_POSTINGS_SQL = """
 WITH split AS (
     SELECT line, string_split(line, ',') AS f FROM posting_lines

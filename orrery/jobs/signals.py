@@ -36,7 +36,7 @@ def signal_changes_stream(spark: SparkSession, folder: str, out_dir: str | None
     return spark.read.parquet(f"{out}/changes")
 
 
-# Reference SQL (DuckDB) over a view named signal_updates.
+# Equivalent SQL for DuckDB over a view named signal_updates.
 _APPLIED_SQL = """
 WITH valid AS (
     SELECT * FROM signal_updates WHERE name IN ('a', 'b', 'c') AND value IS NOT NULL

@@ -39,7 +39,7 @@ def profile_all_any(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.bool_or(F.col("height") > 100), F.lit(False)).alias("any_above_100"))
 
 
-# Reference SQL (DuckDB) over a view named terrain_profiles.
+# Equivalent SQL for DuckDB over a view named terrain_profiles.
 LINE_OF_SIGHT_SQL = """
 WITH d AS (SELECT profile_id, pos, max(height) AS height FROM terrain_profiles GROUP BY profile_id, pos)
 SELECT profile_id, pos,

@@ -116,7 +116,7 @@ def station_cells(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("stations")))
 
 
-# Reference SQL (DuckDB) over views named stations and readings.
+# Equivalent SQL for DuckDB over views named stations and readings.
 _VALID_DATE_SQL = """month BETWEEN 1 AND 12 AND day >= 1 AND day <= CASE
     WHEN month = 2 THEN CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 29 ELSE 28 END
     WHEN month IN (4, 6, 9, 11) THEN 30 ELSE 31 END"""

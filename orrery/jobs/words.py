@@ -29,7 +29,7 @@ def title_anagram_parts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("phrase").alias("title"), "word", "remainder")
 
 
-# Reference SQL (DuckDB) over a view named lexicon.
+# Equivalent SQL for DuckDB over a view named lexicon.
 _SIGNED_WORDS_SQL = """
 WITH words AS (SELECT DISTINCT word FROM lexicon WHERE length(word) > 0),
 signed AS (SELECT word, array_to_string(list_sort(string_split(lower(word), '')), '') AS signature FROM words)"""

@@ -14,7 +14,7 @@ observation contributes to every target, as the weighting requires.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd

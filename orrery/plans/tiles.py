@@ -3,7 +3,6 @@ PNG files written one task per tile."""
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterator, Sequence
 
@@ -32,10 +31,6 @@ def tiles_per_year(years: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
                     F.col("tile_y").cast("int").alias("tile_y")))
 
 
-def tile_path(layer: str) -> F.Column:
-    return F.format_string(f"generated/{layer}/%d/%d/%d/%d.png", "year", "zoom", "tile_x", "tile_y")
-
-
 def interpolated_tile_pixels(obs: DataFrame, stops: Sequence[Stop], alpha: int) -> DataFrame:
     """Every pixel of every tile per year, interpolated from ``obs`` and coloured."""
     blocks = tiles_per_year(obs.select("year").distinct())

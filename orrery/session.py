@@ -126,4 +126,3 @@ def spread(df, *keys):
     spark = df.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 2)
     return df.repartition(n, *keys) if keys else df.repartition(n)
-

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orrery.functions.text import LANGUAGES
 from orrery.operators.ranking import rank_small
 from orrery.plans.kmeans import assign_nearest, lloyd, stop_when_total_move_below
-from orrery.session import new_run_dir
+from orrery.session import checkpoint_dir, new_run_dir
 from orrery.sources.postings import ANSWER, QUESTION, parse_posting_lines
 from orrery.sources.sinks import write_quarantine, write_table
 from orrery.sources.tables import read_table
@@ -117,7 +117,9 @@ def seed_means(vectors: DataFrame, per_language: int = 3) -> list[tuple[int, int
 
 
 def _kmeans(spark: SparkSession, folder: str):
-    vectors = question_vectors(spark, folder)
+    checkpoint_dir(spark)
+    # seeds, rounds and the report all read the vectors: compute them once
+    vectors = question_vectors(spark, folder).checkpoint()
     means = seed_means(vectors)
     result = lloyd(vectors, ["lang_index", "high_score"], means, integer=True,
                    stop=stop_when_total_move_below(KMEANS_ETA), max_rounds=KMEANS_MAX_ROUNDS)

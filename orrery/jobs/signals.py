@@ -19,7 +19,7 @@ def signal_changes_batch(spark: SparkSession, folder: str) -> DataFrame:
     return change_rows(read_table(spark, folder, "signal_updates"))
 
 
-def run_signal_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = None) -> None:
+def run_signal_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = 64) -> None:
     """Consume every update file available now; state and progress live in the checkpoint,
     so running again after a stop resumes without repeating or losing rows."""
     stream = signal_changes(stream_table(spark, folder, "signal_updates", max_files))

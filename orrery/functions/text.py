@@ -38,15 +38,6 @@ def letter_signature(word) -> Column:
     return sorted_chars(F.lower(_col(word)))
 
 
-def char_counts(text) -> Column:
-    """``map<string, int>`` from each code point of ``text`` to its number of occurrences."""
-    chars = code_points(text)
-    distinct = F.array_distinct(chars)
-    return F.map_from_arrays(
-        distinct,
-        F.transform(distinct, lambda ch: F.size(F.filter(chars, lambda c: c == ch))))
-
-
 def remaining_budget(text, budget: int = 140) -> Column:
     """Characters left under ``budget``: the budget minus the text's code points."""
     return (F.lit(budget) - F.length(_col(text))).cast("int")

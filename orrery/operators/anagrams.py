@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orrery.functions.text import char_counts, code_points, letter_signature
+from orrery.functions.text import code_points, letter_signature
 
 
 def distinct_words(lexicon: DataFrame, col: str = "word") -> DataFrame:
@@ -42,6 +42,19 @@ def char_mask(chars) -> F.Column:
                        lambda acc, c: acc.bitwiseOR(F.pow(F.lit(2.0), F.pmod(F.hash(c), F.lit(63))).cast("long")))
 
 
+_TAG = "\u0000"
+
+
+def occurrence_tokens(text) -> F.Column:
+    """The text's characters sorted, each tagged with its occurrence number
+    (``a#1, a#2, b#1`` with an invisible separator), so multiset operations become
+    set operations: containment is ``size(array_except(small, big)) == 0`` and
+    the difference is ``array_except(big, small)``, still sorted."""
+    chars = F.array_sort(code_points(text))
+    return F.transform(chars, lambda c, i: F.concat(
+        c, F.lit(_TAG), (i - F.array_position(chars, c) + 1).cast("string")))
+
+
 def _pair_key(a, b):
     return F.struct(F.least(a, b).alias("c1"), F.greatest(a, b).alias("c2"))
 
@@ -60,13 +73,13 @@ def fitting_words(phrases: DataFrame, words: DataFrame) -> DataFrame:
     rare = ranked.where(F.col("_r") <= 2).groupBy("word").agg(
         F.min("ch").alias("_a"), F.max("ch").alias("_b"))
     keyed = (w.join(rare, "word")
-             .select("word", "_lw", _pair_key(F.col("_a"), F.col("_b")).alias("key"),
-                     char_counts("_lw").alias("_wc"), char_mask(code_points("_lw")).alias("_wm"),
+             .select("word", _pair_key(F.col("_a"), F.col("_b")).alias("key"),
+                     occurrence_tokens("_lw").alias("_wt"), char_mask(code_points("_lw")).alias("_wm"),
                      F.length("_lw").alias("_wl")))
 
     p = phrases.select("phrase", F.lower(F.regexp_replace("phrase", " ", "")).alias("_letters"))
     p = p.select("phrase", "_letters", F.array_distinct(code_points("_letters")).alias("_d"),
-                 char_counts("_letters").alias("_pc"), F.length("_letters").alias("_pl"))
+                 occurrence_tokens("_letters").alias("_pt"), F.length("_letters").alias("_pl"))
     p = p.withColumn("_pm", char_mask(F.col("_d")))
     pair_keys = (p.select("phrase", F.explode("_d").alias("x"), "_d")
                  .select("phrase", "x", F.explode("_d").alias("y")).where(F.col("x") < F.col("y"))
@@ -75,13 +88,9 @@ def fitting_words(phrases: DataFrame, words: DataFrame) -> DataFrame:
                    .select("phrase", F.struct(F.col("x").alias("c1"), F.col("x").alias("c2")).alias("key")))
     keys = pair_keys.unionByName(single_keys)
 
-    candidates = (keys.join(keyed, "key").join(p.select("phrase", "_pc", "_pm", "_pl"), "phrase")
+    candidates = (keys.join(keyed, "key").join(p.select("phrase", "_pt", "_pm", "_pl"), "phrase")
                   .where((F.col("_wl") <= F.col("_pl"))
                          & (F.col("_wm").bitwiseAND(F.bitwise_not(F.col("_pm"))) == 0)))
-    fits = F.forall(F.map_entries("_wc"),
-                    lambda e: F.coalesce(F.try_element_at(F.col("_pc"), e["key"]), F.lit(0)) >= e["value"])
-    left = F.map_filter(F.map_zip_with("_pc", "_wc", lambda k, a, b: a - F.coalesce(b, F.lit(0))),
-                        lambda k, v: v > 0)
-    remainder = F.array_join(F.array_sort(F.flatten(F.transform(
-        F.map_entries(left), lambda e: F.array_repeat(e["key"], e["value"])))), "")
+    fits = F.size(F.array_except("_wt", "_pt")) == 0
+    remainder = F.array_join(F.transform(F.array_except("_pt", "_wt"), lambda t: F.substring(t, 1, 1)), "")
     return candidates.where(fits).select("phrase", "word", remainder.alias("remainder"))

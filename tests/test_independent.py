@@ -299,3 +299,19 @@ def test_observation_blocks_give_the_same_maps(spark, data_root, tmp_path):
     p1 = read_tile_pngs(spark, fast, "t").toPandas().sort_values(["zoom", "tile_x", "tile_y", "py", "px"])
     p2 = read_tile_pngs(spark, slow, "t").toPandas().sort_values(["zoom", "tile_x", "tile_y", "py", "px"])
     assert len(p1) == 85 * 65536 and (p1.to_numpy() == p2.to_numpy()).all()
+
+
+def test_title_word_containment_matches_enumeration(spark, data_root):
+    from orrery.jobs import articles, words
+    folder = f"{data_root}/odd"
+    titles = sorted(set(articles.articles(spark, folder).toPandas().title))
+    lexicon = sorted({w for w in pq.read_table(f"{folder}/lexicon.parquet").to_pandas().word if w})
+    expected = []
+    for title in titles:
+        have = collections.Counter(title.replace(" ", "").lower())
+        for word in lexicon:
+            need = collections.Counter(word.lower())
+            if all(have[c] >= n for c, n in need.items()):
+                expected.append((title, word, "".join(sorted((have - need).elements()))))
+    got = sorted(map(tuple, words.title_anagram_parts(spark, folder).toPandas().itertuples(index=False)))
+    assert got == sorted(expected)

@@ -44,16 +44,14 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         emit = ~np.isnan(d) & (np.isnan(prev) | (d != prev))
         out = pd.DataFrame({"cell": cell, "seq": applied["seq"].to_numpy()[emit],
                             "update_id": applied["update_id"].to_numpy()[emit], "discriminant": d[emit]})
+        if len(out):
+            yield out
         known = d[~np.isnan(d)]
         new_last_d = known[-1] if len(known) else last_d
         state.update((int(applied["seq"].iloc[-1]),
                       *[None if np.isnan(cols[n][-1]) else float(cols[n][-1]) for n in INPUTS],
                       None if new_last_d is None or (isinstance(new_last_d, float) and np.isnan(new_last_d))
                       else float(new_last_d)))
-        yield out
-    else:
-        yield pd.DataFrame({"cell": [], "seq": [], "update_id": [], "discriminant": []}).astype(
-            {"seq": "int64", "update_id": "int64", "discriminant": "float64"})
 
 
 def signal_changes(updates: DataFrame) -> DataFrame:

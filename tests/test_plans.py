@@ -39,3 +39,22 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<profile_id:bigint,height:double>" in plan
     plan = _plan(weather.station_cells(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(lat), IsNotNull(lon)]" in plan
+
+
+PARTITION_SENSITIVE = [terrain.line_of_sight, signals.signal_latest, feeds.posts_union_by_text,
+                       feeds.trending_posts, weather.coldest_readings, bodies.body_quadtree]
+
+
+@pytest.mark.parametrize("job", PARTITION_SENSITIVE, ids=[j.__name__ for j in PARTITION_SENSITIVE])
+def test_results_do_not_depend_on_partitioning(spark, data_root, job):
+    from compare import rows_of
+    folder = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(rows_of(job(spark, folder).toPandas()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

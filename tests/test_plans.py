@@ -58,3 +58,8 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_station_dimension_is_broadcast_when_small(spark, data_root):
+    plan = _plan(weather.located(spark, f"{data_root}/sf0.001"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

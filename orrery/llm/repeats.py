@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -293,3 +294,20 @@ def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     return done.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                        size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def deduplicated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents with repeats cut out of ``text``; ``n_chars``, where there is one, follows the text.
+
+    Where a cut falls inside a character, the rest of that character goes too.  A null text stays null, and a
+    document of which nothing is left keeps its row with an empty text.
+    """
+    @F.pandas_udf("string")
+    def readable(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda b: b.decode("utf-8", "ignore"))
+
+    done = without_repeats(docs, length)
+    done = done.withColumn("text", F.when(F.col("text").isNotNull(), readable(F.col("kept"))))
+    if "n_chars" in docs.columns:
+        done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return done.select(*docs.columns)

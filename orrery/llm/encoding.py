@@ -24,14 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orrery.session import ship_package
+from orrery.llm.workers import prepare_workers
 from orrery.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 WORD_END = b"\xff"
 LAST_LATIN = "\u024f"
-KEPT_FRAGMENTS = 800_000
+KEPT_FRAGMENTS = 300_000
 LONG_WORD = 40  # shorter words are not worth cutting between letters
 # How byte-level vocabularies of this family divide a text into words before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -202,7 +202,7 @@ def id_lists(packed: list[bytes]) -> pa.ListArray:
 def map_text_batches(docs: DataFrame, work: Callable[[pa.Array, list], pa.RecordBatch], schema: str,
                      rows: int = 500) -> DataFrame:
     """Apply ``work(ids, texts)`` to slices of at most ``rows`` documents, so that results stay small."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

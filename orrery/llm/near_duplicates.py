@@ -7,8 +7,8 @@ pairs below that distance meet in some bucket.  Pairs are confirmed on their ful
 shingle sets.
 
 A bucket never gives all its pairs.  First every member is compared with one member of
-its bucket, which joins nearly all copies.  Only buckets in which several components
-remain are searched again, in blocks, for pairs between those components.
+its bucket, which joins nearly all copies.  Only buckets in which several components remain
+are searched for all near pairs between those components, in blocks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql.types import BooleanType, IntegerType
 
 from orrery.llm.components import connected_components
 from orrery.llm.encoding import map_text_batches
-from orrery.session import checkpoint_dir, ship_package
+from orrery.llm.workers import prepare_workers
+from orrery.session import checkpoint_dir
 from orrery.sources.tables import read_table
 
 SHINGLE = 5
@@ -35,6 +36,7 @@ SYMBOLS = CHUNKS * WIDTH
 FARTHEST = 2 * CHUNKS - 1  # symbols in which signatures may differ and still surely meet
 BLOCK = 1000  # members of a bucket that one comparison holds
 
+SLOTS = np.uint64(63)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, SYMBOLS), dtype=np.uint64) | np.uint64(1)
 
@@ -83,7 +85,10 @@ def document_signatures(docs: DataFrame) -> DataFrame:
 
 
 def bucket_keys(signatures: DataFrame) -> DataFrame:
-    """(key, id) for every chunk of every ``signature`` with each one of its symbols left out."""
+    """(key, id) for every chunk of every ``signature`` with each one of its symbols left out.
+
+    The low bits of a key (``SLOTS``) tell which symbol that is.
+    """
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.random.default_rng(12).integers(1, 2**63, (CHUNKS, WIDTH, WIDTH), dtype=np.uint64) | np.uint64(1)
         places[:, range(WIDTH), range(WIDTH)] = 0
@@ -93,10 +98,11 @@ def bucket_keys(signatures: DataFrame) -> DataFrame:
             symbols = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<u2").reshape(-1, CHUNKS, WIDTH)
             mixed = _mix((symbols.astype(np.uint64) + np.uint64(1)) * _ODD)
             keys = _mix(np.einsum("ncw,cow->nco", mixed, places) + names)
+            keys = (keys & ~SLOTS) | np.arange(SYMBOLS, dtype=np.uint64).reshape(CHUNKS, WIDTH)
             yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)),
                                               pa.array(np.repeat(ids, SYMBOLS))], ["key", "id"])
 
-    ship_package(signatures.sparkSession)
+    prepare_workers(signatures.sparkSession)
     return signatures.select("id", "signature").mapInArrow(file, "key long, id long")
 
 
@@ -131,7 +137,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose full shingle sets are similar."""
     for side in "ab":
-        pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("signature").alias(f"_{side}")), side)
+        pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("signature").alias(f"_{side}"),
+                                          F.col("n_shingles").alias(f"_n{side}")), side)
+    pairs = pairs.where(100 * F.least("_na", "_nb") >= SIMILAR_PERCENT * F.greatest("_na", "_nb"))
     near = pairs.where(_distance("_a", "_b") <= FARTHEST).select("a", "b").checkpoint()
     wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
     sets = _full_sets(docs, wanted).checkpoint()
@@ -140,33 +148,71 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFra
     return near.where(_similar("_a", "_b")).select("a", "b").checkpoint()
 
 
+def _near_pairs(slot: int, ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray, symbols: np.ndarray,
+                first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
+    """Near pairs of rows ``first`` and ``second`` of one bucket that lie in different components.
+
+    A pair that shares several buckets is given by the first of them alone.  Sets whose sizes differ too much
+    cannot be similar.
+    """
+    found = []
+    for start in range(0, len(first), 64):
+        i = first[start:start + 64]
+        differ = symbols[i][:, None] != symbols[second][None]
+        wrong = differ.sum(axis=3)
+        chunk = (wrong <= 1).argmax(axis=2)
+        symbol = np.take_along_axis(differ, chunk[:, :, None, None], 2)[:, :, 0].argmax(axis=2)
+        small, large = (f(sizes[i][:, None], sizes[second][None]) for f in (np.minimum, np.maximum))
+        near = ((chunk * WIDTH + symbol == slot) & (wrong.sum(axis=2) <= FARTHEST)
+                & (100 * small >= SIMILAR_PERCENT * large) & (parts[i][:, None] != parts[second][None]))
+        a, b = np.nonzero(near)
+        found.append(np.stack([ids[i[a]], ids[second[b]]]))
+    return found
+
+
 def _pairs_between(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of near signatures in one bucket but different components.
+    """Candidate pairs (a, b), a < b, of near signatures that share a bucket but not a component.
 
-    ``members`` has key, id, component and signature.  Large buckets are cut into blocks, and each pair of
-    blocks is compared on its own, so no task holds more than two blocks of a bucket.
+    ``members`` has key, id, component, n_shingles and signature.  Large buckets are cut into blocks, and each
+    pair of blocks is compared on its own, so no task holds more than two blocks of a bucket.
     """
-    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"))
-    placed = members.join(sizes, "key").withColumn("_block", F.pmod(F.xxhash64("id"), F.col("_blocks")))
-    met = placed.select("key", "id", "component", "signature", "_block",
-                        F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"))
-    met = met.select("key", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"),
-                     "id", "component", "signature", "_block")
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        low = group["_block"].to_numpy() == group["_low"].iloc[0]
-        same = group["_low"].iloc[0] == group["_high"].iloc[0]
-        ids, parts = group["id"].to_numpy(), group["component"].to_numpy()
-        symbols = np.frombuffer(b"".join(group["signature"]), "<u2").reshape(-1, SYMBOLS)
-        right = low if same else ~low
-        found = []
-        for i in np.flatnonzero(low):
-            near = right & (parts != parts[i]) & ((symbols != symbols[i]).sum(axis=1) <= FARTHEST)
-            found += [(ids[i], j) for j in ids[near] if not same or ids[i] < j]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    pairs = met.groupBy("key", "_low", "_high").applyInPandas(compare, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    counts = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"))
+    placed = members.join(counts, "key").withColumn("_block", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
+    met = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
+        "key", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"),
+        "_block", "id", "n_shingles", "component", "signature")
+
+    def compare(held: pa.Table) -> pa.RecordBatch:
+        key, low, high, block, ids, sizes, parts = (held.column(i).to_numpy() for i in range(7))
+        symbols = np.frombuffer(b"".join(held.column(7).to_pylist()), "<u2").reshape(-1, CHUNKS, WIDTH)
+        new = np.flatnonzero((key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
+        found = [np.empty((2, 0), np.int64)]
+        for start, end in zip([0, *new], [*new, len(key)]):
+            rows = np.arange(start, end)
+            if parts[start:end].min() == parts[start:end].max():
+                continue
+            first = rows[block[start:end] == low[start]]
+            second = rows if low[start] == high[start] else rows[block[start:end] == high[start]]
+            found += _near_pairs(int(key[start]) & int(SLOTS), ids, sizes, parts, symbols, first, second)
+        a, b = np.concatenate(found, axis=1)
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, table]) if held else table
+            names = [held.column(i).to_numpy() for i in range(3)]
+            ended = np.flatnonzero(np.any([n[1:] != n[:-1] for n in names], axis=0))
+            if len(ended):
+                yield compare(held.slice(0, ended[-1] + 1))
+                held = held.slice(ended[-1] + 1)
+        if held and held.num_rows:
+            yield compare(held)
+
+    buckets = ["key", "_low", "_high"]
+    return met.repartition(*buckets).sortWithinPartitions(*buckets).mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -181,7 +227,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = document_signatures(docs).checkpoint()
     words = signed.where("n_shingles > 0 and doc_id is not null")
     # Equal sets become one member, and only its smallest id is compared further.
-    classes = words.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
+    classes = words.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"),
+                                          F.first("n_shingles").alias("n_shingles"))
     classes = classes.dropDuplicates(["id"]).checkpoint()
     filed = bucket_keys(classes)
     hubs = filed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last")
@@ -191,7 +238,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = filed.join(parts, "id")
     mixed = (members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
              .where("_low < _high").select("key"))
-    members = members.join(mixed, "key", "left_semi").join(classes.select("id", "signature"), "id")
+    members = members.join(mixed, "key", "left_semi").join(classes.drop("set_id"), "id")
     links = links.union(_confirmed(_pairs_between(members), classes, docs))
     # A class's members and, where an id is repeated with another text, the classes that share it.
     same = words.join(classes.select("set_id", F.col("id").alias("_first")), "set_id", "left")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.session import ship_package
+from orrery.llm.workers import prepare_workers
 from orrery.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -167,7 +167,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Both are arrays of (kind, start, end) ordered by kind and start, counted in code points, end exclusive.
     A null text counts as empty.  Other columns are left behind.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     span = "array<struct<kind: string, start: int, end: int>>"
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,7 +196,7 @@ def redact(text: str | None) -> str | None:
 
 def redacted(docs: DataFrame) -> DataFrame:
     """The documents with personal data in ``text`` replaced; ``n_chars``, where there is one, follows the text."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm.labelled import Logistic, fit_logistic, in_fold, labelled_texts
-from orrery.session import ship_package
+from orrery.llm.workers import prepare_workers
 from orrery.sources.tables import read_table
 
 BLOCK_BYTES = 1024
@@ -91,7 +91,7 @@ def fit_compression_model(sample: list[tuple[str, int]], good_share: float | Non
 
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
     """(doc_id, score) for every row; a null text counts as empty, other columns are left behind."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from orrery.session import checkpoint_dir, ship_package
+from orrery.llm.workers import prepare_workers
+from orrery.session import checkpoint_dir
 from orrery.sources.tables import read_table
 
 LENGTH = 400
@@ -232,7 +233,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``spans`` are the starts of repeated strings, as an array of (first, last).
     """
     checkpoint_dir(docs.sparkSession)
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     found = _find_stretches(docs, length).checkpoint()
     equal = found.groupBy("anchor", "stretch").agg(
         F.sum(F.size("starts")).alias("_n"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm.labelled import Logistic, fit_logistic, in_fold, labelled_texts
-from orrery.session import ship_package
+from orrery.llm.workers import prepare_workers
 from orrery.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -146,7 +146,7 @@ def _harmless_phrases(texts: list[tuple[str, int]], lexicon: ToxicLexicon, least
 
 def score_toxicity(docs: DataFrame, lexicon: ToxicLexicon) -> DataFrame:
     """(doc_id, score) for every row; a null text counts as empty, other columns are left behind."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -173,7 +173,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, lexicon: ToxicLexicon, limit: float = TOXIC_FROM) -> DataFrame:
     """The documents that score below ``limit``, with all their columns; rows without an id are scored too."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     columns = docs.columns
 
     @F.pandas_udf("double")

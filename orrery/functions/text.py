@@ -33,9 +33,14 @@ def sorted_chars(text) -> Column:
     return F.array_join(F.array_sort(code_points(text)), "")
 
 
+def simple_lower(text) -> Column:
+    """Lower case by each code point alone: as many characters as before, and no special form at a word's end."""
+    return F.array_join(F.transform(code_points(F.translate(_col(text), "İ", "i")), F.lower), "")
+
+
 def letter_signature(word) -> Column:
     """Anagram signature: the word lower-cased per code point, its characters sorted."""
-    return sorted_chars(F.lower(_col(word)))
+    return sorted_chars(simple_lower(word))
 
 
 def remaining_budget(text, budget: int = 140) -> Column:

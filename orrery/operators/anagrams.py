@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orrery.functions.text import code_points, letter_signature
+from orrery.functions.text import code_points, letter_signature, simple_lower
 
 
 def distinct_words(lexicon: DataFrame, col: str = "word") -> DataFrame:
@@ -65,7 +65,7 @@ def fitting_words(phrases: DataFrame, words: DataFrame) -> DataFrame:
 
     ``remainder`` is the phrase letters minus the word's, sorted and joined.
     """
-    w = words.select("word", F.lower("word").alias("_lw"))
+    w = words.select("word", simple_lower("word").alias("_lw"))
     chars = w.select("word", F.explode(F.array_distinct(code_points("_lw"))).alias("ch"))
     rarity = chars.groupBy("ch").agg(F.count(F.lit(1)).alias("_freq"))
     ranked = (chars.join(rarity, "ch")
@@ -77,7 +77,7 @@ def fitting_words(phrases: DataFrame, words: DataFrame) -> DataFrame:
                      occurrence_tokens("_lw").alias("_wt"), char_mask(code_points("_lw")).alias("_wm"),
                      F.length("_lw").alias("_wl")))
 
-    p = phrases.select("phrase", F.lower(F.regexp_replace("phrase", " ", "")).alias("_letters"))
+    p = phrases.select("phrase", simple_lower(F.regexp_replace("phrase", " ", "")).alias("_letters"))
     p = p.select("phrase", "_letters", F.array_distinct(code_points("_letters")).alias("_d"),
                  occurrence_tokens("_letters").alias("_pt"), F.length("_letters").alias("_pl"))
     p = p.withColumn("_pm", char_mask(F.col("_d")))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.text import space_tokens
+from orrery.session import checkpoint_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -18,13 +19,14 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
 
     Rows are range-partitioned on the order, sorted inside each partition and
     numbered locally; a per-partition count (one row per partition) turns the
-    local numbers into global ones.  The explicit partition count keeps AQE from
-    coalescing the range exchange, so both uses of it agree.
+    local numbers into global ones.  The numbered rows are checkpointed, since the
+    range bounds are sampled anew whenever the exchange is computed again.
     """
     spark: SparkSession = df.sparkSession
+    checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .withColumn("_mid", F.monotonically_increasing_id()))
+               .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
     ordered = (ordered.withColumn("_part", F.shiftright("_mid", _POS_BITS))
                .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1)))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

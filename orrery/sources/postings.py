@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUESTION, ANSWER = 1, 2
-_INTEGER = "^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def _is_int(c: Column) -> Column:

@@ -53,10 +53,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``; known tables get their declared schema."""
+    """Read table ``name`` from ``folder``; known tables get their declared schema.
+
+    The survey keeps the schema of its file: which minute columns there are differs between releases.
+    """
     reader = spark.read
     schema = SCHEMAS.get(name)
-    if schema is not None:
+    if schema is not None and name != "survey_responses":
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
 

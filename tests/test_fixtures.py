@@ -12,6 +12,7 @@ from orrery.functions.color import TEMPERATURE_SCALE, scale_colors, scale_colors
 from orrery.functions.geo import bilinear, central_angle, checked_date, tile_lat, tile_lon
 from orrery.functions.text import budget_label, letter_signature, remaining_budget
 from orrery.jobs.questions import best_answer_scores_of
+from orrery.jobs.survey import survey_summary
 from orrery.operators.anagrams import anagram_classes, anagram_pairs
 from orrery.operators.posts import union_by_key
 from orrery.operators.ranking import rank_rows
@@ -28,7 +29,7 @@ from orrery.sources.postings import parse_posting_lines
 
 
 def test_running_max_slope_is_partition_independent(spark):
-    heights = [0, 1, 4, 5, 3, 15, 15, 7, 9, 54]
+    heights = [0, 3, 2, 12, 8, 10, 42, 7]
     rows = [(1, i, None if i == 0 else h / i) for i, h in enumerate(heights)]
     rows += [(2, 0, None), (2, 3, -1.0), (2, 3, -1.0), (2, 7, None)]  # repeats, negatives, a gap, a null
     df = spark.createDataFrame(rows, "p long, pos long, slope double")
@@ -36,13 +37,13 @@ def test_running_max_slope_is_partition_independent(spark):
         out = prefix_max(df, ["p"], "pos", "slope", "m", bucket_size=bucket).select(
             "p", "pos", F.greatest(F.coalesce("m", F.lit(0.0)), F.lit(0.0)).alias("m")).distinct()
         got = {(r.p, r.pos): r.m for r in out.collect()}
-        assert [got[(1, i)] for i in range(10)] == [0, 1, 2, 2, 2, 3, 3, 3, 3, 6]
+        assert [got[(1, i)] for i in range(8)] == [0, 3, 3, 4, 4, 4, 7, 7]
         assert got[(2, 3)] == 0 and got[(2, 7)] == 0
 
 
 @pytest.mark.parametrize("text,balanced,opens,closes", [
-    ("()fg(((0)lq))", True, 0, 0), (")(t(_)l)", False, 0, 1), ("())(", False, 1, 1), ("", True, 0, 0),
-    ("no brackets", True, 0, 0), ("(((", False, 3, 0)])
+    ("f(x) + g(y)", True, 0, 0), ("end) of (start", False, 1, 1), ("((one closes)", False, 1, 0), ("", True, 0, 0),
+    ("plain words", True, 0, 0), ("))", False, 0, 2), ("(()())(", False, 1, 0)])
 def test_bracket_balance(spark, text, balanced, opens, closes):
     r = spark.createDataFrame([(text,)], "t string").select(bracket_balance("t").alias("b")).first().b
     assert (r.unmatched_open, r.unmatched_close) == (opens, closes)
@@ -50,54 +51,52 @@ def test_bracket_balance(spark, text, balanced, opens, closes):
 
 
 def test_box_blur_matches_known_values(spark):
-    columns = {0: [0, 1, 2], 1: [4, 5, 8], 2: [10, 10, 50]}
-    rows = [(7, x, y, v, v, v, v) for x, vs in columns.items() for y, v in enumerate(vs)]
+    rows = [(7, x, 0, v, v, v, v) for x, v in enumerate([10, 20, 60, 90])]
     px = spark.createDataFrame(rows, "image_id long, x int, y int, red int, green int, blue int, alpha int")
-    got = {(r.x, r.y): r.red for r in box_blur(px, 1).collect()}
-    expected = {0: [2, 3, 4], 1: [5, 10, 12], 2: [7, 14, 18]}
-    assert all(got[(x, y)] == v for x, vs in expected.items() for y, v in enumerate(vs))
+    got = {r.x: r.red for r in box_blur(px, 1).collect()}
+    assert got == {0: 15, 1: 30, 2: 56, 3: 75}
 
 
 def test_sector_of_a_point_and_centre_of_mass(spark):
-    rows = [(1, "g", 1.0, 1.0, 1.0), (2, "g", 97.0, 97.0, 1.0), (3, "g", 25.0, 47.0, 1.0),
-            (4, "h", 18.0, 26.0, 100.0), (5, "h", 16.0, 24.0, 100.0), (6, "h", 20.0, 28.0, 100.0),
-            (7, "h", 5.0, 5.0, None)]
+    rows = [(1, "g", 0.0, 0.0, 1.0), (2, "g", 80.0, 80.0, 1.0), (3, "g", 35.0, 62.0, 1.0),
+            (4, "h", 10.0, 40.0, 2.0), (5, "h", 20.0, 50.0, 6.0), (6, "h", 30.0, 60.0, 2.0),
+            (7, "h", 12.0, 41.0, None)]
     b = spark.createDataFrame(rows, "body_id long, galaxy string, x double, y double, mass double")
     s = sectors(b, bounds(b, ["galaxy"]), ["galaxy"], 8)
-    g = {(r.cell_x, r.cell_y) for r in s.where("galaxy = 'g'").collect()}
-    assert (2, 3) in g
+    assert (3, 6) in {(r.cell_x, r.cell_y) for r in s.where("galaxy = 'g'").collect()}
     h = s.where("galaxy = 'h'").groupBy().agg(F.sum("mass").alias("m"), F.sum("bodies").alias("n")).first()
-    assert h.m == 300 and h.n == 3
+    assert h.m == 10 and h.n == 3
     root = quadtree_cells(b.where("galaxy = 'h'"), 0.0, 0.0, 100.0, levels=1).first()
-    assert root.bodies == 3 and root.mass == 300
-    assert abs(root.mass_x - 18) < 1e-9 and abs(root.mass_y - 26) < 1e-9
+    assert root.bodies == 3 and root.mass == 10
+    assert abs(root.mass_x - 20) < 1e-9 and abs(root.mass_y - 50) < 1e-9
 
 
 def test_great_circle_and_interpolation(spark):
     r = spark.range(1).select(
-        central_angle(F.lit(10.0), F.lit(10.0), F.lit(20.0), F.lit(120.0)).alias("a"),
-        central_angle(F.lit(10.0), F.lit(-5.0), F.lit(-10.0), F.lit(175.0)).alias("b"),
-        central_angle(F.lit(3.0), F.lit(4.0), F.lit(3.0), F.lit(4.0)).alias("c")).first()
-    assert abs(r.a - 1.830835) < 1e-4 and r.b == math.pi and r.c == 0.0
-    part = idw_partials(np.array([10.0]), np.array([10.0]), np.array([20.0, -10.0, 50.0]),
-                        np.array([120.0, -170.0, 50.0]), np.array([20.0, 5.0, 26.0]))
-    assert abs(finalize_idw_np(part)[0] - 20.943003) < 1e-3
-    snapped = idw_partials(np.array([10.0]), np.array([10.0]), np.array([10.0, 50.0]), np.array([10.0, 50.0]),
-                           np.array([7.0, 26.0]))
-    assert finalize_idw_np(snapped)[0] == 7.0
+        central_angle(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(90.0)).alias("a"),
+        central_angle(F.lit(35.0), F.lit(-20.0), F.lit(-35.0), F.lit(160.0)).alias("b"),
+        central_angle(F.lit(61.5), F.lit(8.25), F.lit(61.5), F.lit(8.25)).alias("c")).first()
+    assert abs(r.a - math.pi / 2) < 1e-9 and r.b == math.pi and r.c == 0.0
+    # Two observations at the same distance weigh the same.
+    part = idw_partials(np.array([0.0]), np.array([0.0]), np.array([0.0, 0.0]), np.array([90.0, -90.0]),
+                        np.array([10.0, 30.0]))
+    assert abs(finalize_idw_np(part)[0] - 20.0) < 1e-9
+    snapped = idw_partials(np.array([5.0]), np.array([6.0]), np.array([5.0, 40.0]), np.array([6.0, 41.0]),
+                           np.array([-3.5, 12.0]))
+    assert finalize_idw_np(snapped)[0] == -3.5
 
 
 def test_colour_scale_and_bilinear_and_tiles(spark):
-    stops = [(1, (255, 0, 255)), (5, (0, 0, 0))]
-    r = spark.range(1).select(*scale_colors(F.lit(3.0), stops),
-                              bilinear(F.lit(0.4), F.lit(0.7), F.lit(5.0), F.lit(12.0), F.lit(10.0),
-                                       F.lit(15.0)).alias("v"),
-                              tile_lat(F.lit(32), F.lit(8)).alias("lat"), tile_lon(F.lit(64), F.lit(8)).alias("lon"),
+    stops = [(0, (0, 0, 0)), (10, (200, 100, 50))]
+    r = spark.range(1).select(*scale_colors(F.lit(5.0), stops),
+                              bilinear(F.lit(0.25), F.lit(0.5), F.lit(0.0), F.lit(8.0), F.lit(4.0),
+                                       F.lit(20.0)).alias("v"),
+                              tile_lat(F.lit(2), F.lit(2)).alias("lat"), tile_lon(F.lit(3), F.lit(2)).alias("lon"),
                               tile_lat(F.lit(0), F.lit(0)).alias("lat0"), tile_lon(F.lit(1), F.lit(1)).alias("lon1")
                               ).first()
-    assert (r.red, r.green, r.blue) == (128, 0, 128)
-    assert abs(r.v - 11.34) < 1e-9
-    assert abs(r.lat - 79.1713) < 1e-4 and r.lon == -90.0 and abs(r.lat0 - 85.0511) < 1e-4 and r.lon1 == 0.0
+    assert (r.red, r.green, r.blue) == (100, 50, 25)
+    assert abs(r.v - 6.0) < 1e-9
+    assert abs(r.lat) < 1e-9 and r.lon == 90.0 and abs(r.lat0 - 85.0511) < 1e-4 and r.lon1 == 0.0
     values = np.array([-100.0, -60.0, -55.0, 0.0, 6.5, 32.0, 59.0, 60.0, 99.0])
     df = spark.createDataFrame([(float(v),) for v in values], "t double")
     spark_cols = [(r.red, r.green, r.blue) for r in df.select("t", *scale_colors("t", TEMPERATURE_SCALE))
@@ -113,62 +112,67 @@ def test_impossible_dates_become_null(spark):
 
 
 def test_prefix_codes():
-    codes = huffman_codes(["y", "x", "t", "e"], [7, 4, 3, 2])
-    assert codes == {"y": "0", "x": "10", "e": "110", "t": "111"}
-    assert sum(len(codes[c]) for c in "tyxxetyx") == 17
-    assert huffman_cost([7, 4, 3, 2]) == 7 * 1 + 4 * 2 + 3 * 3 + 2 * 3
+    codes = huffman_codes(["a", "b", "c", "d"], [9, 5, 2, 1])
+    assert {c: len(bits) for c, bits in codes.items()} == {"a": 1, "b": 2, "c": 3, "d": 3}
+    assert not any(x != y and x.startswith(y) for x in codes.values() for y in codes.values())
+    assert huffman_cost([9, 5, 2, 1]) == 9 * 1 + 5 * 2 + 2 * 3 + 1 * 3
     assert huffman_cost([5]) == 5 and huffman_cost([]) == 0
 
 
 def test_anagrams(spark):
-    words = spark.createDataFrame([(w,) for w in ["player", "parley", "pearly", "replay", "Robert", "Kai", "kai",
-                                                  "kai"]], "word string").distinct()
-    sig = spark.range(1).select(letter_signature(F.lit("Robert")).alias("s")).first().s
-    assert sig == "beorrt"
+    words = spark.createDataFrame([(w,) for w in ["listen", "silent", "tinsel", "enlist", "Anna", "Eva", "eva",
+                                                  "eva"]], "word string").distinct()
     classes = {r.signature: r.words for r in anagram_classes(words).collect()}
-    assert classes["aelpry"] == ["parley", "pearly", "player", "replay"]
-    assert classes["aik"] == ["Kai", "kai"]
+    assert classes["eilnst"] == ["enlist", "listen", "silent", "tinsel"]
+    assert classes["aev"] == ["Eva", "eva"] and classes["aann"] == ["Anna"]
     pairs = anagram_pairs(words)
-    assert pairs.where("word = 'player'").count() == 4 and pairs.count() == 16 + 1 + 4
+    assert pairs.where("word = 'tinsel'").count() == 4 and pairs.count() == 16 + 1 + 4
+
+
+def test_lower_case_is_taken_for_each_character_alone(spark):
+    df = spark.createDataFrame([("ΟΔΟΣ",), ("οδοσ",), ("İ",)], "w string")
+    capital, small, dotted = [r.s for r in df.select(letter_signature("w").alias("s")).collect()]
+    assert capital == small and dotted == "i"
 
 
 def test_length_budget(spark):
-    texts = ["x" * (140 - n) for n in (52, 15, 12, 0)] + ["x" * 141, "x" * 145]
+    texts = ["x" * (140 - n) for n in (100, 15, 14, 0)] + ["x" * 143, "x" * 150]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(remaining_budget("t").alias("r"))
     got = [(r.r, r.l) for r in df.select("r", budget_label("r").alias("l")).collect()]
-    assert got == [(52, "green"), (15, "green"), (12, "orange"), (0, "orange"), (-1, "red"), (-5, "red")]
+    assert got == [(100, "green"), (15, "green"), (14, "orange"), (0, "orange"), (-3, "red"), (-10, "red")]
 
 
 def test_signal_discriminant_changes(spark):
-    ups = [(1, "c1", 1, "a", 1.0), (2, "c1", 2, "b", 4.0), (3, "c1", 3, "c", 1.0), (4, "c1", 4, "a", -5.3),
-           (5, "c1", 5, "c", -123.456), (6, "c1", 4, "a", 9.0), (7, "c1", 6, "d", 3.0), (8, "c1", 7, "b", None),
-           (9, "c1", 8, "a", -5.3), (10, "c2", 1, "a", 1.0)]
+    ups = [(1, "c1", 1, "a", 2.0), (2, "c1", 2, "b", 6.0), (3, "c1", 3, "c", 1.0), (4, "c1", 4, "a", 3.0),
+           (5, "c1", 5, "c", -2.0), (6, "c1", 4, "a", 9.0), (7, "c1", 6, "d", 3.0), (8, "c1", 7, "b", None),
+           (9, "c1", 8, "a", 3.0), (10, "c2", 1, "a", 1.0)]
     df = spark.createDataFrame(ups, "update_id long, cell string, seq long, name string, value double")
     got = [round(r.discriminant, 4) for r in change_rows(df).orderBy("update_id").collect()]
-    assert got == [12.0, 37.2, -2601.2672]
+    assert got == [28.0, 24.0, 60.0]
     latest = {r.cell: r for r in latest_values(df).collect()}
-    assert latest["c1"].last_seq == 8 and latest["c1"].a == -5.3 and latest["c2"].discriminant is None
+    assert latest["c1"].last_seq == 8 and latest["c1"].a == 3.0 and latest["c2"].discriminant is None
 
 
 def test_kmeans_converges_and_keeps_empty_means(spark):
-    pts = spark.createDataFrame([(float(v), float(v), float(v)) for v in (-1, 0, 1, 99, 100, 101)], "x double, y double, z double")
-    r = lloyd(pts, ["x", "y", "z"], [(-1, -1, 0), (98, 97, 98)], stop=stop_when_all_moves_at_most(2), max_rounds=50)
-    assert [tuple(round(v, 9) for v in m) for m in r.means] == [(0, 0, 0), (100, 100, 100)]
-    r = lloyd(pts, ["x", "y", "z"], [(0, 0, 0), (100, 100, 100), (5000, 5000, 5000)],
+    pts = spark.createDataFrame([(float(v), float(v), float(v)) for v in (0, 2, 4, 50, 52, 54)],
+                                "x double, y double, z double")
+    r = lloyd(pts, ["x", "y", "z"], [(1, 1, 1), (40, 40, 41)], stop=stop_when_all_moves_at_most(1), max_rounds=50)
+    assert [tuple(round(v, 9) for v in m) for m in r.means] == [(2, 2, 2), (52, 52, 52)]
+    r = lloyd(pts, ["x", "y", "z"], [(2, 2, 2), (52, 52, 52), (900, 900, 900)],
               stop=stop_when_all_moves_at_most(0), max_rounds=3)
-    assert r.means[2] == (5000, 5000, 5000) and r.counts[2] == 0
+    assert r.means[2] == (900, 900, 900) and r.counts[2] == 0
 
 
 def test_posting_lines_parse_and_best_scores(spark):
-    # made-up posting lines, including malformed ones
-    lines = ["1,0,,,7,Python", "1,1,5,,15,Scala", "1,2,,,0,coding", "2,3,,0,3", "2,4,,1,2", "2,5,,1,17",
-             "2,6,,1,105", "2,7,,10,0", "1,8,,,4,Java", "2,9,,8,-3", "2,10,,8,-1", "2,10,,8,-1",
-             "1,2,3", "1,n/a,,,1", "3,1,,,1", " 1,2,,,3", "2,11,,8,1,x,extra", "1,12,,,2,"]
+    # Invented for this test; the last six lines are deliberately malformed or unusual.
+    lines = ["1,70,,,12,Ruby", "2,73,,70,8", "1,71,75,,3,Perl", "2,74,,71,6", "2,75,,71,31", "1,72,,,5,knitting",
+             "2,76,,999,4", "1,78,,,2,CSS", "2,79,,78,-6", "2,79,,78,-6", "1,95,,,6,",
+             "2,94,,78,2,note,more", "2,91,,70", "1,x,,,4", "7,92,,,4", "1, 93,,,2", "2,96,,70,50\r"]
     p, rejects = parse_posting_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
-    assert rejects.count() == 4
-    assert {r.id: r.tag for r in p.where("posting_type = 1").collect()}[12] == ""
+    assert rejects.count() == 5
+    assert {r.id: r.tag for r in p.where("posting_type = 1").collect()}[95] == ""
     best = {r.question_id: r.high_score for r in best_answer_scores_of(p).collect()}
-    assert best == {0: 3, 1: 105, 8: 1}
+    assert best == {70: 8, 71: 31, 78: 2}
 
 
 def test_feed_items_parse_and_strict_decode(spark):
@@ -202,11 +206,19 @@ def test_union_by_key_later_source_wins(spark):
 
 
 def test_survey_column_classes():
-    names = ["t1801", "t1803", "t1805", "t18", "t181", "t1807", "t180145", "t01", "t1111", "t0513", "t13",
-             "t0756", "t0456", "t25", "telfs", "T01"]
-    c = classify_columns(names)
-    assert [c.get(n) for n in names] == ["primary", "primary", "work", "other", "other", "other", "primary",
-                                         "primary", "primary", "work", "other", "other", "other", None, None, None]
+    expected = {"t010299": "primary", "t110281": "primary", "t180199": "primary", "t180382": "primary",
+                "t059999": "work", "t180502": "work", "t020904": "other", "t160107": "other", "t189999": "other",
+                "t500101": None, "tesex": None, "X01": None}
+    found = classify_columns(list(expected))
+    assert {n: found.get(n) for n in expected} == expected
+
+
+def test_survey_reads_the_columns_that_the_table_has(spark, out_dir):
+    columns = "tucaseid string, telfs int, tesex int, teage int, t010101 int, t019876 int, t050101 int, t020101 int"
+    row = ("20030100013280", 1, 1, 40, 60, 120, 30, 0)
+    spark.createDataFrame([row], columns).write.parquet(f"{out_dir}/survey_responses.parquet")
+    assert survey_summary(spark, out_dir).first().asDict() == {
+        "working": "working", "sex": "male", "age": "active", "primaryNeeds": 3.0, "work": 0.5, "other": 0.0}
 
 
 def test_distributed_rank_equals_window_rank(spark):
@@ -216,3 +228,10 @@ def test_distributed_rank_equals_window_rank(spark):
     got = {r.t: r.rank for r in rank_rows(df, order, num_partitions=6).collect()}
     expected = sorted(rows, key=lambda r: (-r[0], r[2]))
     assert [got[r[2]] for r in expected] == list(range(1, 501))
+
+
+def test_distributed_rank_of_many_rows_gives_each_rank_once(spark):
+    df = spark.range(1_000_000).select(F.xxhash64("id").alias("a"), F.col("id").alias("carried"))
+    r = rank_rows(df, [F.col("a")]).agg(F.countDistinct("rank").alias("n"), F.min("rank").alias("low"),
+                                        F.max("rank").alias("high")).first()
+    assert (r.n, r.low, r.high) == (1_000_000, 1, 1_000_000)

@@ -22,8 +22,10 @@ def explode_items(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(batch_id, feed, fetched_at, seq, _v)`` per array item, and the bodies that are
     not JSON arrays as ``(batch_id, seq = null, reason)``."""
     items = F.from_json("body", "array<string>")
-    trimmed = F.trim(F.col("body"))
-    ok = items.isNotNull() & trimmed.startswith("[") & trimmed.endswith("]")
+    trimmed = F.btrim(F.col("body"), F.lit(" \t\r\n"))
+    # A field behind the array is only reached if the array ends where the body does.
+    whole = F.get_json_object(F.concat(F.lit('{"items":'), trimmed, F.lit(',"end":1}')), "$.end") == "1"
+    ok = items.isNotNull() & trimmed.startswith("[") & trimmed.endswith("]") & whole
     flagged = batches.select("batch_id", "feed", "fetched_at", F.coalesce(ok, F.lit(False)).alias("_ok"),
                              items.alias("_items"))
     bad = flagged.where(~F.col("_ok")).select(

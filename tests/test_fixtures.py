@@ -184,15 +184,17 @@ def test_feed_items_parse_and_strict_decode(spark):
         (4, "f", '[{"user": "u", "text": "f", "retweets": 1, "text": "g"}, 5]'),
         (5, "f", '[{"user": "u", "text": "h", "retw'),
         (6, "f", '{"user": "u", "text": "i", "retweets": 1}'),
-        (7, "f", '[]')]
+        (7, "f", '[]'),
+        (8, "f", '\n[{"user": "u", "text": "j", "retweets": 4}]\r\n'),
+        (9, "f", '[{"user": "u", "text": "k", "retweets": 4}] junk]')]
     df = spark.createDataFrame([(b, f, None, body) for b, f, body in bodies],
                                "batch_id long, feed string, fetched_at timestamp_ntz, body string")
     posts, bad = parse_feed_posts(df)
     got = sorted((r.batch_id, r.seq, r.text, r.retweets) for r in posts.collect())
-    assert got == [(1, 0, "a", 51), (1, 1, "b", 51), (3, 1, "e", 2)]
-    assert {(r.batch_id, r.seq) for r in bad.where("seq is null").collect()} == {(5, None), (6, None)}
+    assert got == [(1, 0, "a", 51), (1, 1, "b", 51), (3, 1, "e", 2), (8, 0, "j", 4)]
+    assert {(r.batch_id, r.seq) for r in bad.where("seq is null").collect()} == {(5, None), (6, None), (9, None)}
     strict, rejected = decode_feed_posts_strict(df)
-    assert sorted((r.batch_id, r.seq, r.retweets) for r in strict.collect()) == [(1, 1, 51)]
+    assert sorted((r.batch_id, r.seq, r.retweets) for r in strict.collect()) == [(1, 1, 51), (8, 0, 4)]
     assert rejected.where("batch_id = 4 and seq = 0").count() == 1
 
 

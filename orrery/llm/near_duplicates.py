@@ -4,7 +4,7 @@ A signature has ``CHUNKS`` chunks of ``WIDTH`` symbols.  If two signatures diffe
 than ``2 * CHUNKS`` symbols, some chunk differs in one symbol at most (pigeonhole), so
 every document is filed under each of its chunks with each one symbol left out, and all
 pairs below that distance meet in some bucket.  Pairs are confirmed on their full
-shingle sets.
+shingle sets, unless their parity sketches already show that these differ too much.
 
 A bucket never gives all its pairs.  First every member is compared with one member of
 its bucket, which joins nearly all copies.  Only buckets in which several components remain
@@ -35,6 +35,7 @@ CHUNKS, WIDTH = 8, 5
 SYMBOLS = CHUNKS * WIDTH
 FARTHEST = 2 * CHUNKS - 1  # symbols in which signatures may differ and still surely meet
 BLOCK = 1000  # members of a bucket that one comparison holds
+SKETCH_BITS = 2048
 
 SLOTS = np.uint64(63)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -71,17 +72,38 @@ def signature(hashes: np.ndarray) -> bytes:
     return _mix(least).astype("<u2").tobytes()
 
 
+def parity_sketch(hashes: np.ndarray) -> bytes:
+    """One bit for each remainder modulo ``SKETCH_BITS``: whether an odd number of hashes leave it.
+
+    A hash that only one of two sets holds flips one bit, so sketches never differ in more bits than the
+    sets do in members.
+    """
+    counts = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(counts & 1).tobytes()
+
+
+def _sketch_rows(sketches: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """False where sets with the sketches ``a`` and ``b`` and ``sizes`` members together cannot be similar."""
+    apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    return (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * sizes
+
+
 def document_signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id, signature) for every row; equal ``set_id`` means equal shingle sets."""
+    """(doc_id, n_shingles, set_id, signature, sketch) for every row; equal ``set_id`` means equal shingle sets."""
     def work(ids, texts):
         sets = [shingles(t) for t in texts]
         return pa.RecordBatch.from_arrays(
             [ids, pa.array(map(len, sets), pa.int64()),
              pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-             pa.array([signature(s) if len(s) else None for s in sets], pa.binary())],
-            ["doc_id", "n_shingles", "set_id", "signature"])
+             pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
+             pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.binary())],
+            ["doc_id", "n_shingles", "set_id", "signature", "sketch"])
 
-    return map_text_batches(docs, work, "doc_id long, n_shingles long, set_id binary, signature binary")
+    return map_text_batches(docs, work, "doc_id long, n_shingles long, set_id binary, signature binary, sketch binary")
 
 
 def bucket_keys(signatures: DataFrame) -> DataFrame:
@@ -112,6 +134,11 @@ def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left != right).sum(axis=1).astype(np.int32))
 
 
+@F.pandas_udf(BooleanType())
+def _may_be_similar(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+    return pd.Series(may_be_similar(_sketch_rows(a), _sketch_rows(b), sizes.to_numpy()))
+
+
 @F.pandas_udf(BooleanType())
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     def alike(x: bytes, y: bytes) -> bool:
@@ -138,9 +165,11 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFra
     """Those of the candidate ``pairs`` (a, b) whose full shingle sets are similar."""
     for side in "ab":
         pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("signature").alias(f"_{side}"),
+                                          F.col("sketch").alias(f"_s{side}"),
                                           F.col("n_shingles").alias(f"_n{side}")), side)
     pairs = pairs.where(100 * F.least("_na", "_nb") >= SIMILAR_PERCENT * F.greatest("_na", "_nb"))
-    near = pairs.where(_distance("_a", "_b") <= FARTHEST).select("a", "b").checkpoint()
+    near = pairs.where((_distance("_a", "_b") <= FARTHEST)
+                       & _may_be_similar("_sa", "_sb", F.col("_na") + F.col("_nb"))).select("a", "b").checkpoint()
     wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
     sets = _full_sets(docs, wanted).checkpoint()
     for side in "ab":
@@ -149,11 +178,11 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFra
 
 
 def _near_pairs(slot: int, ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray, symbols: np.ndarray,
-                first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
+                sketches: np.ndarray, first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
     """Near pairs of rows ``first`` and ``second`` of one bucket that lie in different components.
 
-    A pair that shares several buckets is given by the first of them alone.  Sets whose sizes differ too much
-    cannot be similar.
+    A pair that shares several buckets is given by the first of them alone.  Pairs whose sizes or
+    sketches show that the sets cannot be similar are left out.
     """
     found = []
     for start in range(0, len(first), 64):
@@ -166,25 +195,28 @@ def _near_pairs(slot: int, ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray
         near = ((chunk * WIDTH + symbol == slot) & (wrong.sum(axis=2) <= FARTHEST)
                 & (100 * small >= SIMILAR_PERCENT * large) & (parts[i][:, None] != parts[second][None]))
         a, b = np.nonzero(near)
-        found.append(np.stack([ids[i[a]], ids[second[b]]]))
+        a, b = i[a], second[b]
+        similar = may_be_similar(sketches[a], sketches[b], sizes[a] + sizes[b])
+        found.append(np.stack([ids[a[similar]], ids[b[similar]]]))
     return found
 
 
 def _pairs_between(members: DataFrame) -> DataFrame:
     """Candidate pairs (a, b), a < b, of near signatures that share a bucket but not a component.
 
-    ``members`` has key, id, component, n_shingles and signature.  Large buckets are cut into blocks, and each
+    ``members`` has key, id, component, n_shingles, signature and sketch.  Large buckets are cut into blocks, and each
     pair of blocks is compared on its own, so no task holds more than two blocks of a bucket.
     """
     counts = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"))
     placed = members.join(counts, "key").withColumn("_block", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
     met = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
         "key", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"),
-        "_block", "id", "n_shingles", "component", "signature")
+        "_block", "id", "n_shingles", "component", "signature", "sketch")
 
     def compare(held: pa.Table) -> pa.RecordBatch:
         key, low, high, block, ids, sizes, parts = (held.column(i).to_numpy() for i in range(7))
         symbols = np.frombuffer(b"".join(held.column(7).to_pylist()), "<u2").reshape(-1, CHUNKS, WIDTH)
+        sketches = _sketch_rows(held.column(8).to_pylist())
         new = np.flatnonzero((key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
         found = [np.empty((2, 0), np.int64)]
         for start, end in zip([0, *new], [*new, len(key)]):
@@ -193,7 +225,8 @@ def _pairs_between(members: DataFrame) -> DataFrame:
                 continue
             first = rows[block[start:end] == low[start]]
             second = rows if low[start] == high[start] else rows[block[start:end] == high[start]]
-            found += _near_pairs(int(key[start]) & int(SLOTS), ids, sizes, parts, symbols, first, second)
+            found += _near_pairs(int(key[start]) & int(SLOTS), ids, sizes, parts, symbols,
+                                 sketches, first, second)
         a, b = np.concatenate(found, axis=1)
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
@@ -228,6 +261,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words = signed.where("n_shingles > 0 and doc_id is not null")
     # Equal sets become one member, and only its smallest id is compared further.
     classes = words.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"),
+                                          F.first("sketch").alias("sketch"),
                                           F.first("n_shingles").alias("n_shingles"))
     classes = classes.dropDuplicates(["id"]).checkpoint()
     filed = bucket_keys(classes)

@@ -11,7 +11,7 @@ import pytest
 
 from orrery.llm import repeats
 from orrery.llm.exact_search import exact_top_k
-from orrery.llm.near_duplicates import near_duplicates, shingles
+from orrery.llm.near_duplicates import may_be_similar, near_duplicates, parity_sketch, shingles
 from orrery.llm.repeats import deduplicated, without_repeats
 from orrery.llm.vantage_search import nearest_vectors
 from orrery.llm.vectors import finite_vectors
@@ -69,6 +69,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_sketches_never_rule_out_similar_sets():
+    draw = np.random.default_rng(4)
+    ruled_out = 0
+    for size in [1, 2, 20, 150, 3000, 20_000] * 20:
+        both = draw.integers(0, 2**63, size, dtype=np.uint64)
+        more = [draw.integers(0, 2**63, draw.integers(0, size // 5 + 1), dtype=np.uint64) for _ in "ab"]
+        a, b = (np.concatenate([both, m]) for m in more)
+        rows = [np.frombuffer(parity_sketch(s), np.uint64)[None] for s in (a, b)]
+        kept = may_be_similar(*rows, np.array([len(a) + len(b)]))[0]
+        assert kept or 100 * size < 85 * (len(a) + len(b) - size)
+        ruled_out += not kept
+    assert ruled_out > 10
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(5)

@@ -19,9 +19,13 @@ def signal_changes_batch(spark: SparkSession, folder: str) -> DataFrame:
     return change_rows(read_table(spark, folder, "signal_updates"))
 
 
-def run_signal_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = 64) -> None:
+def run_signal_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = None) -> None:
     """Consume every update file available now; state and progress live in the checkpoint,
-    so running again after a stop resumes without repeating or losing rows."""
+    so running again after a stop resumes without repeating or losing rows.
+
+    Updates are ordered within a micro-batch, which by default takes all waiting files.  Set ``max_files`` only
+    where files arrive in the order of their updates.
+    """
     stream = signal_changes(stream_table(spark, folder, "signal_updates", max_files))
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("path", f"{out_dir}/changes").option("checkpointLocation", f"{out_dir}/checkpoint")

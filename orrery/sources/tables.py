@@ -67,11 +67,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of Parquet files with its declared schema.
 
-    The stream watches ``folder`` and picks up files named like the table, so
-    new files dropped beside it arrive as new micro-batches.
+    The table may be one file or a folder of part files.  New files in that folder, or beside
+    the table and named like it, arrive as new micro-batches.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

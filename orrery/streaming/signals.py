@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orrery.operators.signals import INPUTS
@@ -28,34 +29,39 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         last_seq, a0, b0, c0, last_d = state.get
     else:
         last_seq, a0, b0, c0, last_d = None, None, None, None, None
-    valid = pdf[pdf["name"].isin(INPUTS) & pdf["value"].notna()]
-    seqs = valid["seq"].to_numpy(dtype=np.int64)
+    seqs = pdf["seq"].to_numpy(dtype=np.int64)
     floor = np.iinfo(np.int64).min if last_seq is None else int(last_seq)
     before = np.maximum.accumulate(np.concatenate([[floor], seqs]))[:-1]
-    applied = valid[seqs > before]
-    if len(applied):
-        cols = {}
-        for n, start in zip(INPUTS, (a0, b0, c0)):
-            col = applied["value"].where(applied["name"] == n)
-            seed = pd.Series([np.nan if start is None else start])
-            cols[n] = pd.concat([seed, col], ignore_index=True).ffill().iloc[1:].to_numpy()
-        d = cols["b"] * cols["b"] - 4.0 * cols["a"] * cols["c"]
-        prev = pd.Series(np.concatenate([[np.nan if last_d is None else last_d], d[:-1]])).ffill().to_numpy()
-        emit = ~np.isnan(d) & (np.isnan(prev) | (d != prev))
-        out = pd.DataFrame({"cell": cell, "seq": applied["seq"].to_numpy()[emit],
-                            "update_id": applied["update_id"].to_numpy()[emit], "discriminant": d[emit]})
-        if len(out):
-            yield out
-        known = d[~np.isnan(d)]
-        new_last_d = known[-1] if len(known) else last_d
-        state.update((int(applied["seq"].iloc[-1]),
-                      *[None if np.isnan(cols[n][-1]) else float(cols[n][-1]) for n in INPUTS],
-                      None if new_last_d is None or (isinstance(new_last_d, float) and np.isnan(new_last_d))
-                      else float(new_last_d)))
+    applied = pdf[seqs > before]
+    if applied.empty:
+        return
+    names, values = applied["name"].to_numpy(), applied["value"].to_numpy(dtype=np.float64)
+    current, known = {}, np.ones(len(applied), dtype=bool)
+    for n, start in zip(INPUTS, (a0, b0, c0)):
+        # Place of the latest update of this input, 0 for the value from the state.
+        at = np.maximum.accumulate(np.where(names == n, np.arange(1, len(names) + 1), 0))
+        current[n] = np.concatenate([[np.nan if start is None else start], values])[at]
+        known &= (at > 0) | (start is not None)
+    d = (current["b"] * current["b"] - 4.0 * current["a"] * current["c"])[known]
+    if len(d):
+        previous = np.concatenate([[np.nan if last_d is None else last_d], d[:-1]])
+        emit = (d != previous) & ~(np.isnan(d) & np.isnan(previous))  # NaN equals NaN, as in Spark SQL
+        emit[0] |= last_d is None
+        last_d = float(d[-1])
+        if emit.any():
+            rows = applied[known][emit]
+            yield pd.DataFrame({"cell": cell, "seq": rows["seq"].to_numpy(),
+                                "update_id": rows["update_id"].to_numpy(), "discriminant": d[emit]})
+    inputs = [start if start is None and n not in names else float(current[n][-1])
+              for n, start in zip(INPUTS, (a0, b0, c0))]
+    state.update((int(applied["seq"].iloc[-1]), *inputs, last_d))
 
 
 def signal_changes(updates: DataFrame) -> DataFrame:
     """Streaming ``(cell, seq, update_id, discriminant)`` rows, emitted only on change."""
     ship_package(updates.sparkSession)
-    return updates.groupBy("cell").applyInPandasWithState(
+    valid = updates.where(F.col("name").isin(*INPUTS) & F.col("value").isNotNull())
+    changes = valid.groupBy("cell").applyInPandasWithState(
         _changes, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    # A row always has a discriminant, but NaN leaves pandas as null.
+    return changes.withColumn("discriminant", F.coalesce("discriminant", F.lit(float("nan"))))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from compare import duckdb_result
 from orrery.jobs import bodies, feeds, images, maps, moves, questions, signals, streams
 from orrery.operators.raster import decode_png, unpack_array
+from orrery.sources.tables import read_table
 
 SMALL = "sf0.001"
 
@@ -315,3 +316,23 @@ def test_title_word_containment_matches_enumeration(spark, data_root):
                 expected.append((title, word, "".join(sorted((have - need).elements()))))
     got = sorted(map(tuple, words.title_anagram_parts(spark, folder).toPandas().itertuples(index=False)))
     assert got == sorted(expected)
+
+
+def test_streams_read_folders_of_part_files_in_any_order(spark, data_root, out_dir):
+    folder = f"{out_dir}/tables"
+    for name, job in (("feed_batches", streams.posts_latest_by_text),
+                      ("readings", streams.readings_incremental_averages)):
+        read_table(spark, f"{data_root}/sf0.001", name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+        read_table(spark, f"{data_root}/sf0.001", "stations").write.mode("overwrite").parquet(
+            f"{folder}/stations.parquet")
+        assert job(spark, folder).count() == job(spark, f"{data_root}/sf0.001").count() > 0
+    updates = read_table(spark, f"{data_root}/sf0.001", "signal_updates")
+    # Made-up updates: a NaN is a value, and later updates lie in earlier files.
+    odd = [(10**9 + i, "made-up", i, n, v) for i, (n, v) in enumerate(
+        [("a", 1.0), ("b", float("nan")), ("c", 2.0), ("c", 3.0), ("b", 4.0), ("b", None), ("a", float("nan"))])]
+    odd = spark.createDataFrame(odd, "update_id long, cell string, seq long, name string, value double")
+    updates = updates.unionByName(odd, allowMissingColumns=True)
+    updates.repartitionByRange(5, F.desc("update_id")).write.parquet(f"{folder}/signal_updates.parquet")
+    streamed, batch = signals.signal_changes_stream(spark, folder), signals.signal_changes_batch(spark, folder)
+    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+    assert streamed.where("cell = 'made-up'").count() == 3

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orrery.llm import personal
 from orrery.llm.encoding import (BYTE_BPE, WORD_BPE, byte_encoder, encode_and_decode, tokenizer_file, word_encoder)
 from orrery.llm.labelled import labelled_texts
 from orrery.llm.lengths import length_report
@@ -114,3 +115,12 @@ def test_quality_tells_prose_from_noise(odd):
 def test_labelled_sample_is_bounded_and_skips_nulls(spark, odd):
     labels = spark.createDataFrame([(3, 0), (4, 1), (4, 0), (None, 1), (1, 1), (2, None)], "doc_id long, toxic int")
     assert labelled_texts(odd, labels, "toxic", per_class=5) == [("word " * 30_000, 0), ("same", 1), ("same", 1)]
+
+
+def test_personal_data_report_counts_each_kind(spark, tmp_path):
+    # Made-up addresses and numbers.
+    rows = [(1, "a@b.org c@d.org 10.0.0.1 +44 20 7946 0000"), (2, "4111 1111 1111 1111"), (3, None), (None, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal.personal_data(spark, str(tmp_path)).collect()
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found}
+    assert got == {1: (2, 1, 0, 1), 2: (0, 0, 1, 0), 3: (0, 0, 0, 0), None: (0, 0, 0, 0)}

@@ -17,6 +17,7 @@ from orrery.llm.personal import redacted
 from orrery.llm.repeats import deduplicated
 from orrery.llm.toxicity import learned_lexicon, without_toxic
 from orrery.session import new_run_dir
+from orrery.sources.sinks import write_table
 from orrery.sources.tables import read_table
 
 
@@ -27,8 +28,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; documents without an id or without words all stay."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    """The document with the smallest id of each group; documents without an id or without words all stay.
+
+    The dropped ids are written first, so that Spark knows their size and shuffles the texts only if they are many.
+    """
+    ids = near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = write_table(ids, f"{new_run_dir(spark, 'near_duplicates')}/dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ LENGTH = 400
 SEED_BYTES = 32
 CROWD = 2000  # different stretches of one anchor that one task compares
 ROWS = 20_000  # stretches held at a time while a partition is read
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20  # text searched at a time; the search itself takes many times as much memory
 
 _BYTES = np.random.default_rng(5).integers(0, 2**63, 256, dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -249,13 +248,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return found.groupBy("_id", "_hash").agg(F.collect_list(F.struct("_from", "_to")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """All rows with two more columns: ``kept``, the text's UTF-8 bytes that no repeat covers, and ``removed``.
 
     A byte is covered if it lies in a string of ``length`` bytes that also starts anywhere else, in the same
     document or another; overlapping occurrences count, and all are judged on the given texts, so every
     occurrence goes.  ``removed`` lists the maximal removed runs as (start, end) in bytes, end exclusive.
-    A null text counts as empty.  Columns already named like the two are replaced.
+    A null text counts as empty.  Columns already named like the two are replaced.  With ``whole_characters``,
+    ``kept`` also lacks what is left of a character that a cut goes through.
     """
     rest = [c for c in docs.columns if c not in ("text", "kept", "removed")]
     keyed = docs.select(F.struct(*rest).alias("_rest"), F.coalesce("doc_id", F.lit(0)).alias("_id"),
@@ -274,7 +274,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         else:
                             runs.append([start, last + length])
                     edges = [0, *(e for r in runs for e in r), len(text)]
-                    kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                    left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                    kept.append(left.decode("utf-8", "ignore").encode() if whole_characters and runs else left)
                     removed.append([{"start": a, "end": b} for a, b in runs])
                 part = batch.slice(first, len(texts))
                 kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -303,12 +304,8 @@ def deduplicated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Where a cut falls inside a character, the rest of that character goes too.  A null text stays null, and a
     document of which nothing is left keeps its row with an empty text.
     """
-    @F.pandas_udf("string")
-    def readable(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-    done = without_repeats(docs, length)
-    done = done.withColumn("text", F.when(F.col("text").isNotNull(), readable(F.col("kept"))))
+    done = without_repeats(docs, length, whole_characters=True)
+    done = done.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return done.select(*docs.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orrery.operators.raster import box_blur, encode_png, pack_rows, unpack_array
 from orrery.plans.quantize import quantization_quality, quantized_pixels
-from orrery.session import ensure_dir, local_path, new_run_dir, ship_package, spread
+from orrery.session import ensure_dir, local_path, new_folder, new_run_dir, ship_package, spread
 from orrery.sources.rasters import split_rasters, unpack_pixels
 from orrery.sources.sinks import write_quarantine, write_table
 from orrery.sources.tables import read_table
@@ -73,9 +73,9 @@ def write_pngs(rasters: DataFrame, out_dir: str) -> DataFrame:
 
 
 def image_png_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write every valid raster as a PNG file and list the files written."""
+    """Write every valid raster as a PNG file and list the files written; a rerun replaces the images."""
     out = ensure_dir(out_dir or new_run_dir(spark, "image_png_export"))
-    return write_table(write_pngs(_valid(spark, folder), out), f"{out}/files")
+    return write_table(write_pngs(_valid(spark, folder), out), new_folder(f"{out}/files"))
 
 
 # Equivalent SQL for DuckDB over a view named image_rasters.

@@ -10,11 +10,12 @@ from orrery.functions.color import DEVIATION_SCALE, TEMPERATURE_SCALE, scale_col
 from orrery.jobs.weather import LOCATED_READINGS_CTE as _LOCATED, yearly_averages
 from orrery.plans.interpolation import sample_at_points, world_grid
 from orrery.plans.tiles import dense_grids, interpolated_tiles, read_tile_pngs, sampled_tiles, tiles_per_year
-from orrery.session import ensure_dir, new_run_dir
+from orrery.session import ensure_dir, new_folder, new_run_dir
 from orrery.sources.sinks import write_table
 
 NORMAL_YEARS = (2005, 2009)
 ANOMALY_YEARS = (2010, 2014)
+COMPARED_YEARS = (NORMAL_YEARS[0], ANOMALY_YEARS[1])
 TILE_ALPHA = 127
 
 
@@ -22,8 +23,10 @@ def _observations(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_averages(spark, folder).select("year", "lat", "lon", "temperature")
 
 
-def grids(spark: SparkSession, folder: str) -> DataFrame:
-    return world_grid(_observations(spark, folder))
+def grids(spark: SparkSession, folder: str, years: tuple[int, int] | None = None) -> DataFrame:
+    """Yearly grids; with ``years`` (first, last) only those years are read and interpolated."""
+    observations = _observations(spark, folder)
+    return world_grid(observations.where(F.col("year").between(*years)) if years else observations)
 
 
 def temperature_grid(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -47,13 +50,13 @@ def anomalies_of(grid: DataFrame) -> DataFrame:
 
 
 def climate_normals(spark: SparkSession, folder: str) -> DataFrame:
-    return normals_of(grids(spark, folder)).select("lat", "lon", "temperature")
+    return normals_of(grids(spark, folder, NORMAL_YEARS)).select("lat", "lon", "temperature")
 
 
 def temperature_anomalies(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per year 2010-2014 and cell: temperature minus the 2005-2009 normal, written by year."""
     out = out_dir or new_run_dir(spark, "temperature_anomalies")
-    grid = write_table(grids(spark, folder), f"{out}/grid")
+    grid = write_table(grids(spark, folder, COMPARED_YEARS), f"{out}/grid")
     written = write_table(anomalies_of(grid), f"{out}/anomalies", partition_by=["year"])
     return written.select("year", "lat", "lon", "deviation")
 
@@ -66,19 +69,23 @@ def world_temperature_image(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def temperature_tiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """End to end: readings to a zoom 0-3 pyramid of coloured 256-pixel tiles per year, as PNGs."""
+    """End to end: readings to a zoom 0-3 pyramid of coloured 256-pixel tiles per year, as PNGs.
+
+    A rerun into the same folder replaces the tiles.
+    """
     out = ensure_dir(out_dir or new_run_dir(spark, "temperature_tiles"))
     files = interpolated_tiles(_observations(spark, folder), TEMPERATURE_SCALE, TILE_ALPHA, out, "temperatures")
-    files.write.parquet(f"{out}/files")
+    files.write.parquet(new_folder(f"{out}/files"))
     return read_tile_pngs(spark, out, "temperatures")
 
 
 def anomaly_tiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Anomaly grids of 2010-2014 rendered as zoom 0-3 tiles by bilinear sampling, as PNGs."""
     out = ensure_dir(out_dir or new_run_dir(spark, "anomaly_tiles"))
-    anomalies = write_table(anomalies_of(grids(spark, folder)), f"{out}/anomalies")
+    grid = write_table(grids(spark, folder, COMPARED_YEARS), new_folder(f"{out}/grid"))
+    anomalies = write_table(anomalies_of(grid), new_folder(f"{out}/anomalies"))
     dense = dense_grids(anomalies, "deviation")
-    sampled_tiles(dense, DEVIATION_SCALE, TILE_ALPHA, out, "deviations").write.parquet(f"{out}/files")
+    sampled_tiles(dense, DEVIATION_SCALE, TILE_ALPHA, out, "deviations").write.parquet(new_folder(f"{out}/files"))
     return read_tile_pngs(spark, out, "deviations")
 
 

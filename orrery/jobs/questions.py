@@ -62,6 +62,26 @@ def best_answer_scores_of(p: DataFrame, floor: int = 0) -> DataFrame:
         "question_id", "tag", F.greatest(F.col("_best"), F.lit(floor)).cast("int").alias("high_score"))
 
 
+def accepted_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: questions, those answered, those with an accepted answer, and those whose accepted one is best.
+
+    Answers are aggregated per question before the joins, so a question with very many answers joins as one row.
+    """
+    p = postings(spark, folder)
+    asked = p.where((F.col("posting_type") == QUESTION) & F.col("tag").isin(LANGUAGES)).select(
+        F.col("tag").alias("language"), "id", F.col("accepted_answer").alias("_accepted")).distinct()
+    answers = p.where((F.col("posting_type") == ANSWER) & F.col("parent_id").isNotNull()).groupBy(
+        F.col("parent_id").alias("id"), F.col("id").alias("_accepted")).agg(F.max("score").alias("_score"))
+    best = answers.groupBy("id").agg(F.max("_score").alias("_best"))
+    each = asked.join(best, "id", "left").join(answers, ["id", "_accepted"], "left").groupBy("language", "id").agg(
+        F.bool_or(F.col("_best").isNotNull()).alias("answered"), F.bool_or(F.col("_score").isNotNull()).alias("accepted"),
+        F.bool_or(F.coalesce(F.col("_score") == F.col("_best"), F.lit(False))).alias("best_accepted"))
+    counts = each.groupBy("language").agg(F.count("*").alias("questions"), *[
+        F.count_if(c).alias(c) for c in ("answered", "accepted", "best_accepted")])
+    languages = spark.range(1).select(F.explode(F.array(*map(F.lit, LANGUAGES))).alias("language"))
+    return languages.join(counts, "language", "left").fillna(0)
+
+
 def best_answer_scores(spark: SparkSession, folder: str) -> DataFrame:
     return best_answer_scores_of(postings(spark, folder))
 
@@ -193,6 +213,20 @@ SELECT q.id AS question_id, q.tag, q.score AS question_score, a.id AS answer_id,
 FROM postings q JOIN postings a ON a.parent_id = q.id
 WHERE q.posting_type = 1 AND a.posting_type = 2"""
 
+ACCEPTED_ANSWERS_SQL = PARSED_POSTINGS_SQL + f""", asked AS (
+    SELECT tag AS language, id, accepted_answer FROM postings WHERE posting_type = 1
+), answers AS (
+    SELECT parent_id, id, max(score) AS score FROM postings WHERE posting_type = 2 GROUP BY parent_id, id
+), marked AS (
+    SELECT q.language, q.id, a.id AS answer, a.id = q.accepted_answer AS accepted,
+           a.score = max(a.score) OVER (PARTITION BY q.language, q.id) AS best
+    FROM asked q LEFT JOIN answers a ON a.parent_id = q.id
+)
+SELECT l.language, count(DISTINCT id) AS questions, count(DISTINCT id) FILTER (WHERE answer IS NOT NULL) AS answered,
+       count(DISTINCT id) FILTER (WHERE accepted) AS accepted,
+       count(DISTINCT id) FILTER (WHERE accepted AND best) AS best_accepted
+FROM (SELECT unnest({LANGUAGES}) AS language) l LEFT JOIN marked USING (language) GROUP BY l.language"""
+
 BEST_ANSWER_SCORES_SQL = PARSED_POSTINGS_SQL + """,
 best AS (
     SELECT q.id AS question_id, min(q.tag) AS tag, greatest(max(a.score), 0)::INTEGER AS high_score

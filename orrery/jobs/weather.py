@@ -49,6 +49,19 @@ def location_yearly_averages(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_averages(spark, folder).select("year", "lat", "lon", "temperature", "readings")
 
 
+def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and year: days with a valid located reading, and the most consecutive days without one.
+
+    A station's year holds at most 366 different days, so they are gathered as a set while aggregating.
+    """
+    stations = located_stations(_stations(spark, folder)).dropDuplicates(KEY)
+    seen = locate_readings(_readings(spark, folder), stations).groupBy("stn", "wban", "year").agg(
+        F.sort_array(F.collect_set(F.dayofyear("date"))).alias("_days"))
+    after = F.dayofyear(F.make_date("year", F.lit(12), F.lit(31))) + 1
+    gaps = F.zip_with(F.concat("_days", F.array(after)), F.concat(F.array(F.lit(0)), "_days"), lambda b, a: b - a - 1)
+    return seen.select("stn", "wban", "year", F.size("_days").alias("days"), F.array_max(gaps).alias("longest_gap"))
+
+
 def station_reading_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per (stn, wban, year): rows, bad dates, missing temperatures, repeated rows, located flag.
 
@@ -140,6 +153,16 @@ LOCATION_YEARLY_AVERAGES_SQL = LOCATED_READINGS_CTE + """
 SELECT year, lat, lon, avg(temperature) AS temperature, count(*)::BIGINT AS readings
 FROM located GROUP BY year, lat, lon"""
 
+STATION_YEAR_COVERAGE_SQL = LOCATED_READINGS_CTE + """, days AS (
+    SELECT DISTINCT stn, wban, year, date FROM located
+), gaps AS (
+    SELECT *, date - lag(date, 1, make_date(year - 1, 12, 31)) OVER w - 1 AS before,
+           lead(date, 1, make_date(year + 1, 1, 1)) OVER w - date - 1 AS behind
+    FROM days WINDOW w AS (PARTITION BY stn, wban, year ORDER BY date)
+)
+SELECT stn, wban, year, count(*)::INTEGER AS days, max(greatest(before, behind))::INTEGER AS longest_gap
+FROM gaps GROUP BY stn, wban, year"""
+
 STATION_READING_QUALITY_SQL = f"""
 WITH keys AS (SELECT DISTINCT stn, wban FROM stations WHERE lat IS NOT NULL AND lon IS NOT NULL),
 per_key AS (

@@ -1,9 +1,8 @@
 """Lloyd's k-means over a DataFrame of points, with pluggable stop rules.
 
-Only the k means live on the driver.  Each round is one distributed job with a
-single stage: every partition assigns its points to the nearest mean with
-vectorised NumPy and emits at most k partial sums, which the driver adds up
-into the k new means.  Points are persisted once and released at the end.
+Only the k means live on the driver.  Each round is one distributed job: every
+partition assigns its points to the nearest mean with vectorised NumPy and emits
+at most k partial sums, which a Spark aggregate adds up to k rows.  Points are persisted once and released at the end.
 """
 
 from __future__ import annotations
@@ -59,16 +58,17 @@ def assign_nearest(df: DataFrame, coords: Sequence[str], means: Sequence[Mean],
 
 def _partial_sums(coords: list[str], table: np.ndarray, dtype) -> Callable:
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(len(table), dtype=np.int64)
+        sums = np.zeros((len(coords), len(table)), dtype=dtype)
         for pdf in batches:
             pts = pdf[coords].to_numpy(dtype=dtype)
             k = nearest_index(pts, table)
-            n = np.bincount(k, minlength=len(table))
-            out = {"_k": np.arange(len(table)), "_n": n}
-            for d, c in enumerate(coords):
-                out[c] = np.bincount(k, weights=pts[:, d], minlength=len(table)) if dtype == np.float64 \
+            counts += np.bincount(k, minlength=len(table))
+            for d in range(len(coords)):
+                sums[d] += np.bincount(k, weights=pts[:, d], minlength=len(table)) if dtype == np.float64 \
                     else np.array([pts[k == j, d].sum() for j in range(len(table))], dtype=np.int64)
-            frame = pd.DataFrame(out)
-            yield frame[frame["_n"] > 0]
+        frame = pd.DataFrame({"_k": np.arange(len(table)), "_n": counts, **dict(zip(coords, sums))})
+        yield frame[frame["_n"] > 0]
     return partials
 
 
@@ -76,12 +76,10 @@ POINTS_PER_TASK = 200_000
 
 
 def _sized(points: DataFrame) -> DataFrame:
-    """Persist the points in partitions of about ``POINTS_PER_TASK`` rows, and no more
-    partitions than twice the cores: every round is one task per partition, so tiny
-    inputs stay in few tasks and large ones use the whole cluster."""
-    spark = points.sparkSession
-    n = points.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 2, -(-n // POINTS_PER_TASK)))
+    """Persist the points in partitions of about ``POINTS_PER_TASK`` rows: every
+    round is one task per partition, so tiny inputs stay in few tasks and the size of a
+    task does not grow with the data."""
+    parts = max(1, -(-points.count() // POINTS_PER_TASK))
     return points.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -137,9 +135,8 @@ def lloyd(points: DataFrame, coords: Sequence[str], means: Sequence[Mean], *,
         while rounds < max_rounds and current:
             rounds += 1
             table = np.array(current, dtype=dtype).reshape(len(current), len(coords))
-            # at most k partial rows per partition reach the driver, never the points
-            partials = pts.mapInPandas(_partial_sums(coords, table, dtype), schema).toPandas()
-            totals = partials.groupby("_k").sum()
+            partials = pts.mapInPandas(_partial_sums(coords, table, dtype), schema)
+            totals = partials.groupBy("_k").agg(*[F.sum(c).alias(c) for c in ["_n", *coords]]).toPandas().set_index("_k")
             new = list(current)
             counts = [0] * len(current)
             for k, row in totals.iterrows():

@@ -69,9 +69,14 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/orrery-output"
 
 
+def new_folder(parent: str) -> str:
+    """Path of a folder under ``parent`` that no earlier run has used."""
+    return f"{parent}/run-{uuid.uuid4().hex[:12]}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for one run of ``job``."""
-    return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    return new_folder(f"{output_root(spark)}/{job}")
 
 
 def local_path(path: str) -> str:

@@ -336,3 +336,9 @@ def test_streams_read_folders_of_part_files_in_any_order(spark, data_root, out_d
     streamed, batch = signals.signal_changes_stream(spark, folder), signals.signal_changes_batch(spark, folder)
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
     assert streamed.where("cell = 'made-up'").count() == 3
+
+
+def test_image_export_replaces_images_on_a_rerun(spark, data_root, tmp_path):
+    first, second = ({r.path for r in images.image_png_export(spark, f"{data_root}/sf0.001", str(tmp_path)).collect()}
+                     for _ in range(2))
+    assert first == second and first

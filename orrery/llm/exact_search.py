@@ -36,11 +36,11 @@ def max_score(weights: np.ndarray, query: np.ndarray, k: int, skipped: int = -1)
     terms = np.argsort(-bounds, kind="stable")
     rest = np.append(np.cumsum(bounds[terms][::-1])[::-1], 0)  # what the terms from i on can add at most
 
-    # The k-th score of any k vectors is a floor for the answer; vectors strong in the first terms make a high one.
+    # The k-th score of any k candidates is a floor for the answer; vectors strong in the first terms make a high one.
     lead = terms[:max(1, len(terms) // 4)]
-    first = weights[:, lead] @ query[lead]
-    first[~allowed] = np.iinfo(np.int64).min
-    seeds = np.argpartition(-first, k - 1)[:k]
+    candidates = np.flatnonzero(allowed)
+    first = (weights[:, lead] @ query[lead])[candidates]
+    seeds = candidates[np.argpartition(-first, k - 1)[:k]]
     floor = (weights[seeds] @ query).min()
 
     essential = int(np.argmax(rest < floor)) if (rest < floor).any() else len(terms)

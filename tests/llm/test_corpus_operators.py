@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from orrery.llm import repeats
-from orrery.llm.exact_search import exact_top_k
+from orrery.llm.exact_search import exact_top_k, max_score
 from orrery.llm.near_duplicates import may_be_similar, near_duplicates, parity_sketch, shingles
 from orrery.llm.repeats import deduplicated, without_repeats
 from orrery.llm.vantage_search import nearest_vectors
@@ -109,3 +109,12 @@ def test_vector_searches_equal_brute_force(vectors):
         rows = {(r.query_id, r.rank): r.vec_id for r in found.collect()}
         assert rows == {(q, n + 1): i for q in range(0, 600, 50) for n, i in enumerate(_best(given, q, 5))}
     assert exact_top_k(scaled.limit(0), scaled.limit(0), 5).count() == 0
+
+
+def test_exact_search_finds_k_rows_when_only_some_are_close():
+    weights = np.random.default_rng(6).integers(-9, 10, (50, 8))
+    weights[10:15] = 1000 + np.arange(5)[:, None]  # the query's own row and k - 1 near copies
+    rows, scores = max_score(weights, weights[12], 5, 12)
+    given = weights @ weights[12]
+    best = sorted(set(range(50)) - {12}, key=lambda i: (-given[i], i))[:5]
+    assert rows.tolist() == best and scores.tolist() == given[best].tolist()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import string
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -27,6 +28,7 @@ from orrery.sources.tables import read_table
 
 TOXIC_FROM = 0.7
 STEM_LENGTHS = range(3, 11)
+STRICTNESS = (8, 11, 14, 18)  # evidence an entry may need, in units of log-likelihood
 LENGTH_OFFSET = 200  # characters; keeps one hit in a very short text from outweighing everything
 
 # Letters of other scripts that look like Latin ones, and digits and signs written for letters.
@@ -95,38 +97,50 @@ def _stems(folded: str) -> set[str]:
     return {f"{w} " for w in words} | {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n}
 
 
-def fit_lexicon(sample: Iterable[tuple[str, int]], exceptions: Iterable[str] = (), toxic_share: float | None = None,
-                least_texts: int = 3, least_share: float = 0.02, least_odds: float = 8.0) -> ToxicLexicon:
-    """Learn entries from (text, label) pairs, label 1 for toxic.
+@dataclass
+class _Counted:
+    """Folded texts with their labels, and where their words and beginnings of words occur."""
 
-    An entry is a word or a beginning of words that occurs in at least ``least_texts`` toxic texts, and in
-    ``least_share`` of them, for rarer ones may be chance, and
-    is ``least_odds`` times as frequent there as in the others.  Of entries that begin alike the strongest is
-    taken, a longer one if they are nearly equal, and another only for toxic texts that the taken ones miss.
-    Repeated texts count once.
-    Two-word phrases around an entry that only harmless texts use become exceptions, beside the given ones.
-    """
+    texts: list[tuple[str, int]]
+    size: tuple[int, int]  # toxic and other texts
+    inside: dict[str, list[int]]
+    outside: Counter
+
+
+def _count(sample: Iterable[tuple[str, int]], least_texts: int) -> _Counted:
+    """Count every stem that at least ``least_texts`` toxic texts have; repeated texts count once."""
     texts = sorted({(fold(t), y) for t, y in sample})
     toxic = [i for i, (_, y) in enumerate(texts) if y == 1]
-    size = len(toxic), max(1, len(texts) - len(toxic))
     inside: dict[str, list[int]] = defaultdict(list)
     for i in toxic:
         for stem in _stems(texts[i][0]):
             inside[stem].append(i)
-    least_texts = max(least_texts, math.ceil(least_share * size[0]))
     inside = {s: found for s, found in inside.items() if len(found) >= least_texts}
     outside: Counter = Counter()
     for folded, y in texts:
         if y == 0:
             outside.update(s for s in _stems(folded) if s in inside)
+    return _Counted(texts, (len(toxic), max(1, len(texts) - len(toxic))), inside, outside)
+
+
+def _evidence(found: int, others: int, share: float) -> float:
+    """Log-likelihood ratio of an entry's own share of toxic texts against the sample's ``share``."""
+    total = found + others
+    return found * math.log(found / total / share) + (others * math.log(others / total / (1 - share)) if others else 0)
+
+
+def _choose(counted: _Counted, exceptions: Iterable[str], toxic_share: float | None, least_texts: int,
+            least_odds: float, strictness: float) -> ToxicLexicon:
+    texts, size, inside, outside = counted.texts, counted.size, counted.inside, counted.outside
     odds = {s: (len(f) + 0.5) / (size[0] + 1) * (size[1] + 1) / (outside[s] + 0.5) for s, f in inside.items()}
-    kept = [s for s, o in odds.items() if o >= least_odds]
+    proof = {s: _evidence(len(inside[s]), outside[s], size[0] / sum(size)) for s, o in odds.items() if o >= least_odds}
     weights: dict[str, float] = {}
     explained: dict[str, set[int]] = defaultdict(set)
-    strength = {s: len(inside[s]) * math.log(odds[s]) * (1 + len(s) / 50) for s in kept}
-    for stem in sorted(kept, key=lambda s: (-strength[s], s)):
+    strength = {s: len(inside[s]) * math.log(odds[s]) * (1 + len(s) / 50) for s, e in proof.items() if e >= strictness}
+    for stem in sorted(strength, key=lambda s: (-strength[s], s)):
         family = explained[stem[:min(STEM_LENGTHS)]]
-        if len(family.intersection(inside[stem])) <= len(inside[stem]) - least_texts:
+        missed = len(inside[stem]) - len(family.intersection(inside[stem]))
+        if missed >= least_texts and proof[stem] * missed / len(inside[stem]) >= strictness:
             weights[stem] = math.log(odds[stem])
             family.update(inside[stem])
     lexicon = ToxicLexicon(weights, {" ".join(fold(p).split()) for p in exceptions} - {""})
@@ -135,6 +149,34 @@ def fit_lexicon(sample: Iterable[tuple[str, int]], exceptions: Iterable[str] = (
     return lexicon
 
 
+def fit_lexicon(sample: Iterable[tuple[str, int]], exceptions: Iterable[str] = (), toxic_share: float | None = None,
+                least_texts: int = 3, least_odds: float = 8.0, strictness: float | None = None) -> ToxicLexicon:
+    """Learn entries from (text, label) pairs, label 1 for toxic.
+
+    An entry is a word or a beginning of words that occurs in at least ``least_texts`` toxic texts and is
+    ``least_odds`` times as frequent there as in the others.  The evidence that this is no chance, a log-likelihood
+    ratio, must reach ``strictness``; it grows with the texts that have the entry, whatever the size of the sample.
+    Without a given ``strictness``, the one is taken that does best on a quarter of the sample kept aside.
+    Of entries that begin alike the strongest is taken, a longer one if they are nearly equal, and another only if
+    the toxic texts that the taken ones miss are evidence enough.  Repeated texts count once.
+    Two-word phrases around an entry that only harmless texts use become exceptions, beside the given ones.
+    """
+    sample, exceptions = list(sample), list(exceptions)
+    if strictness is None:
+        aside = [zlib.crc32(t.encode("utf-8", "replace")) % 4 == 0 for t, _ in sample]
+        trial = [row for row, a in zip(sample, aside) if a]
+        counted = _count([row for row, a in zip(sample, aside) if not a], least_texts)
+        strictness = min(STRICTNESS, key=lambda s: _log_loss(
+            _choose(counted, exceptions, toxic_share, least_texts, least_odds, s), trial))
+        del counted
+    return _choose(_count(sample, least_texts), exceptions, toxic_share, least_texts, least_odds, strictness)
+
+
+def _log_loss(lexicon: ToxicLexicon, rows: list[tuple[str, int]]) -> float:
+    scores = lexicon.scores([t for t, _ in rows])
+    return -sum(math.log(max(1e-6, p if y == 1 else 1 - p)) for p, (_, y) in zip(scores, rows))
+
+
 def _harmless_phrases(texts: list[tuple[str, int]], lexicon: ToxicLexicon, least: int = 3) -> set[str]:
     """Phrases of an entry's word and the word before it, used by ``least`` harmless texts and no toxic one."""
     seen: tuple[Counter, Counter] = (Counter(), Counter())

@@ -101,6 +101,15 @@ def test_toxicity_finds_entries_in_disguise_and_spares_exceptions(spark, odd):
     assert fit_lexicon([]).scores([None]) == [0.5]
 
 
+def test_toxicity_keeps_rare_entries_of_a_large_sample():
+    # Insults and harmless sentences invented for this test.
+    sample = [(f"you blorkhead number {i}", 1) for i in range(1470)]
+    sample += [(f"you zwindling number {i}", 1) for i in range(25)]
+    sample += [(f"you walk past number {i}", 0) for i in range(1500)]
+    lexicon = fit_lexicon(sample)
+    assert lexicon.raw("such a zwindling") > 0 == lexicon.raw("such a walk")
+
+
 def test_quality_tells_prose_from_noise(odd):
     draw = random.Random(1)
     words = ["river", "stone", "walked", "quietly", "under", "the", "old", "bridge", "and", "waited"]

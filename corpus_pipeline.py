@@ -20,6 +20,8 @@ from orrery.session import new_run_dir
 from orrery.sources.sinks import write_table
 from orrery.sources.tables import read_table
 
+PASSAGE_WORDS = 51  # with the spaces between them, so many words have twice as many bytes less one at least
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a lexicon learned from the labelled documents in ``sf_dir`` does not reject."""
@@ -38,8 +40,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 400 bytes or more that also occur elsewhere."""
-    return deduplicated(docs)
+    """All documents, without passages of over 50 words, or of 400 bytes or more, that also occur elsewhere."""
+    return deduplicated(docs, length=2 * PASSAGE_WORDS - 1, least_words=PASSAGE_WORDS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

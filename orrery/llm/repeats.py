@@ -30,6 +30,7 @@ LENGTH = 400
 SEED_BYTES = 32
 CROWD = 2000  # different stretches of one anchor that one task compares
 ROWS = 20_000  # stretches held at a time while a partition is read
+SIEVE_BITS = 1 << 26
 SLICE_BYTES = 1 << 20  # text searched at a time; the search itself takes many times as much memory
 
 _BYTES = np.random.default_rng(5).integers(0, 2**63, 256, dtype=np.uint64)
@@ -88,8 +89,11 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
             start, size, held = i + 1, 0, []
 
 
-def _find_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """(_id, _hash, anchor, stretch, starts, windows, place): one row for each different stretch of a document."""
+def _find_stretches(docs: DataFrame, length: int, sieve: np.ndarray | None = None) -> DataFrame:
+    """(_id, _hash, anchor, stretch, starts, windows, place): one row for each different stretch of a document.
+
+    With a ``sieve`` (see ``_anchor_sieve``), stretches whose anchor it does not hold are left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in _slices(batch):
@@ -100,9 +104,16 @@ def _find_stretches(docs: DataFrame, length: int) -> DataFrame:
                 new = np.ones(len(owner), bool)
                 new[1:] = (owner[1:] != owner[:-1]) | (seed[1:] != seed[:-1]) | (whole[1:] != whole[:-1])
                 at = np.flatnonzero(new)
+                ends = np.append(at, len(owner))[1:]
+                if sieve is not None:
+                    bit = seed[at] & (SIEVE_BITS - 1)
+                    held = (sieve[bit >> 3] >> (bit & 7)) & 1 == 1
+                    at, ends = at[held], ends[held]
                 keys = [batch.column(i).take(pa.array(first + owner[at])) for i in (0, 1)]
-                starts = pa.ListArray.from_arrays(pa.array(np.append(at, len(owner)), pa.int32()),
-                                                  pa.array(start, pa.int32()))
+                sizes = ends - at
+                offsets = np.concatenate([[0], np.cumsum(sizes)])
+                chosen = np.repeat(at - offsets[:-1], sizes) + np.arange(offsets[-1])
+                starts = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(start[chosen], pa.int32()))
                 yield pa.RecordBatch.from_arrays(
                     [*keys, pa.array(seed[at]), pa.array(whole[at]), starts, pa.array(windows[at], pa.int32()),
                      pa.array(place[at], pa.int32())],
@@ -112,6 +123,21 @@ def _find_stretches(docs: DataFrame, length: int) -> DataFrame:
         run, "_id long, _hash long, anchor long, stretch long, starts array<int>, windows int, place int")
 
 
+def _anchor_sieve(docs: DataFrame, length: int) -> np.ndarray:
+    """A bitmap of fixed size that holds every anchor found twice or more, and by chance some others.
+
+    Equal strings have equal anchors, so a stretch whose anchor is missing repeats nowhere.
+    """
+    several = _find_stretches(docs, length).groupBy("anchor").agg(F.sum(F.size("starts")).alias("_n")).where("_n > 1")
+    bit = F.col("anchor").bitwiseAND(F.lit(SIEVE_BITS - 1))
+    maps = several.groupBy(F.shiftright(bit, 15).alias("_part")).agg(
+        F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << 15) - 1))).alias("_bits"))
+    sieve = np.zeros((SIEVE_BITS >> 15, 1 << 12), np.uint8)
+    for row in maps.collect():
+        sieve[row["_part"]] = np.frombuffer(row["_bits"], np.uint8)
+    return sieve.ravel()
+
+
 def repeated_windows(group: np.ndarray, before: list[bytes], behind: list[bytes], length: int) -> np.ndarray:
     """For texts that share an anchor within each ``group``: which strings around the anchor occur twice.
 
@@ -233,7 +259,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     prepare_workers(docs.sparkSession)
-    found = _find_stretches(docs, length).checkpoint()
+    # Short strings have several times as many stretches, so most of those that cannot repeat are not even written.
+    sieve = _anchor_sieve(docs, length) if length < LENGTH else None
+    found = _find_stretches(docs, length, sieve).checkpoint()
     equal = found.groupBy("anchor", "stretch").agg(
         F.sum(F.size("starts")).alias("_n"),
         F.min(F.struct("_id", "_hash", F.element_at("starts", 1).alias("start"), "windows", "place")).alias("_one"))
@@ -248,14 +276,37 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return found.groupBy("_id", "_hash").agg(F.collect_list(F.struct("_from", "_to")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def _joined(spans: list[tuple[int, int]]) -> list[list[int]]:
+    """Sorted (first, last) spans, with those that follow each other without a gap made one."""
+    joined: list[list[int]] = []
+    for first, last in spans:
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    return joined
+
+
+def _is_passage(text: bytes, start: int, end: int, least_words: int) -> bool:
+    """Whether ``text[start:end]`` has ``LENGTH`` bytes or ``least_words`` words, not counting words it cuts through."""
+    if end - start >= LENGTH:
+        return True
+    inner = [text[i - 1:i + 1] for i in (start, end) if 0 < i < len(text)]
+    broken = sum(all(b >= 128 or chr(b).isalnum() for b in pair) for pair in inner)
+    return len(text[start:end].split()) - broken >= least_words
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False,
+                    least_words: int = 0) -> DataFrame:
     """All rows with two more columns: ``kept``, the text's UTF-8 bytes that no repeat covers, and ``removed``.
 
     A byte is covered if it lies in a string of ``length`` bytes that also starts anywhere else, in the same
     document or another; overlapping occurrences count, and all are judged on the given texts, so every
     occurrence goes.  ``removed`` lists the maximal removed runs as (start, end) in bytes, end exclusive.
     A null text counts as empty.  Columns already named like the two are replaced.  With ``whole_characters``,
-    ``kept`` also lacks what is left of a character that a cut goes through.
+    ``kept`` also lacks what is left of a character that a cut goes through.  With ``least_words``, a repeated
+    passage, which is a run of repeated strings that begin byte after byte, is only removed if it has that many
+    words or ``LENGTH`` bytes.
     """
     rest = [c for c in docs.columns if c not in ("text", "kept", "removed")]
     keyed = docs.select(F.struct(*rest).alias("_rest"), F.coalesce("doc_id", F.lit(0)).alias("_id"),
@@ -268,7 +319,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
                 kept, removed = [], []
                 for text, found in zip(texts, batch.column(1).slice(first, len(texts)).to_pylist()):
                     runs: list[list[int]] = []
-                    for start, last in sorted((s["_from"], s["_to"]) for s in found or ()):
+                    spans = sorted((s["_from"], s["_to"]) for s in found or ())
+                    if least_words:
+                        spans = [(a, b) for a, b in _joined(spans) if _is_passage(text, a, b + length, least_words)]
+                    for start, last in spans:
                         if runs and start <= runs[-1][1]:
                             runs[-1][1] = max(runs[-1][1], last + length)
                         else:
@@ -298,13 +352,13 @@ def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def deduplicated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def deduplicated(docs: DataFrame, length: int = LENGTH, least_words: int = 0) -> DataFrame:
     """The documents with repeats cut out of ``text``; ``n_chars``, where there is one, follows the text.
 
     Where a cut falls inside a character, the rest of that character goes too.  A null text stays null, and a
-    document of which nothing is left keeps its row with an empty text.
+    document of which nothing is left keeps its row with an empty text.  ``least_words`` is that of ``without_repeats``.
     """
-    done = without_repeats(docs, length, whole_characters=True)
+    done = without_repeats(docs, length, whole_characters=True, least_words=least_words)
     done = done.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

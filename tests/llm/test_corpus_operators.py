@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from orrery.llm import repeats
 from orrery.llm.exact_search import exact_top_k, max_score
 from orrery.llm.near_duplicates import may_be_similar, near_duplicates, parity_sketch, shingles
@@ -43,6 +44,20 @@ def test_repeats_equal_brute_force(spark, monkeypatch, crowd):
     assert deduplicated(docs).columns == docs.columns and deduplicated(docs.limit(0)).count() == 0
 
 
+def test_pipeline_cuts_short_passages_of_over_fifty_words(spark):
+    draw = random.Random(7)
+
+    def words(n, size=4):
+        return " ".join("".join(draw.choices("abcdefgh", k=size)) for _ in range(n))
+
+    passage, tiny, below, unbroken = words(51), words(51, 1), words(50), "".join(draw.choices("ijklm", k=450))
+    for text, left in ((passage, ""), (tiny, ""), (below, below), (unbroken, "")):
+        own = [(words(30) + " (", ") " + words(30)), (words(30) + " [", "] " + words(30))]
+        docs = spark.createDataFrame([(i, a + text + b) for i, (a, b) in enumerate(own)], "doc_id long, text string")
+        got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+        assert got == {i: a + left + b for i, (a, b) in enumerate(own)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(3)
     rows = []

@@ -20,6 +20,7 @@ from orrery.session import new_run_dir
 from orrery.sources.sinks import write_table
 from orrery.sources.tables import read_table
 
+SIMILAR_PERCENT = 80  # shingles that near duplicates share at least
 PASSAGE_WORDS = 51  # with the spaces between them, so many words have twice as many bytes less one at least
 
 
@@ -34,7 +35,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     The dropped ids are written first, so that Spark knows their size and shuffles the texts only if they are many.
     """
-    ids = near_duplicates(docs).where("not kept").select("doc_id")
+    ids = near_duplicates(docs, SIMILAR_PERCENT).where("not kept").select("doc_id")
     dropped = write_table(ids, f"{new_run_dir(spark, 'near_duplicates')}/dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 

@@ -31,7 +31,7 @@ from orrery.sources.tables import read_table
 
 SHINGLE = 5
 SIMILAR_PERCENT = 85
-CHUNKS, WIDTH = 8, 5
+CHUNKS, WIDTH = 10, 4
 SYMBOLS = CHUNKS * WIDTH
 FARTHEST = 2 * CHUNKS - 1  # symbols in which signatures may differ and still surely meet
 BLOCK = 1000  # members of a bucket that one comparison holds
@@ -86,10 +86,10 @@ def _sketch_rows(sketches: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(sketches), np.uint64).reshape(-1, SKETCH_BITS // 64)
 
 
-def may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int = SIMILAR_PERCENT) -> np.ndarray:
     """False where sets with the sketches ``a`` and ``b`` and ``sizes`` members together cannot be similar."""
     apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-    return (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * sizes
+    return (100 + percent) * apart <= (100 - percent) * sizes
 
 
 def document_signatures(docs: DataFrame) -> DataFrame:
@@ -134,21 +134,27 @@ def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left != right).sum(axis=1).astype(np.int32))
 
 
-@F.pandas_udf(BooleanType())
-def _may_be_similar(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
-    return pd.Series(may_be_similar(_sketch_rows(a), _sketch_rows(b), sizes.to_numpy()))
+def _sketches_allow(percent: int):
+    @F.pandas_udf(BooleanType())
+    def allow(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series(may_be_similar(_sketch_rows(a), _sketch_rows(b), sizes.to_numpy(), percent))
 
+    return allow
 
-@F.pandas_udf(BooleanType())
-def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
+
+def _similar(percent: int):
     def alike(x: bytes, y: bytes) -> bool:
         both = np.concatenate([np.frombuffer(x, "V5"), np.frombuffer(y, "V5")])
         values = np.zeros((len(both), 8), np.uint8)
         values[:, :5] = both.view(np.uint8).reshape(-1, 5)
         union = len(np.unique(values.view(np.uint64)))
-        return 100 * (len(both) - union) >= SIMILAR_PERCENT * union
+        return 100 * (len(both) - union) >= percent * union
+
+    @F.pandas_udf(BooleanType())
+    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([alike(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    return pd.Series([alike(x, y) for x, y in zip(a, b)], dtype=bool)
+    return similar
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -161,24 +167,24 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_text_batches(chosen, work, "id long, shingles binary").dropDuplicates(["id"])
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose full shingle sets are similar."""
     for side in "ab":
         pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("signature").alias(f"_{side}"),
                                           F.col("sketch").alias(f"_s{side}"),
                                           F.col("n_shingles").alias(f"_n{side}")), side)
-    pairs = pairs.where(100 * F.least("_na", "_nb") >= SIMILAR_PERCENT * F.greatest("_na", "_nb"))
-    near = pairs.where((_distance("_a", "_b") <= FARTHEST)
-                       & _may_be_similar("_sa", "_sb", F.col("_na") + F.col("_nb"))).select("a", "b").checkpoint()
+    pairs = pairs.where(100 * F.least("_na", "_nb") >= percent * F.greatest("_na", "_nb"))
+    allowed = _sketches_allow(percent)("_sa", "_sb", F.col("_na") + F.col("_nb"))
+    near = pairs.where((_distance("_a", "_b") <= FARTHEST) & allowed).select("a", "b").checkpoint()
     wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
     sets = _full_sets(docs, wanted).checkpoint()
     for side in "ab":
         near = near.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"_{side}")), side)
-    return near.where(_similar("_a", "_b")).select("a", "b").checkpoint()
+    return near.where(_similar(percent)("_a", "_b")).select("a", "b").checkpoint()
 
 
 def _near_pairs(slot: int, ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray, symbols: np.ndarray,
-                sketches: np.ndarray, first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
+                sketches: np.ndarray, first: np.ndarray, second: np.ndarray, percent: int) -> list[np.ndarray]:
     """Near pairs of rows ``first`` and ``second`` of one bucket that lie in different components.
 
     A pair that shares several buckets is given by the first of them alone.  Pairs whose sizes or
@@ -193,15 +199,15 @@ def _near_pairs(slot: int, ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray
         symbol = np.take_along_axis(differ, chunk[:, :, None, None], 2)[:, :, 0].argmax(axis=2)
         small, large = (f(sizes[i][:, None], sizes[second][None]) for f in (np.minimum, np.maximum))
         near = ((chunk * WIDTH + symbol == slot) & (wrong.sum(axis=2) <= FARTHEST)
-                & (100 * small >= SIMILAR_PERCENT * large) & (parts[i][:, None] != parts[second][None]))
+                & (100 * small >= percent * large) & (parts[i][:, None] != parts[second][None]))
         a, b = np.nonzero(near)
         a, b = i[a], second[b]
-        similar = may_be_similar(sketches[a], sketches[b], sizes[a] + sizes[b])
+        similar = may_be_similar(sketches[a], sketches[b], sizes[a] + sizes[b], percent)
         found.append(np.stack([ids[a[similar]], ids[b[similar]]]))
     return found
 
 
-def _pairs_between(members: DataFrame) -> DataFrame:
+def _pairs_between(members: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs (a, b), a < b, of near signatures that share a bucket but not a component.
 
     ``members`` has key, id, component, n_shingles, signature and sketch.  Large buckets are cut into blocks, and each
@@ -226,7 +232,7 @@ def _pairs_between(members: DataFrame) -> DataFrame:
             first = rows[block[start:end] == low[start]]
             second = rows if low[start] == high[start] else rows[block[start:end] == high[start]]
             found += _near_pairs(int(key[start]) & int(SLOTS), ids, sizes, parts, symbols,
-                                 sketches, first, second)
+                                 sketches, first, second, percent)
         a, b = np.concatenate(found, axis=1)
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
@@ -248,10 +254,10 @@ def _pairs_between(members: DataFrame) -> DataFrame:
     return met.repartition(*buckets).sortWithinPartitions(*buckets).mapInArrow(run, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row.
 
-    Documents whose shingle sets are alike by ``SIMILAR_PERCENT`` are linked, and ``component_id`` is the
+    Documents whose shingle sets are alike by ``percent`` (80 or more) are linked, and ``component_id`` is the
     smallest id reachable over links; the document with that id is kept.  Documents without words are linked
     with nothing.  Rows that repeat an id share its component.  A row without an id is never compared:
     its component is null and it is kept.
@@ -267,13 +273,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     filed = bucket_keys(classes)
     hubs = filed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last")
     stars = filed.join(hubs.select("key", "a"), "key").where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    links = _confirmed(stars, classes, docs)
+    links = _confirmed(stars, classes, docs, percent)
     parts = connected_components(classes, links).checkpoint()
     members = filed.join(parts, "id")
     mixed = (members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
              .where("_low < _high").select("key"))
     members = members.join(mixed, "key", "left_semi").join(classes.drop("set_id"), "id")
-    links = links.union(_confirmed(_pairs_between(members), classes, docs))
+    links = links.union(_confirmed(_pairs_between(members, percent), classes, docs, percent))
     # A class's members and, where an id is repeated with another text, the classes that share it.
     same = words.join(classes.select("set_id", F.col("id").alias("_first")), "set_id", "left")
     same = same.select(F.coalesce("_first", "doc_id").alias("a"), F.col("doc_id").alias("b"))

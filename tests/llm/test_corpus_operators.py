@@ -84,6 +84,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(204)]  # 200 shingles
+    copy = [*words[:182], *(f"n{i}" for i in range(22))]  # 178 of them, and 22 others: 80.2 %
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_sketches_never_rule_out_similar_sets():
     draw = np.random.default_rng(4)
     ruled_out = 0

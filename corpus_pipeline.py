@@ -9,6 +9,7 @@ sequences of 4,096 tokens.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orrery.llm.encoding import WORD_BPE, tokenizer_file
 from orrery.llm.near_duplicates import near_duplicates
@@ -20,24 +21,35 @@ from orrery.session import new_run_dir
 from orrery.sources.sinks import write_table
 from orrery.sources.tables import read_table
 
+ROW = "_pipeline_row"
 SIMILAR_PERCENT = 80  # shingles that near duplicates share at least
 PASSAGE_WORDS = 51  # with the spaces between them, so many words have twice as many bytes less one at least
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a lexicon learned from the labelled documents in ``sf_dir`` does not reject."""
+    """Documents that a lexicon learned from the labelled documents in ``sf_dir`` does not reject.
+
+    Each gets a number of its own in ``ROW``, which the next stage reads back: ids can be missing or repeated.
+    """
     lexicon = learned_lexicon(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return without_toxic(docs, lexicon)
+    return without_toxic(docs, lexicon).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; documents without an id or without words all stay.
+    """One row of each group, that with the smallest id; documents without words all stay.
 
-    The dropped ids are written first, so that Spark knows their size and shuffles the texts only if they are many.
+    Rows are told apart by ``ROW``, so repeated rows and rows without an id are compared like all others.  The
+    dropped rows are written first, so that Spark knows their size and shuffles the texts only if they are many.
     """
-    ids = near_duplicates(docs, SIMILAR_PERCENT).where("not kept").select("doc_id")
-    dropped = write_table(ids, f"{new_run_dir(spark, 'near_duplicates')}/dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    folder = new_run_dir(spark, "near_duplicates")
+    if ROW not in docs.columns:
+        docs = write_table(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{folder}/numbered")
+    found = near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"), SIMILAR_PERCENT)
+    groups = write_table(found.select(F.col("doc_id").alias(ROW), "component_id"), f"{folder}/groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)
+    kept = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first)
+    dropped = write_table(groups.select(ROW).join(kept, ROW, "left_anti"), f"{folder}/dropped")
+    return docs.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 import corpus_pipeline
 from orrery.llm import repeats
@@ -91,6 +92,16 @@ def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()] == [1]
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_of_rows_without_an_id(spark):
+    twin, nameless, mixed = (" ".join(f"{c}{i}" for i in range(150)) for c in "tnm")
+    rows = [(5, twin), (5, twin), (None, nameless), (None, nameless), (None, mixed), (7, mixed), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(
+        str(Row(doc_id=i, text=t)) for i, t in [(5, twin), (None, nameless), (7, mixed), (8, None), (8, None)])
+
+
 def test_sketches_never_rule_out_similar_sets():
     draw = np.random.default_rng(4)
     ruled_out = 0

@@ -358,8 +358,10 @@ def deduplicated(docs: DataFrame, length: int = LENGTH, least_words: int = 0) ->
     Where a cut falls inside a character, the rest of that character goes too.  A null text stays null, and a
     document of which nothing is left keeps its row with an empty text.  ``least_words`` is that of ``without_repeats``.
     """
-    done = without_repeats(docs, length, whole_characters=True, least_words=least_words)
-    done = done.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("_row")  # may have columns named like the new ones
+    done = without_repeats(docs.select(rest, "doc_id", "text"), length, whole_characters=True, least_words=least_words)
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
+    columns = {c: F.col("_row")[c] for c in docs.columns} | {"text": text}
     if "n_chars" in docs.columns:
-        done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return done.select(*docs.columns)
+        columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return done.select(*[column.alias(name) for name, column in columns.items()])

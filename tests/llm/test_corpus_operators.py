@@ -42,6 +42,7 @@ def test_repeats_equal_brute_force(spark, monkeypatch, crowd):
     got = sorted((r.doc_id or 0, bytes(r.kept)) for r in without_repeats(docs).collect())
     left = _covered([(t or "").encode() for _, t in rows], 400)
     assert got == sorted((i or 0, t) for (i, _), t in zip(rows, left))
+    assert {r.kept for r in deduplicated(docs).collect()} == {"k"}
     assert deduplicated(docs).columns == docs.columns and deduplicated(docs.limit(0)).count() == 0
 
 

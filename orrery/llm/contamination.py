@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orrery.llm.words import ascii_lower
 from orrery.llm.workers import prepare_workers
 from orrery.session import new_run_dir
 from orrery.sources.sinks import write_table
@@ -73,8 +74,7 @@ def windows_of(items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     A text with fewer words than ``length`` is one window; a null text or one without words has none.  An item
     without an id counts as one with an empty id.
     """
-    letters = F.regexp_extract_all(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
-                                   F.lit(r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"), 1)
+    letters = F.regexp_extract_all(ascii_lower("text"), F.lit(r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"), 1)
     split = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), letters.alias("_words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("_words") - length + 1, F.lit(1)))
     return (split.where(F.size("_words") > 0).select("item", "_words", F.explode(starts).alias("_at"))

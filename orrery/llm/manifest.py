@@ -10,16 +10,13 @@ until they part, so the top of the tree is no busy key and work stays in proport
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orrery.llm.labelled import in_fold
-from orrery.session import checkpoint_dir, new_run_dir
+from orrery.session import checkpoint_dir
 from orrery.sources.sinks import write_table
-from orrery.sources.tables import read_table
 
 FANOUT = 8
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition's number above these
@@ -35,9 +32,9 @@ def row_digest(*columns: str | Column) -> Column:
     return F.sha2(F.concat(*map(field, columns)), 256)
 
 
-def ascii_lower(text: str | Column) -> Column:
-    """The text with A-Z in lower case and every other character unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def document_digest(text: str | Column = "text") -> Column:
+    """The digest of a document's columns, with ``text`` as its text."""
+    return row_digest("doc_id", "source", "lang", "n_chars", text)
 
 
 def in_places(rows: DataFrame, tree: str, order: list[Column]) -> DataFrame:
@@ -166,18 +163,10 @@ def with_proofs(leaves: DataFrame, group: str, order: list[str], folder: str) ->
             .withColumnRenamed("top", "subroot").drop("tree", "place", "size", "path"))
 
 
-def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's leaf, subroot, root and proof, and whether its text is still the one that was recorded.
+def verified(proofs: DataFrame, received: str) -> DataFrame:
+    """``proofs`` plus ``folded_root``, where the digest of a row as ``received`` leads, and whether that is the root.
 
-    To show what a proof detects, about a third of the documents (by the hash of their id) are checked with their
-    text in lower case.  Such a document is verified only if it had no capital letter from A to Z.
+    A null in ``received`` stands for the recorded digest.
     """
-    docs = read_table(spark, folder, "documents")
-    leaf = row_digest("doc_id", "source", "lang", "n_chars", "text")
-    changed = F.when(in_fold("doc_id", 3, 0), row_digest("doc_id", "source", "lang", "n_chars", ascii_lower("text")))
-    leaves = docs.select("doc_id", "lang", leaf.alias("digest"), changed.alias("changed"))
-    found = with_proofs(leaves, "lang", ["doc_id"], new_run_dir(spark, "manifest"))
-    checked = folded(F.coalesce("changed", "digest"), "proof")
-    return (found.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
-                         proof_digest("proof").alias("proof_sha256"), checked.alias("folded_root"))
-            .withColumn("verified", F.col("folded_root") == F.col("root")))
+    checked = proofs.withColumn("folded_root", folded(F.coalesce(received, "digest"), "proof"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))

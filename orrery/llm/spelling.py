@@ -12,41 +12,29 @@ left whole or it is all but one character.  So nothing is left out, and the pair
 
 from __future__ import annotations
 
-import string
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orrery.llm.words import ascii_lower
 from orrery.session import checkpoint_dir
-from orrery.sources.tables import read_table
 
 LETTERS = "A-Za-zÀ-ÿ"
 LEAST_LENGTH = 7
 LEAST_COUNT = 2
-DELETE_ONE_IN = 31
 FREQUENCY_RATIO = 10
 CROWD = 200  # words filed under one chunk beyond which it is extended
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) for all words of at least ``LEAST_LENGTH`` letters and ``LEAST_COUNT`` occurrences in ``docs``.
+def document_words(docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
+    """(doc_id, word) for every run of at least ``least_length`` letters, with A-Z in lower case; a null text has none."""
+    runs = F.regexp_extract_all("text", F.lit(f"([{LETTERS}]{{{least_length},}})"), F.lit(1))
+    return docs.select("doc_id", F.explode(runs).alias("word")).select("doc_id", ascii_lower("word").alias("word"))
 
-    Words are runs of letters with A-Z in lower case.  To have misspellings to find in clean text, a word loses one
-    letter in one of ``DELETE_ONE_IN`` documents, chosen by a hash of id and word; a null id counts as an empty text.
-    A null text has no words.  Counting starts in the task that reads a text, before any shuffle.
-    """
-    runs = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"),
-                       F.explode(F.regexp_extract_all("text", F.lit(f"([{LETTERS}]{{{LEAST_LENGTH},}})"), F.lit(1)))
-                       .alias("_run"))
-    ascii_only = F.octet_length("_run") == F.length("_run")
-    low = runs.select("_id", F.when(ascii_only, F.lower("_run")).otherwise(
-        F.translate("_run", string.ascii_uppercase, string.ascii_lowercase)).alias("_run"))
-    hashed = low.select("_run", F.crc32(F.concat("_id", F.lit(":"), "_run")).alias("_h"))
-    at = (F.col("_h") % F.length("_run")).cast("int")
-    shorter = F.concat(F.substring("_run", F.lit(1), at), F.substring("_run", at + 2, F.length("_run")))
-    words = hashed.select(F.when(F.col("_h") % DELETE_ONE_IN == 0, shorter).otherwise(F.col("_run")).alias("word"))
-    return (words.where(F.length("word") >= LEAST_LENGTH).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= LEAST_COUNT))
+
+def word_counts(words: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
+    """(word, n) for the words that are long and frequent enough; each task adds up its own before any shuffle."""
+    return (words.where(F.length("word") >= least_length).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= least_count))
 
 
 def _part(word: str, start: Column, end: Column) -> Column:
@@ -137,9 +125,3 @@ def spelling_variants(words: DataFrame) -> DataFrame:
     roots = followed(judged.where("form IS NOT NULL"))
     return judged.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
-
-
-def document_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Spelling variants among the words of all documents."""
-    checkpoint_dir(spark)
-    return spelling_variants(word_counts(read_table(spark, folder, "documents")).checkpoint())

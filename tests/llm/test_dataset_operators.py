@@ -8,15 +8,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-import zlib
-from collections import Counter
 
 import pytest
 
 from orrery.llm import contamination, spelling
 from orrery.llm.contamination import contaminated_documents
-from orrery.llm.manifest import document_proofs
-from orrery.llm.spelling import document_spelling_variants, spelling_variants
+from orrery.llm.manifest import row_digest, verified, with_proofs
+from orrery.llm.spelling import document_words, spelling_variants, word_counts
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars int, tree string, place string, items string"
 
@@ -38,56 +36,42 @@ def _digest(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
 
-def _leaf(doc_id, text, lang, source, n_chars):
-    fields = (None if v is None else str(v) for v in (doc_id, source, lang, n_chars, text))
-    return _digest(*("-" if v is None else f"{len(v.encode())}:{v}" for v in fields))
-
-
-def _tree(digests):
-    """The top over ``digests`` and, for each of them, the siblings (before, after) on the way up."""
-    paths, at = [[] for _ in digests], list(range(len(digests)))
+def _top(digests):
     while len(digests) > 1:
-        for path, place in zip(paths, at):
-            run = digests[place - place % 8:][:8]
-            path.append(("".join(run[:place % 8]), "".join(run[place % 8 + 1:])))
-        at = [place // 8 for place in at]
         digests = [_digest(*digests[i:i + 8]) for i in range(0, len(digests), 8)]
-    return digests[0], paths
-
-
-def _proofs(rows):
-    langs = sorted({r[2] for r in rows}, key=lambda lang: (lang is not None, (lang or "").encode()))
-    groups = [sorted((r for r in rows if r[2] == lang), key=lambda r: (r[0] is not None, r[0] or 0, _leaf(*r)))
-              for lang in langs]
-    trees = [_tree([_leaf(*r) for r in group]) for group in groups]
-    root, upper = _tree([top for top, _ in trees])
-    for group, (top, paths), above in zip(groups, trees, upper):
-        for (doc_id, text, *rest), path in zip(group, paths):
-            steps = path + above
-            changed = doc_id is not None and text is not None and zlib.crc32(str(doc_id).encode()) % 3 == 0
-            node = _leaf(doc_id, _lower(text) if changed else text, *rest)
-            for before, after in steps:
-                node = _digest(before, node, after)
-            yield (doc_id, _leaf(doc_id, text, *rest), top, root, _digest(*(b + a for b, a in steps)), node, node == root)
-
-
-def test_manifest_equals_plain_trees(spark, out_dir):
-    rows = [(i, f"Text {i} é" if i % 3 else f"text {i}", "en", "s", i) for i in range(70)]
-    rows += [(i, "Viele Worte", f"l{i}", None, None) for i in range(100, 109)]  # lone leaves
-    rows += [(200, None, None, "s", 1), (201, "", None, None, 0), (None, "No id", "en", "s", 5), (7, "twin", "fr", "s", 4),
-             (7, "twin", "fr", "s", 4), (8, "", "", "", 0)]
-    _documents(spark, out_dir, rows)
-    got = document_proofs(spark, out_dir)
-    assert got.columns == ["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"]
-    assert _rows(got) == sorted(_proofs(rows), key=str)
+    return digests[0]
+
+
+def test_manifest_leads_from_every_leaf_to_one_root(spark, out_dir):
+    rows = [(i, "en" if i < 75 else None if i < 84 else f"l{i}", _digest(str(i))) for i in range(86)]
+    rows += [(None, "en", _digest("no id")), (5, "en", _digest("twin")), (5, "en", _digest("twin"))]
+    leaves = spark.createDataFrame([(*r, _digest("other") if r[0] == 3 else None, "t") for r in rows],
+                                   "doc_id long, lang string, digest string, received string, extra string")
+    found = verified(with_proofs(leaves, "lang", ["doc_id"], out_dir), "received").collect()
+    assert len(found) == len(rows) and {r.extra for r in found} == {"t"}
+    groups = [sorted((r for r in rows if r[1] == g), key=lambda r: (r[0] is not None, r[0] or 0, r[2]))
+              for g in sorted({r[1] for r in rows}, key=lambda g: (g is not None, g or ""))]
+    tops = [_top([r[2] for r in group]) for group in groups]
+    assert {r.root for r in found} == {_top(tops)}
+    assert {(r.lang, r.subroot) for r in found} == {(g[0][1], top) for g, top in zip(groups, tops)}
+    for r in found:
+        node = r.digest
+        for step in r.proof:
+            node = _digest(step.before, node, step.after)
+        assert node == r.root and r.verified == (r.doc_id != 3)
+
+
+def test_manifest_of_one_or_no_leaf(spark, out_dir):
+    leaf = spark.createDataFrame([(1, None, _digest("x"))], "doc_id long, lang string, digest string")
+    one = with_proofs(leaf, "lang", ["doc_id"], f"{out_dir}/one").first()
+    assert one.root == one.subroot == one.digest and one.proof == []
+    assert with_proofs(leaf.limit(0), "lang", ["doc_id"], f"{out_dir}/none").count() == 0
 
 
-def test_manifest_of_one_or_no_document(spark, out_dir):
-    _documents(spark, f"{out_dir}/one", [(1, "alone", "en", "s", 5)])
-    _documents(spark, f"{out_dir}/none", [])
-    one = document_proofs(spark, f"{out_dir}/one").first()
-    assert one.leaf == one.subroot == one.root == one.folded_root and one.proof_sha256 == _digest() and one.verified
-    assert document_proofs(spark, f"{out_dir}/none").count() == 0
+def test_row_digest_tells_nulls_from_texts(spark):
+    rows = spark.createDataFrame([("é", None), ("", "-"), (None, "1:-")], "a string, b string")
+    assert [r.d for r in rows.select(row_digest("a", "b").alias("d")).collect()] == [
+        _digest("2:é-"), _digest("0:1:-"), _digest("-3:1:-")]
 
 
 def _variants(counts):
@@ -123,21 +107,11 @@ def test_spelling_variants_equal_comparing_all_pairs(spark, monkeypatch, crowd):
     assert _rows(got) == sorted(_variants(words), key=str)
 
 
-def test_words_are_counted_over_whole_documents(spark, out_dir):
-    texts = {1: "Überraschung überraschung-ÜBERRASCHUNG", 2: None, 3: "", 4: "short words only", None: "Governor governor"}
-    texts |= {i: "The governor 7governor_governors naïvetés" * (i % 4) for i in range(10, 140)}
-    _documents(spark, f"{out_dir}/some", [(i, t, "en", "s", 0) for i, t in texts.items()])
-    counts = Counter()
-    for i, text in texts.items():
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            low = _lower(run)
-            h = zlib.crc32(f"{'' if i is None else i}:{low}".encode())
-            counts[low if h % 31 else low[:h % len(low)] + low[h % len(low) + 1:]] += 1
-    counts = {w: n for w, n in counts.items() if n >= 2 and len(w) >= 7}
-    assert len(counts) > 5
-    assert _rows(document_spelling_variants(spark, f"{out_dir}/some")) == sorted(_variants(counts), key=str)
-    _documents(spark, f"{out_dir}/none", [])
-    assert document_spelling_variants(spark, f"{out_dir}/none").count() == 0
+def test_words_are_counted_over_whole_texts(spark):
+    texts = [(1, "Überraschung überraschung-ÜBERRASCHUNG"), (2, None), (3, ""), (4, "governor7GOVERNOR short"),
+             (4, "a " * 9000 + "Governor")]
+    counts = word_counts(document_words(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert _rows(counts) == [("governor", 3), ("Überraschung", 2)]
 
 
 def _words(text):

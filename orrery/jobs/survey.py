@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orrery.operators.survey import (COHORT_AVERAGES_SQL_TEMPLATE, CLASSES, classify_columns, cohort_averages,
                                      survey_summary as summarise)
 from orrery.session import new_run_dir
+from orrery.sources.csv_files import column_profile, read_csv_inferred, read_csv_with_header
 from orrery.sources.sinks import write_table
 from orrery.sources.tables import SCHEMAS, read_table
 
@@ -17,6 +18,20 @@ def _survey(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "survey_responses")
 
 
+def import_survey_csv(spark: SparkSession, path: str, out_dir: str, line_end: str | None = None) -> DataFrame:
+    """Load CSV files with a header into the table ``survey_responses`` in ``out_dir``, where the other survey jobs read it.
+
+    Names come from the header and types from the values, so releases with other activities load as they are.
+    """
+    return write_table(read_csv_inferred(spark, path, line_end), f"{out_dir}/survey_responses.parquet")
+
+
+def survey_csv_profile(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Each column of CSV files with a header: whether it holds numbers, how many rows fill it, and their mean."""
+    profile = column_profile(read_csv_with_header(spark, path, line_end))
+    return profile.select("column_name", "position", "is_number", "filled", "mean")
+
+
 def survey_column_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each activity-minute column with its class (primary, work or other)."""
     classes = classify_columns(_survey(spark, folder).columns)

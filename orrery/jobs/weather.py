@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.session import new_run_dir
+from orrery.sources.csv_files import PATH, READABLE, REJECTED, read_typed_csv, year_in_name
 from orrery.sources.sinks import write_quarantine, write_table
-from orrery.sources.tables import read_table
+from orrery.sources.tables import SCHEMAS, read_table
 from orrery.sources.weather import (KEY, key_match, locate_readings, located_stations, location_averages,
                                     split_readings)
 from orrery.functions.geo import is_valid_date
@@ -32,6 +33,28 @@ def yearly_averages(spark: SparkSession, folder: str) -> DataFrame:
     return location_averages(located(spark, folder))
 
 
+def import_weather_csv(spark: SparkSession, stations: str, readings: str, out_dir: str,
+                       line_end: str | None = None) -> DataFrame:
+    """Load headerless CSV files into the ``stations`` and ``readings`` tables in ``out_dir``; returns the readings.
+
+    Station files hold stn, wban, lat and lon; reading files hold stn, wban, month, day and temp_f, and their year stands
+    only in the name of the file or its folder.  Only stations with both coordinates are kept.  Records that do not fit,
+    and readings from files without a year in their name, go to ``out_dir``/rejected with a reason.  The other jobs on
+    weather and maps then run on ``out_dir``.
+    """
+    kind = SCHEMAS["readings"]
+    places, bad_places = read_typed_csv(spark, stations, SCHEMAS["stations"], line_end)
+    rows, bad_rows = read_typed_csv(spark, readings, type(kind)([f for f in kind if f.name != "year"]), line_end)
+    rows = rows.withColumn("year", year_in_name(PATH))
+    undated = rows.where("year IS NULL").select(
+        F.lit(None).cast("string").alias(REJECTED), F.to_json(F.struct(*[c for c in kind.names if c != "year"])).alias(READABLE),
+        PATH, F.lit("no year in the file's name").alias("reason"))
+    unfit = bad_places.unionByName(bad_rows).withColumn("reason", F.lit("fields do not fit the columns"))
+    write_quarantine(unfit.unionByName(undated), f"{out_dir}/rejected")
+    write_table(located_stations(places), f"{out_dir}/stations.parquet")
+    return write_table(rows.where("year IS NOT NULL").select(*kind.names), f"{out_dir}/readings.parquet")
+
+
 def station_load(spark: SparkSession, folder: str) -> DataFrame:
     return located_stations(_stations(spark, folder))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orrery.operators.sampling import draw_with_replacement
 from orrery.operators.spatial import bounds, distance_outliers, quadtree_cells, sectors
 from orrery.plans.kmeans import lloyd, never_stop, stop_when_all_moves_at_most
 from orrery.sources.tables import read_table
@@ -63,6 +64,11 @@ def body_clusters_fixed_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, mean_x double, mean_y double, points long")
 
 
+def cluster_seed_draw(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+    """Starting centres for as many clusters as ``body_clusters`` has, each drawn from all bodies."""
+    return draw_with_replacement(_bodies(spark, folder).select("body_id", "x", "y"), CLUSTERS, seed)
+
+
 # Equivalent SQL for DuckDB over a view named bodies.
 BODY_BOUNDS_SQL = """
 SELECT galaxy, count(*)::BIGINT AS bodies, min(x) AS min_x, min(y) AS min_y, max(x) AS max_x, max(y) AS max_y,

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from orrery.operators.raster import box_blur, encode_png, pack_rows, unpack_array
-from orrery.plans.quantize import quantization_quality, quantized_pixels
+from orrery.plans.quantize import compare_seedings, quantization_quality, quantized_pixels
 from orrery.session import ensure_dir, local_path, new_folder, new_run_dir, ship_package, spread
 from orrery.sources.rasters import split_rasters, unpack_pixels
 from orrery.sources.sinks import write_quarantine, write_table
@@ -48,6 +48,11 @@ def quantization_snr(spark: SparkSession, folder: str) -> DataFrame:
     return quantization_quality(_valid(spark, folder), COLOURS)
 
 
+def palette_seedings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rounds each image needs to a good palette of 32 colours from three ways to seed it."""
+    return compare_seedings(_valid(spark, folder))
+
+
 def write_pngs(rasters: DataFrame, out_dir: str) -> DataFrame:
     """Write each raster as ``images/<image_id>.png`` under ``out_dir``; one row per file.
 

@@ -2,7 +2,8 @@
 
 Counting runs as a Spark aggregate with map-side combining.  Only the counted
 alphabet of each group (one row per distinct symbol) reaches Python, where the
-greedy merge that builds an optimal code is a few lines over a heap.
+greedy merge that builds an optimal code is a few lines over a heap.  Texts are coded
+and decoded where they are, by column expressions over the joined code tables.
 """
 
 from __future__ import annotations
@@ -95,3 +96,38 @@ def code_tables(counts: DataFrame, key: str) -> DataFrame:
     key_type = counts.schema[key].dataType.simpleString()
     return counts.groupBy(key).applyInPandas(
         per_group, f"{key} {key_type}, symbol string, weight long, code string, bits int")
+
+
+def with_codebook(texts: DataFrame, tables: DataFrame, key: str) -> DataFrame:
+    """``texts`` plus ``_book``, the code table of their ``key`` in one value; null where the key has none.
+
+    Frequent symbols come first, so a look-up mostly ends after a few steps.  There is one book for each key, which
+    Spark broadcasts while all of them are small.
+    """
+    entries = F.sort_array(F.collect_list(F.struct((-F.col("weight")).alias("order"), "symbol", "code")))
+    books = tables.groupBy(key).agg(entries.alias("_e")).select(
+        F.col(key).alias("_key"),
+        F.struct(F.map_from_arrays("_e.symbol", "_e.code").alias("codes"),
+                 F.map_from_arrays("_e.code", "_e.symbol").alias("symbols"),
+                 F.concat(F.lit("("), F.array_join("_e.code", "|"), F.lit(")")).alias("any_code")).alias("_book"))
+    return texts.join(books, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+
+
+def encode_texts(texts: DataFrame, tables: DataFrame, key: str, text_col: str = "text") -> DataFrame:
+    """``texts`` plus ``codes``, the code of each character by the table of the row's ``key``, and ``bits``, all of them
+    joined.  A null text has neither; an empty text has no codes and empty bits."""
+    coded = with_codebook(texts, tables, key).withColumn(
+        "codes", F.when(F.col(text_col).isNotNull(),
+                        F.transform(code_points(text_col), lambda c: F.col("_book.codes")[c])))
+    return coded.withColumn("bits", F.array_join("codes", "")).drop("_book")
+
+
+def decode_bits(coded: DataFrame, tables: DataFrame, key: str, bits_col: str = "bits") -> DataFrame:
+    """``coded`` plus ``decoded``, the text that its bits stand for.
+
+    No code begins another one, so a pattern of all codes can cut the bits in one way only.
+    """
+    found = F.regexp_extract_all(bits_col, F.col("_book.any_code"), F.lit(1))
+    text = F.array_join(F.transform(found, lambda c: F.col("_book.symbols")[c]), "")
+    return with_codebook(coded, tables, key).withColumn(
+        "decoded", F.when(F.col(bits_col) == "", F.lit("")).otherwise(text)).drop("_book")

@@ -12,12 +12,23 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orrery.operators.raster import unpack_array
 from orrery.plans.kmeans import nearest_index
 from orrery.session import ship_package, spread
 
 
+def moved_means(points: np.ndarray, nearest: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Each mean at the centre of the points nearest to it; a mean without points stays."""
+    counts = np.bincount(nearest, minlength=len(means))
+    new = means.copy()
+    for d in range(points.shape[1]):
+        sums = np.bincount(nearest, weights=points[:, d], minlength=len(means))
+        new[:, d] = np.where(counts > 0, sums / np.maximum(counts, 1), means[:, d])
+    return new
+
+
 def quantize(points: np.ndarray, k: int, eta: float, max_rounds: int) -> tuple[np.ndarray, int]:
     """Lloyd's k-means from means at positions floor(n/k)*j; returns (means, rounds)."""
     n = len(points)
@@ -25,12 +36,7 @@ def quantize(points: np.ndarray, k: int, eta: float, max_rounds: int) -> tuple[n
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        idx = nearest_index(points, means)
-        counts = np.bincount(idx, minlength=k)
-        new = means.copy()
-        for d in range(points.shape[1]):
-            sums = np.bincount(idx, weights=points[:, d], minlength=k)
-            new[:, d] = np.where(counts > 0, sums / np.maximum(counts, 1), means[:, d])
+        new = moved_means(points, nearest_index(points, means), means)
         moved = ((new - means) ** 2).sum(axis=1)
         means = new
         if (moved <= eta).all():
@@ -85,3 +91,76 @@ def quantization_quality(rasters: DataFrame, k: int = 16, eta: float = 0.01, max
     ship_package(rasters.sparkSession)
     return spread(rasters.select("image_id", "width", "height", "pixels"), "image_id").mapInPandas(
         run, "image_id long, pixels long, rounds int, snr double")
+
+
+CUBE = 32  # colours per channel that share a cube of the histogram
+LATTICE_STEPS = 4  # values per channel in the lattice
+
+
+def stride_seeds(points: np.ndarray, k: int) -> np.ndarray:
+    """``k`` points at equal steps."""
+    return points[len(points) // k * np.arange(k)]
+
+
+def density_seeds(points: np.ndarray, k: int) -> np.ndarray:
+    """Points from each cube of the colour histogram, about 3 ``k`` in all, in proportion to the points it holds.
+
+    Cubes with less than their share of one point give none, so there may be no seeds at all.
+    """
+    shares = (np.maximum((points * 256).astype(np.int64) - 1, 0) // CUBE) @ [64, 8, 1]
+    by_cube = np.argsort(shares, kind="stable")
+    sizes = np.bincount(shares, minlength=512)
+    quotas = 3 * k * sizes // len(points)
+    starts = np.cumsum(sizes) - sizes
+    picks = [start + size // quota * np.arange(quota) for start, size, quota in zip(starts, sizes, quotas) if quota]
+    return points[by_cube[np.concatenate(picks)]] if picks else points[:0]
+
+
+def lattice_seeds(points: np.ndarray, k: int) -> np.ndarray:
+    """Evenly spaced colours, whatever the points are."""
+    steps = np.arange(LATTICE_STEPS) / LATTICE_STEPS
+    return np.stack(np.meshgrid(steps, steps, steps, indexing="ij"), axis=-1).reshape(-1, 3)
+
+
+SEEDINGS = {"stride": stride_seeds, "density": density_seeds, "lattice": lattice_seeds}
+
+
+def rounds_to_quality(points: np.ndarray, means: np.ndarray, target: float, max_rounds: int) -> tuple[int, float | None]:
+    """Move the means until the signal is ``target`` times the noise; returns the rounds run and the ratio reached.
+
+    Signal and noise are sums of lengths, not of squares.  Without noise there is no ratio, and the rounds end.
+    """
+    signal = float(np.sqrt((points ** 2).sum(axis=1)).sum())
+    nearest = nearest_index(points, means)
+    ratio, rounds = None, 0
+    while rounds < max_rounds:
+        rounds += 1
+        means = moved_means(points, nearest, means)
+        nearest = nearest_index(points, means)
+        noise = float(np.sqrt(((points - means[nearest]) ** 2).sum(axis=1)).sum())
+        ratio = signal / noise if noise else None
+        if ratio is None or ratio >= target:
+            break
+    return rounds, ratio
+
+
+def compare_seedings(rasters: DataFrame, k: int = 32, target: float = 40.0, max_rounds: int = 50) -> DataFrame:
+    """(image_id, seeding, rounds, snr) for every image and way to seed a palette of ``k`` colours.
+
+    Every image and seeding is work of its own, dealt over all tasks.  Images without pixels and seedings that find no
+    colour have no row.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                _, _, points = _column_major_points(row)
+                seeds = SEEDINGS[row.seeding](points, k) if len(points) else points
+                if len(seeds):
+                    means = seeds[np.arange(k) * len(seeds) // k]
+                    out.append((row.image_id, row.seeding, *rounds_to_quality(points, means, target, max_rounds)))
+            yield pd.DataFrame(out, columns=["image_id", "seeding", "rounds", "snr"])
+
+    ship_package(rasters.sparkSession)
+    each = rasters.select("image_id", "width", "height", "pixels", F.explode(F.array(*map(F.lit, SEEDINGS))).alias("seeding"))
+    return spread(each, "image_id", "seeding").mapInPandas(run, "image_id long, seeding string, rounds int, snr double")

@@ -1,8 +1,9 @@
 """Social feed batches: JSON array bodies exploded into posts, with quarantine.
 
-Each body is split into its raw array items with ``from_json`` and every item
-is then parsed on its own as a variant, so one bad item (a duplicated key, a
-string where a number belongs) never takes its neighbours down with it.
+Each body becomes an array of variants, which keep the JSON type of every item: a string
+that happens to hold JSON stays a string.  Where an object has a duplicated key, the body has
+no such form; its items are then parsed one by one, so a bad item never takes its
+neighbours down with it.
 """
 
 from __future__ import annotations
@@ -18,10 +19,20 @@ def _type_of(path: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get(_v, '{path}', 'variant'))")
 
 
+def _items() -> Column:
+    """The items of ``body`` as variants, null where one has a duplicated key; null if the body is no array."""
+    def alone(item: Column, seq: Column) -> Column:
+        # Inside the body only an object has fields, whatever a string there looks like.
+        path = F.concat(F.lit("$["), seq.cast("string"), F.lit("].retweets"))
+        return F.when(F.call_function("get_json_object", F.col("body"), path).isNotNull(), F.try_parse_json(item))
+
+    return F.coalesce(F.from_json("body", "array<variant>"), F.transform(F.from_json("body", "array<string>"), alone))
+
+
 def explode_items(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(batch_id, feed, fetched_at, seq, _v)`` per array item, and the bodies that are
     not JSON arrays as ``(batch_id, seq = null, reason)``."""
-    items = F.from_json("body", "array<string>")
+    items = _items()
     trimmed = F.btrim(F.col("body"), F.lit(" \t\r\n"))
     # A field behind the array is only reached if the array ends where the body does.
     whole = F.get_json_object(F.concat(F.lit('{"items":'), trimmed, F.lit(',"end":1}')), "$.end") == "1"
@@ -31,9 +42,7 @@ def explode_items(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad = flagged.where(~F.col("_ok")).select(
         "batch_id", F.lit(None).cast("int").alias("seq"), F.lit("body is not a JSON array").alias("reason"))
     exploded = (flagged.where(F.col("_ok"))
-                .select("batch_id", "feed", "fetched_at", F.posexplode("_items").alias("seq", "_item"))
-                .select("batch_id", "feed", "fetched_at", F.col("seq").cast("int").alias("seq"),
-                        F.try_parse_json("_item").alias("_v")))
+                .select("batch_id", "feed", "fetched_at", F.posexplode("_items").alias("seq", "_v")))
     return exploded, bad
 
 
@@ -48,17 +57,16 @@ def _typed(items: DataFrame) -> DataFrame:
 def parse_feed_posts(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Posts ``(batch_id, seq, feed, fetched_at, text, retweets)`` and quarantined bodies/items.
 
-    An item is a post when ``text`` is a JSON string and ``retweets`` a JSON number
-    within int range once truncated toward zero.  The feed label of the batch
-    names the post; the item's own ``user`` is ignored.
+    An item is a post when ``text`` is a JSON string and ``retweets`` a JSON number, which is
+    truncated toward zero; beyond 32 bits it becomes the nearest bound.  The feed label of the
+    batch names the post; the item's own ``user`` is ignored.
     """
     items, bad_bodies = explode_items(batches)
     t = _typed(items)
-    rt_int = F.when(F.col("_rt").between(_INT_MIN, _INT_MAX + 0.999999), F.col("_rt").try_cast("int"))
+    rt_int = F.least(F.greatest("_rt", F.lit(float(_INT_MIN))), F.lit(float(_INT_MAX))).cast("int")
     reason = (F.when(F.col("_v").isNull(), F.lit("item is not valid JSON"))
               .when(F.coalesce(F.col("_text_t") != "STRING", F.lit(True)), F.lit("text is not a string"))
-              .when(~F.coalesce(F.col("_rt_t").rlike(_NUMERIC), F.lit(False)), F.lit("retweets is not a number"))
-              .when(rt_int.isNull(), F.lit("retweets out of int range")))
+              .when(~F.coalesce(F.col("_rt_t").rlike(_NUMERIC), F.lit(False)), F.lit("retweets is not a number")))
     checked = t.withColumn("_reason", reason).withColumn("_rti", rt_int)
     posts = checked.where(F.col("_reason").isNull()).select(
         "batch_id", "seq", "feed", "fetched_at",

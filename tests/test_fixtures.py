@@ -163,16 +163,27 @@ def test_kmeans_converges_and_keeps_empty_means(spark):
     assert r.means[2] == (900, 900, 900) and r.counts[2] == 0
 
 
-def test_posting_lines_parse_and_best_scores(spark):
-    # Invented for this test; the last six lines are deliberately malformed or unusual.
-    lines = ["1,70,,,12,Ruby", "2,73,,70,8", "1,71,75,,3,Perl", "2,74,,71,6", "2,75,,71,31", "1,72,,,5,knitting",
-             "2,76,,999,4", "1,78,,,2,CSS", "2,79,,78,-6", "2,79,,78,-6", "1,95,,,6,",
-             "2,94,,78,2,note,more", "2,91,,70", "1,x,,,4", "7,92,,,4", "1, 93,,,2", "2,96,,70,50\r"]
-    p, rejects = parse_posting_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
-    assert rejects.count() == 5
-    assert {r.id: r.tag for r in p.where("posting_type = 1").collect()}[95] == ""
-    best = {r.question_id: r.high_score for r in best_answer_scores_of(p).collect()}
-    assert best == {70: 8, 71: 31, 78: 2}
+@pytest.mark.parametrize("line,parsed", [
+    ("1,-507,,,-3", (1, -507, None, None, -3, None)),
+    ("1,510,511,0,7,", (1, 510, 511, 0, 7, "")),
+    ('2,512,,510,0, "Kept As It Is" ', (2, 512, None, 510, 0, ' "Kept As It Is" ')),
+    ("2,513,,510,15,one,two,three", (2, 513, None, 510, 15, "one")),
+    ("2,514,,510", None), ("", None),                                         # too few fields
+    ("0,520,,,1", None), ("3,521,,,1", None), (",522,,,1", None),             # no such type
+    ("1,+523,,,1", None), ("1,52.4,,,1", None), ("1, 525,,,1", None),         # no plain integer as id
+    ("1,526,,,", None), ("1,527,,,1e2", None), ("1,528,,,1\r", None),         # nor as score
+    ("1,529,none,,1", None), ("2,530,,5 1,1", None)])                         # nor as a reference
+def test_posting_line(spark, line, parsed):
+    accepted, rejected = parse_posting_lines(spark.createDataFrame([(line,), (line,)], "line string"))
+    assert [tuple(r) for r in accepted.collect()] == ([parsed] * 2 if parsed else [])
+    assert rejected.count() == (0 if parsed else 2)
+
+
+def test_best_answer_score_is_never_below_zero(spark):
+    rows = [(1, q, None, None, 100, "CSS") for q in (1, 2, 3, 3)]
+    rows += [(2, 10 + i, None, q, score, None) for i, (q, score) in enumerate([(1, -4), (1, -9), (2, 3), (2, 11), (8, 50)])]
+    p = spark.createDataFrame(rows, "posting_type int, id long, accepted_answer long, parent_id long, score int, tag string")
+    assert {r.question_id: r.high_score for r in best_answer_scores_of(p).collect()} == {1: 0, 2: 11}
 
 
 def test_feed_items_parse_and_strict_decode(spark):
@@ -186,12 +197,15 @@ def test_feed_items_parse_and_strict_decode(spark):
         (6, "f", '{"user": "u", "text": "i", "retweets": 1}'),
         (7, "f", '[]'),
         (8, "f", '\n[{"user": "u", "text": "j", "retweets": 4}]\r\n'),
-        (9, "f", '[{"user": "u", "text": "k", "retweets": 4}] junk]')]
+        (9, "f", '[{"user": "u", "text": "k", "retweets": 4}] junk]'),
+        (10, "f", '[{"text": "l", "retweets": -3e10}, "{\\"user\\": \\"u\\", \\"text\\": \\"m\\", \\"retweets\\": 1}", null]'),
+        (11, "f", '["{\\"text\\": \\"n\\", \\"retweets\\": 1}", {"text": "o", "text": "p"}, {"text": "q", "retweets": 8.9}]')]
     df = spark.createDataFrame([(b, f, None, body) for b, f, body in bodies],
                                "batch_id long, feed string, fetched_at timestamp_ntz, body string")
     posts, bad = parse_feed_posts(df)
     got = sorted((r.batch_id, r.seq, r.text, r.retweets) for r in posts.collect())
-    assert got == [(1, 0, "a", 51), (1, 1, "b", 51), (3, 1, "e", 2), (8, 0, "j", 4)]
+    assert got == [(1, 0, "a", 51), (1, 1, "b", 51), (3, 0, "d", 2147483647), (3, 1, "e", 2), (8, 0, "j", 4),
+                   (10, 0, "l", -2147483648), (11, 2, "q", 8)]
     assert {(r.batch_id, r.seq) for r in bad.where("seq is null").collect()} == {(5, None), (6, None), (9, None)}
     strict, rejected = decode_feed_posts_strict(df)
     assert sorted((r.batch_id, r.seq, r.retweets) for r in strict.collect()) == [(1, 1, 51), (8, 0, 4)]

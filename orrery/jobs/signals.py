@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orrery.operators.signals import change_rows, latest_values
 from orrery.session import new_run_dir
 from orrery.sources.tables import read_table, stream_table
-from orrery.streaming.signals import signal_changes
+from orrery.streaming.signals import read_signal_changes, start_signal_changes
 
 
 def signal_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,24 +20,20 @@ def signal_changes_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_signal_stream(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = None) -> None:
-    """Consume every update file available now; state and progress live in the checkpoint,
+    """Consume every update file available now; what is known of the cells and the progress lie in ``out_dir``,
     so running again after a stop resumes without repeating or losing rows.
 
     Updates are ordered within a micro-batch, which by default takes all waiting files.  Set ``max_files`` only
     where files arrive in the order of their updates.
     """
-    stream = signal_changes(stream_table(spark, folder, "signal_updates", max_files))
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{out_dir}/changes").option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_signal_changes(stream_table(spark, folder, "signal_updates", max_files), out_dir).awaitTermination()
 
 
 def signal_changes_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run the change stream to the end of the available updates and return every emitted row."""
     out = out_dir or new_run_dir(spark, "signal_changes_stream")
     run_signal_stream(spark, folder, out)
-    return spark.read.parquet(f"{out}/changes")
+    return read_signal_changes(spark, out)
 
 
 # Equivalent SQL for DuckDB over a view named signal_updates.

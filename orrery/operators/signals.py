@@ -5,6 +5,11 @@ its sequence number exceeds every sequence number already applied to the
 cell.  Because applied numbers only grow, that is the same as exceeding every
 earlier *valid* update's number, which a prefix maximum computes without
 replaying updates one by one.
+
+A cell's updates are cut into buckets by their order.  What each bucket leaves behind is
+carried into the later ones, so a cell that holds a third of all rows is spread over many tasks.
+What is known of a cell after some updates is again a few updates: the last one applied to
+each input.  They can stand before later updates in place of all earlier ones.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from pyspark.sql import functions as F
 from orrery.operators.sequence import prefix_max
 
 INPUTS = ["a", "b", "c"]
+BUCKET = 1 << 16  # update ids whose updates of a cell are ordered in one task
+EARLIER = 1 << 62  # sets kept updates before all new ones
 
 
 def discriminant(a: Column, b: Column, c: Column) -> Column:
@@ -24,11 +31,26 @@ def discriminant(a: Column, b: Column, c: Column) -> Column:
     return b * b - F.lit(4.0) * a * c
 
 
-def applied_updates(updates: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
-    """The updates that take effect, in a two-level prefix scan over update order per cell."""
-    valid = updates.where(F.col("name").isin(*inputs) & F.col("value").isNotNull())
-    scanned = prefix_max(valid, ["cell"], "update_id", "seq", "_prev_seq", exclusive=True)
-    return scanned.where(F.col("_prev_seq").isNull() | (F.col("seq") > F.col("_prev_seq"))).drop("_prev_seq")
+def applied_updates(updates: DataFrame, inputs: Sequence[str] = INPUTS, kept: DataFrame | None = None,
+                    bucket_size: int = BUCKET) -> DataFrame:
+    """(cell, update_id, seq, name, value) of the updates that take effect, in the order of ``_at``.
+
+    ``kept`` are the last updates applied to each input before; they come first and are marked by ``_kept``.
+    """
+    columns = ["cell", "update_id", "seq", "name", "value"]
+    rows = updates.where(F.col("name").isin(*inputs) & F.col("value").isNotNull()).select(
+        *columns, F.col("update_id").alias("_at"), F.lit(False).alias("_kept"))
+    if kept is not None:
+        rows = rows.unionByName(kept.select(*columns, (F.col("update_id") - EARLIER).alias("_at"),
+                                            F.lit(True).alias("_kept")))
+    scanned = prefix_max(rows, ["cell"], "_at", "seq", "_prev_seq", exclusive=True, bucket_size=bucket_size)
+    return scanned.where(F.col("_kept") | F.col("_prev_seq").isNull() | (F.col("seq") > F.col("_prev_seq"))).drop("_prev_seq")
+
+
+def last_applied(applied: DataFrame) -> DataFrame:
+    """The last update applied to each input of each cell, which later updates can build on as ``kept``."""
+    last = applied.groupBy("cell", "name").agg(F.max_by(F.struct("update_id", "seq", "value"), "_at").alias("_u"))
+    return last.select("cell", "_u.update_id", "_u.seq", "name", "_u.value")
 
 
 def latest_values(updates: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
@@ -44,17 +66,32 @@ def latest_values(updates: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFra
     return out.select("cell", *inputs, "last_seq", discriminant(F.col("a"), F.col("b"), F.col("c")).alias("discriminant"))
 
 
-def change_rows(updates: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
-    """Batch form of the change stream: ``(cell, seq, update_id, discriminant)`` for every
-    applied update after which the discriminant exists and differs from the last one emitted."""
-    applied = applied_updates(updates, inputs)
-    w = Window.partitionBy("cell").orderBy("update_id").rowsBetween(Window.unboundedPreceding, 0)
-    filled = applied.select(
-        "cell", "seq", "update_id",
-        *[F.last(F.when(F.col("name") == n, F.col("value")), ignorenulls=True).over(w).alias(n) for n in inputs])
-    with_d = filled.withColumn("d", discriminant(F.col("a"), F.col("b"), F.col("c")))
-    prev = F.last("d", ignorenulls=True).over(
-        Window.partitionBy("cell").orderBy("update_id").rowsBetween(Window.unboundedPreceding, -1))
-    return (with_d.withColumn("_prev", prev)
-            .where(F.col("d").isNotNull() & (F.col("_prev").isNull() | (F.col("d") != F.col("_prev"))))
-            .select("cell", "seq", "update_id", F.col("d").alias("discriminant")))
+def discriminant_changes(applied: DataFrame, inputs: Sequence[str] = INPUTS, bucket_size: int = BUCKET) -> DataFrame:
+    """``(cell, seq, update_id, discriminant)`` for every applied update, kept ones aside, after which the
+    discriminant exists and differs from the one before."""
+    rows = applied.withColumn("_bucket", F.floor(F.col("_at") / F.lit(bucket_size)))
+
+    def value(n: str) -> Column:
+        return F.when(F.col("name") == n, F.col("value"))
+
+    left = rows.groupBy("cell", "_bucket").agg(
+        *[F.max_by(value(n), F.when(F.col("name") == n, F.col("_at"))).alias(n) for n in inputs])
+    earlier = Window.partitionBy("cell").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = left.select("cell", "_bucket", *[F.last(n, ignorenulls=True).over(earlier).alias(f"_{n}") for n in inputs])
+    within = Window.partitionBy("cell", "_bucket").orderBy("_at")
+
+    def inputs_until(last_row: int) -> list[Column]:
+        frame = within.rowsBetween(Window.unboundedPreceding, last_row)
+        return [F.coalesce(F.last(value(n), ignorenulls=True).over(frame), F.col(f"_{n}")) for n in inputs]
+
+    return (rows.join(carried, ["cell", "_bucket"])
+            .select("cell", "seq", "update_id", "_kept", discriminant(*inputs_until(0)).alias("discriminant"),
+                    discriminant(*inputs_until(-1)).alias("_before"))
+            .where(~F.col("_kept") & F.col("discriminant").isNotNull()
+                   & (F.col("_before").isNull() | (F.col("discriminant") != F.col("_before"))))
+            .drop("_kept", "_before"))
+
+
+def change_rows(updates: DataFrame, inputs: Sequence[str] = INPUTS, bucket_size: int = BUCKET) -> DataFrame:
+    """Batch form of the change stream: all changes of the discriminant that ``updates`` bring about."""
+    return discriminant_changes(applied_updates(updates, inputs, bucket_size=bucket_size), inputs, bucket_size)

@@ -1,67 +1,34 @@
-"""Stateful change stream for cell inputs, one small state record per cell.
+"""Change stream for cell inputs: what is known of every cell is kept in a table between micro-batches.
 
-``applyInPandasWithState`` keeps, per cell, the last applied sequence number,
-the current inputs and the last emitted discriminant.  Each micro-batch of a
-cell is handled as vectors (running maxima and forward fills), not row by row.
+Each micro-batch is a batch job over its updates and the kept ones, so a cell with very many
+updates is ordered bucket by bucket on all tasks instead of in the one task that holds its state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from orrery.operators.signals import applied_updates, discriminant_changes, last_applied
+from orrery.streaming.versions import BatchTables
 
-from orrery.operators.signals import INPUTS
-from orrery.session import ship_package
+CHANGES_SCHEMA = "cell string, seq long, update_id long, discriminant double"
+INPUTS_SCHEMA = "cell string, update_id long, seq long, name string, value double"
 
-OUTPUT_SCHEMA = "cell string, seq long, update_id long, discriminant double"
-STATE_SCHEMA = "last_seq long, a double, b double, c double, last_d double"
 
+def start_signal_changes(updates: DataFrame, out_dir: str) -> StreamingQuery:
+    """Start the stream: every micro-batch adds its changes and replaces the table of inputs."""
+    def apply(batch: DataFrame, number: int) -> None:
+        tables = BatchTables(batch.sparkSession, out_dir)
+        if not tables.has(number):
+            applied = applied_updates(batch, kept=tables.latest("inputs", INPUTS_SCHEMA)).persist()
+            tables.add(number, changes=discriminant_changes(applied), inputs=last_applied(applied))
+            applied.unpersist()
 
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (cell,) = key
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("update_id", kind="stable")
-    if state.exists:
-        last_seq, a0, b0, c0, last_d = state.get
-    else:
-        last_seq, a0, b0, c0, last_d = None, None, None, None, None
-    seqs = pdf["seq"].to_numpy(dtype=np.int64)
-    floor = np.iinfo(np.int64).min if last_seq is None else int(last_seq)
-    before = np.maximum.accumulate(np.concatenate([[floor], seqs]))[:-1]
-    applied = pdf[seqs > before]
-    if applied.empty:
-        return
-    names, values = applied["name"].to_numpy(), applied["value"].to_numpy(dtype=np.float64)
-    current, known = {}, np.ones(len(applied), dtype=bool)
-    for n, start in zip(INPUTS, (a0, b0, c0)):
-        # Place of the latest update of this input, 0 for the value from the state.
-        at = np.maximum.accumulate(np.where(names == n, np.arange(1, len(names) + 1), 0))
-        current[n] = np.concatenate([[np.nan if start is None else start], values])[at]
-        known &= (at > 0) | (start is not None)
-    d = (current["b"] * current["b"] - 4.0 * current["a"] * current["c"])[known]
-    if len(d):
-        previous = np.concatenate([[np.nan if last_d is None else last_d], d[:-1]])
-        emit = (d != previous) & ~(np.isnan(d) & np.isnan(previous))  # NaN equals NaN, as in Spark SQL
-        emit[0] |= last_d is None
-        last_d = float(d[-1])
-        if emit.any():
-            rows = applied[known][emit]
-            yield pd.DataFrame({"cell": cell, "seq": rows["seq"].to_numpy(),
-                                "update_id": rows["update_id"].to_numpy(), "discriminant": d[emit]})
-    inputs = [start if start is None and n not in names else float(current[n][-1])
-              for n, start in zip(INPUTS, (a0, b0, c0))]
-    state.update((int(applied["seq"].iloc[-1]), *inputs, last_d))
+    return (updates.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out_dir}/checkpoint")
+            .trigger(availableNow=True).start())
 
 
-def signal_changes(updates: DataFrame) -> DataFrame:
-    """Streaming ``(cell, seq, update_id, discriminant)`` rows, emitted only on change."""
-    ship_package(updates.sparkSession)
-    valid = updates.where(F.col("name").isin(*INPUTS) & F.col("value").isNotNull())
-    changes = valid.groupBy("cell").applyInPandasWithState(
-        _changes, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    # A row always has a discriminant, but NaN leaves pandas as null.
-    return changes.withColumn("discriminant", F.coalesce("discriminant", F.lit(float("nan"))))
+def read_signal_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every change that the stream has found so far."""
+    return BatchTables(spark, out_dir).all("changes", CHANGES_SCHEMA)

@@ -19,6 +19,7 @@ from compare import duckdb_result
 from orrery.jobs import bodies, feeds, images, maps, moves, questions, signals, streams
 from orrery.operators.raster import decode_png, unpack_array
 from orrery.sources.tables import read_table
+from orrery.streaming.signals import read_signal_changes
 
 SMALL = "sf0.001"
 
@@ -253,7 +254,7 @@ def test_streams_resume_after_restart(spark, data_root, out_dir, tmp_path):
     folder = f"{data_root}/odd"
     for name, key, run, read_final, batch in [
         ("signal_updates", "update_id", signals.run_signal_stream,
-         lambda o: spark.read.parquet(f"{o}/changes"), lambda f: signals.signal_changes_batch(spark, f)),
+         lambda o: read_signal_changes(spark, o), lambda f: signals.signal_changes_batch(spark, f)),
         ("feed_batches", "batch_id", streams.run_post_upserts,
          lambda o: streams.read_post_table(spark, o), lambda f: feeds_latest(spark, f)),
     ]:

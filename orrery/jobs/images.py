@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orrery.operators.raster import box_blur, encode_png, pack_rows, unpack_array
 from orrery.plans.quantize import compare_seedings, quantization_quality, quantized_pixels
-from orrery.session import ensure_dir, local_path, new_folder, new_run_dir, ship_package, spread
+from orrery.session import new_folder, new_run_dir, ship_package, spread
+from orrery.sources.files import write_file
 from orrery.sources.rasters import split_rasters, unpack_pixels
 from orrery.sources.sinks import write_quarantine, write_table
 from orrery.sources.tables import read_table
@@ -56,19 +56,15 @@ def palette_seedings(spark: SparkSession, folder: str) -> DataFrame:
 def write_pngs(rasters: DataFrame, out_dir: str) -> DataFrame:
     """Write each raster as ``images/<image_id>.png`` under ``out_dir``; one row per file.
 
-    ``out_dir`` must be on storage every executor can write (a shared mount).
+    ``out_dir`` may be on any storage that all executors reach.
     """
-    root = local_path(out_dir)
-
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(os.path.join(root, "images"), exist_ok=True)
         for pdf in batches:
             rows = []
             for row in pdf.itertuples(index=False):
                 rgba = unpack_array(np.asarray(row.pixels, dtype=np.int64)).reshape(row.height, row.width, 4)
                 rel = f"images/{row.image_id}.png"
-                with open(os.path.join(root, rel), "wb") as fh:
-                    fh.write(encode_png(rgba))
+                write_file(out_dir, rel, encode_png(rgba))
                 rows.append((row.image_id, rel, row.width, row.height))
             yield pd.DataFrame(rows, columns=["image_id", "path", "width", "height"])
 
@@ -79,7 +75,7 @@ def write_pngs(rasters: DataFrame, out_dir: str) -> DataFrame:
 
 def image_png_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every valid raster as a PNG file and list the files written; a rerun replaces the images."""
-    out = ensure_dir(out_dir or new_run_dir(spark, "image_png_export"))
+    out = out_dir or new_run_dir(spark, "image_png_export")
     return write_table(write_pngs(_valid(spark, folder), out), new_folder(f"{out}/files"))
 
 

@@ -10,7 +10,7 @@ from orrery.functions.color import DEVIATION_SCALE, TEMPERATURE_SCALE, scale_col
 from orrery.jobs.weather import LOCATED_READINGS_CTE as _LOCATED, yearly_averages
 from orrery.plans.interpolation import sample_at_points, world_grid
 from orrery.plans.tiles import dense_grids, interpolated_tiles, read_tile_pngs, sampled_tiles, tiles_per_year
-from orrery.session import ensure_dir, new_folder, new_run_dir
+from orrery.session import new_folder, new_run_dir
 from orrery.sources.sinks import write_table
 
 NORMAL_YEARS = (2005, 2009)
@@ -68,25 +68,30 @@ def world_temperature_image(spark: SparkSession, folder: str) -> DataFrame:
                     *scale_colors("temperature", TEMPERATURE_SCALE), F.lit(255).alias("alpha"))
 
 
+def _written_tiles(spark: SparkSession, files: DataFrame, out: str, layer: str) -> DataFrame:
+    """Write the tiles and return their pixels; tiles that earlier runs left for other years do not count."""
+    years = write_table(files, new_folder(f"{out}/files")).select("year").distinct().collect()
+    return read_tile_pngs(spark, out, layer, sorted(r["year"] for r in years))
+
+
 def temperature_tiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """End to end: readings to a zoom 0-3 pyramid of coloured 256-pixel tiles per year, as PNGs.
 
     A rerun into the same folder replaces the tiles.
     """
-    out = ensure_dir(out_dir or new_run_dir(spark, "temperature_tiles"))
-    files = interpolated_tiles(_observations(spark, folder), TEMPERATURE_SCALE, TILE_ALPHA, out, "temperatures")
-    files.write.parquet(new_folder(f"{out}/files"))
-    return read_tile_pngs(spark, out, "temperatures")
+    out = out_dir or new_run_dir(spark, "temperature_tiles")
+    observations = write_table(_observations(spark, folder), new_folder(f"{out}/observations"))
+    files = interpolated_tiles(observations, TEMPERATURE_SCALE, TILE_ALPHA, out, "temperatures")
+    return _written_tiles(spark, files, out, "temperatures")
 
 
 def anomaly_tiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Anomaly grids of 2010-2014 rendered as zoom 0-3 tiles by bilinear sampling, as PNGs."""
-    out = ensure_dir(out_dir or new_run_dir(spark, "anomaly_tiles"))
+    out = out_dir or new_run_dir(spark, "anomaly_tiles")
     grid = write_table(grids(spark, folder, COMPARED_YEARS), new_folder(f"{out}/grid"))
     anomalies = write_table(anomalies_of(grid), new_folder(f"{out}/anomalies"))
-    dense = dense_grids(anomalies, "deviation")
-    sampled_tiles(dense, DEVIATION_SCALE, TILE_ALPHA, out, "deviations").write.parquet(new_folder(f"{out}/files"))
-    return read_tile_pngs(spark, out, "deviations")
+    files = sampled_tiles(dense_grids(anomalies, "deviation"), DEVIATION_SCALE, TILE_ALPHA, out, "deviations")
+    return _written_tiles(spark, files, out, "deviations")
 
 
 def grid_at_stations(spark: SparkSession, folder: str) -> DataFrame:

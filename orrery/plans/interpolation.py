@@ -26,7 +26,8 @@ from orrery.session import ship_package, spread
 
 SNAP_KM = 1.0          # an observation closer than this gives the target its value
 OBS_BLOCK = 20000      # most observations one group holds
-TARGET_CHUNK = 8192    # targets per vectorised step inside a group
+TARGET_CHUNK = 8192    # most targets per vectorised step inside a group
+MATRIX_CELLS = 10_000_000  # most distances held at a time, 80 MB
 
 # Whole-degree world grid: latitudes 90 down to -89, longitudes -180 to 179.
 GRID_LATS = np.arange(90, -90, -1)
@@ -87,8 +88,9 @@ def idw_partials(t_lat, t_lon, o_lat, o_lon, o_val) -> dict:
     same_t, same_o = _exact_pairs(t_lat, t_lon, o_lat, o_lon)
     anti_lon = np.where(o_lon > 0, o_lon - 180.0, o_lon + 180.0)
     anti_t, anti_o = _exact_pairs(t_lat, t_lon, -o_lat, anti_lon)
-    for s in range(0, n, TARGET_CHUNK):
-        e = min(n, s + TARGET_CHUNK)
+    chunk = max(1, min(TARGET_CHUNK, MATRIX_CELLS // m))
+    for s in range(0, n, chunk):
+        e = min(n, s + chunk)
         d = _unit(t_lat[s:e], t_lon[s:e]) @ ob_t
         np.clip(d, -1.0, 1.0, out=d)
         np.arccos(d, out=d)

@@ -3,7 +3,6 @@ PNG files written one task per tile."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -15,7 +14,8 @@ from orrery.functions.color import Stop, scale_colors, scale_colors_np
 from orrery.operators.raster import encode_png
 from orrery.plans.interpolation import (OBS_BLOCK, finalize_idw_np, idw_partials, interpolate_blocks,
                                        observation_blocks, tile_targets)
-from orrery.session import local_path, ship_package, spread
+from orrery.session import ship_package, spread
+from orrery.sources.files import write_file
 
 TILE_SIZE = 256
 MAX_ZOOM = 3
@@ -41,13 +41,6 @@ def interpolated_tile_pixels(obs: DataFrame, stops: Sequence[Stop], alpha: int)
                         F.lit(alpha).alias("alpha"))
 
 
-def _write_png(root: str, rel: str, rgba: np.ndarray) -> None:
-    path = os.path.join(root, rel)
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "wb") as fh:
-        fh.write(encode_png(rgba))
-
-
 PIXEL_SCHEMA = "year int, zoom int, tile_x int, tile_y int, px int, py int, red int, green int, blue int, alpha int"
 FILE_SCHEMA = "year int, zoom int, tile_x int, tile_y int, path string"
 
@@ -56,14 +49,16 @@ def _file_row(year, zoom, tx, ty, rel) -> pd.DataFrame:
     return pd.DataFrame({"year": [year], "zoom": [zoom], "tile_x": [tx], "tile_y": [ty], "path": [rel]})
 
 
-def read_tile_pngs(spark, out_dir: str, layer: str) -> DataFrame:
-    """Pixel rows decoded from the tile PNGs of ``layer`` under ``out_dir``.
+def read_tile_pngs(spark, out_dir: str, layer: str, years: Sequence[int]) -> DataFrame:
+    """Pixel rows decoded from the tile PNGs of ``layer`` and ``years`` under ``out_dir``.
 
     The tile's year, zoom and position come from its path
     ``generated/<layer>/<year>/<zoom>/<tile_x>/<tile_y>.png``.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.png").load(f"{out_dir}/generated/{layer}"))
+    if not years:
+        return spark.createDataFrame([], PIXEL_SCHEMA)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.png")
+             .load([f"{out_dir}/generated/{layer}/{year}" for year in years]))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from orrery.operators.raster import decode_png
@@ -101,7 +96,6 @@ def interpolated_tiles(obs: DataFrame, stops: Sequence[Stop], alpha: int, out_di
     if observation_blocks(obs, obs_block) > 1:
         return write_tile_pngs(interpolated_tile_pixels(obs, stops, alpha), out_dir, layer)
     spark = obs.sparkSession
-    root = local_path(out_dir)
     side = 2 ** max_zoom
     span = F.sequence(F.lit(0), F.lit(side - 1))
     deepest = (obs.select("year").distinct()
@@ -134,7 +128,7 @@ def interpolated_tiles(obs: DataFrame, stops: Sequence[Stop], alpha: int, out_di
             block = np.frombuffer(r.rgb, dtype=np.uint8).reshape(r.size, r.size, 3)
             rgba[r.off_y:r.off_y + r.size, r.off_x:r.off_x + r.size, :3] = block
         rel = f"generated/{layer}/{first['year']}/{first['zoom']}/{first['tile_x']}/{first['tile_y']}.png"
-        _write_png(root, rel, rgba)
+        write_file(out_dir, rel, encode_png(rgba))
         return _file_row(first["year"], first["zoom"], first["tile_x"], first["tile_y"], rel)
 
     ship_package(spark)
@@ -148,16 +142,15 @@ def write_tile_pngs(pixels: DataFrame, out_dir: str, layer: str) -> DataFrame:
     """One PNG per (year, zoom, tile_x, tile_y) at ``generated/<layer>/...`` under ``out_dir``.
 
     Files are written in place, so running again replaces each tile rather than
-    adding a copy.  ``out_dir`` must be storage every executor can write.
+    adding a copy.  ``out_dir`` may be on any storage that all executors reach.
     """
-    root = local_path(out_dir)
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
         rgba = np.zeros((TILE_SIZE, TILE_SIZE, 4), dtype=np.uint8)
         rgba[pdf["py"].to_numpy(), pdf["px"].to_numpy()] = pdf[["red", "green", "blue", "alpha"]].to_numpy()
         rel = f"generated/{layer}/{first['year']}/{first['zoom']}/{first['tile_x']}/{first['tile_y']}.png"
-        _write_png(root, rel, rgba)
+        write_file(out_dir, rel, encode_png(rgba))
         return _file_row(first["year"], first["zoom"], first["tile_x"], first["tile_y"], rel)
 
     ship_package(pixels.sparkSession)
@@ -176,7 +169,6 @@ def dense_grids(grid: DataFrame, value: str) -> DataFrame:
 
 def sampled_tiles(grids: DataFrame, stops: Sequence[Stop], alpha: int, out_dir: str, layer: str) -> DataFrame:
     """Tiles sampled bilinearly from dense yearly grids, coloured and written as PNGs; one row per file."""
-    root = local_path(out_dir)
     blocks = tiles_per_year(grids.select("year")).join(grids, "year")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,7 +192,7 @@ def sampled_tiles(grids: DataFrame, stops: Sequence[Stop], alpha: int, out_dir:
                 rgba[keys["py"], keys["px"], :3] = colours
                 rgba[..., 3] = alpha
                 rel = f"generated/{layer}/{row.year}/{row.zoom}/{row.tile_x}/{row.tile_y}.png"
-                _write_png(root, rel, rgba)
+                write_file(out_dir, rel, encode_png(rgba))
                 yield _file_row(row.year, row.zoom, row.tile_x, row.tile_y, rel)
 
     ship_package(grids.sparkSession)

@@ -79,20 +79,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return new_folder(f"{output_root(spark)}/{job}")
 
 
-def local_path(path: str) -> str:
-    """File-system path for Python-side writers (PNG files); strips a ``file:`` scheme."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 

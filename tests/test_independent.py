@@ -295,11 +295,12 @@ def test_observation_blocks_give_the_same_maps(spark, data_root, tmp_path):
     a, b = (x.sort_values(["year", "k1", "k2"]).reset_index(drop=True) for x in (a, b))
     assert np.allclose(a.temperature, b.temperature, rtol=1e-9, atol=1e-9)
     first = obs.where(F.col("year") == obs.agg(F.min("year")).first()[0])
+    years = [first.first().year]
     fast, slow = str(tmp_path / "fast"), str(tmp_path / "slow")
     interpolated_tiles(first, TEMPERATURE_SCALE, 127, fast, "t").collect()
     interpolated_tiles(first, TEMPERATURE_SCALE, 127, slow, "t", obs_block=1).collect()
-    p1 = read_tile_pngs(spark, fast, "t").toPandas().sort_values(["zoom", "tile_x", "tile_y", "py", "px"])
-    p2 = read_tile_pngs(spark, slow, "t").toPandas().sort_values(["zoom", "tile_x", "tile_y", "py", "px"])
+    p1 = read_tile_pngs(spark, fast, "t", years).toPandas().sort_values(["zoom", "tile_x", "tile_y", "py", "px"])
+    p2 = read_tile_pngs(spark, slow, "t", years).toPandas().sort_values(["zoom", "tile_x", "tile_y", "py", "px"])
     assert len(p1) == 85 * 65536 and (p1.to_numpy() == p2.to_numpy()).all()
 
 
@@ -343,3 +344,42 @@ def test_image_export_replaces_images_on_a_rerun(spark, data_root, tmp_path):
     first, second = ({r.path for r in images.image_png_export(spark, f"{data_root}/sf0.001", str(tmp_path)).collect()}
                      for _ in range(2))
     assert first == second and first
+
+
+def test_anomaly_tiles_of_a_rerun_are_those_of_its_own_years(spark, out_dir):
+    from orrery.functions.color import DEVIATION_SCALE, scale_colors_np
+    folder = f"{out_dir}/tables"
+    spark.createDataFrame([("1", "1", 10.0, 20.0)], "stn string, wban string, lat double, lon double").write.parquet(
+        f"{folder}/stations.parquet")
+
+    def readings(years, name):  # made up: every year is three degrees (Fahrenheit 5.4) warmer than the one before
+        rows = [("1", "1", 1, 1, 32.0 + 5.4 * (y - 2005), y) for y in years]
+        spark.createDataFrame(rows, "stn string, wban string, month int, day int, temp_f double, year int").write.parquet(
+            f"{folder}/{name}/readings.parquet")
+        shutil.copytree(f"{folder}/stations.parquet", f"{folder}/{name}/stations.parquet")
+        return maps.anomaly_tiles(spark, f"{folder}/{name}", f"{out_dir}/maps")
+
+    first = readings([2005, 2007, 2010, 2011], "a")
+    assert first.columns == ["year", "zoom", "tile_x", "tile_y", "px", "py", "red", "green", "blue", "alpha"]
+    assert {r.year for r in first.select("year").distinct().collect()} == {2010, 2011}
+    second = readings([2005, 2007, 2010], "b")
+    colours = [tuple(r) for r in second.select("year", "red", "green", "blue", "alpha").distinct().collect()]
+    assert colours == [(2010, *scale_colors_np(np.array([12.0]), DEVIATION_SCALE)[0].tolist(), 127)]
+    assert second.count() == 85 * 65536
+
+
+def test_files_go_to_any_storage(monkeypatch, tmp_path):
+    from pyarrow.fs import FileSystem, LocalFileSystem, SubTreeFileSystem
+    from orrery.sources import files
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+
+    class Stores(FileSystem):  # stands for an object store, which this test has none of
+        @staticmethod
+        def from_uri(address):
+            return store, address.removeprefix("store://")
+
+    monkeypatch.setattr(files, "FileSystem", Stores)
+    for folder in ("store://bucket/maps", f"file:{tmp_path}/a b", str(tmp_path / "plain")):
+        for content in (b"first", b"second"):
+            files.write_file(folder, "x/1.png", content)
+    assert [(tmp_path / f / "x/1.png").read_bytes() for f in ("bucket/maps", "a b", "plain")] == [b"second"] * 3

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orrery.functions.text import LANGUAGES
+from orrery.functions.text import LANGUAGES, space_tokens
 from orrery.operators.ranking import rank_small, rank_terms, term_counts, term_mentions, with_zero_terms
 from orrery.operators.sequence import bracket_balance
 from orrery.operators.symbols import symbol_counts
@@ -15,6 +15,9 @@ from orrery.sources.sinks import write_quarantine, write_table
 from orrery.sources.tables import read_table
 
 
+KEYWORDS = 10
+
+
 def articles(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted articles ``(line_no, title, text)`` of the dump in ``folder``."""
     return parse_article_lines(read_table(spark, folder, "article_lines"))[0]
@@ -68,6 +71,23 @@ def char_frequencies(spark: SparkSession, folder: str) -> DataFrame:
         "symbol", F.col("occurrences").cast("long").alias("occurrences"), "rank")
 
 
+def article_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that set each article apart: frequent in it and found in few others.
+
+    Words are counted for each article first, so how often one stands in a text does not matter to the later steps.
+    A word's score is its count times the logarithm of how rare articles with it are.
+    """
+    found = articles(spark, folder)
+    words = found.select("line_no", "title", F.explode(space_tokens("text")).alias("word")).where("word <> ''")
+    counts = words.groupBy("line_no", "title", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_articles"))
+    rarity = F.log(F.lit(float(found.count())) / F.col("_articles"))
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("occurrences") * rarity, 6))
+    best = Window.partitionBy("line_no").orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= KEYWORDS)
+            .select("line_no", "title", "rank", "word", "occurrences", "score"))
+
+
 # Equivalent SQL for DuckDB for the article jobs, over a view named article_lines.
 _PARSED_ARTICLES_SQL = """
 WITH marked AS (
@@ -130,3 +150,17 @@ chars AS (SELECT unnest(regexp_split_to_array(text, '')) AS symbol FROM articles
 SELECT symbol, count(*)::BIGINT AS occurrences,
        (row_number() OVER (ORDER BY count(*), symbol))::INTEGER AS rank
 FROM chars GROUP BY symbol"""
+
+ARTICLE_KEYWORDS_SQL = _PARSED_ARTICLES_SQL + f""",
+words AS (
+    SELECT line_no, title, unnest(string_split(text, ' ')) AS word FROM articles
+), counts AS (
+    SELECT line_no, any_value(title) AS title, word, count(*)::BIGINT AS occurrences
+    FROM words WHERE word <> '' GROUP BY line_no, word
+), scored AS (
+    SELECT *, round(occurrences * ln((SELECT count(*) FROM articles)::DOUBLE / count(*) OVER (PARTITION BY word)), 6) AS score
+    FROM counts
+), ranked AS (
+    SELECT *, (row_number() OVER (PARTITION BY line_no ORDER BY score DESC, word))::INTEGER AS rank FROM scored
+)
+SELECT line_no, title, rank, word, occurrences, score FROM ranked WHERE rank <= {KEYWORDS}"""

@@ -153,25 +153,45 @@ def question_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "mean_id int, x long, y long, vectors long, rounds int")
 
 
-def cluster_report(vectors: DataFrame, means: list[tuple]) -> DataFrame:
-    """Per non-empty cluster under ``means``: dominant language, its share, size, median score."""
+def _assigned(vectors: DataFrame, means: list[tuple]) -> DataFrame:
+    """``vectors`` plus their ``cluster`` under ``means`` and their ``language``."""
     names = F.array(*[F.lit(x) for x in LANGUAGES])
-    assigned = assign_nearest(vectors.select("lang_index", "high_score"), ["lang_index", "high_score"], means,
-                              "cluster", integer=True)
-    per_lang = (assigned.groupBy("cluster", "lang_index").agg(F.count(F.lit(1)).alias("n"))
-                .select("cluster", "n", F.element_at(names, (F.col("lang_index") / LANG_SPREAD).cast("int") + 1)
-                        .alias("language")))
-    dominant = per_lang.groupBy("cluster").agg(
+    return assign_nearest(vectors, ["lang_index", "high_score"], means, "cluster", integer=True).withColumn(
+        "language", F.element_at(names, (F.col("lang_index") / LANG_SPREAD).cast("int") + 1))
+
+
+def _dominant_languages(assigned: DataFrame) -> DataFrame:
+    """(cluster, top, size): ``top`` has the language of most vectors, the smallest name among equals, and minus their number."""
+    per_lang = assigned.groupBy("cluster", "language").agg(F.count(F.lit(1)).alias("n"))
+    return per_lang.groupBy("cluster").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("language").alias("language"))).alias("top"),
         F.sum("n").alias("size"))
+
+
+def cluster_report(vectors: DataFrame, means: list[tuple]) -> DataFrame:
+    """Per non-empty cluster under ``means``: dominant language, its share, size, median score."""
+    assigned = _assigned(vectors.select("lang_index", "high_score"), means)
     medians = assigned.groupBy("cluster").agg(F.percentile("high_score", 0.5).alias("median"))
-    return dominant.join(medians, "cluster").select(
+    return _dominant_languages(assigned).join(medians, "cluster").select(
         F.col("top.language").alias("dominant_language"),
         (F.lit(100.0) * (-F.col("top.neg")) / F.col("size")).alias("dominant_percent"),
         F.col("size").cast("int").alias("size"),
         F.col("median").cast("int").alias("median_score"))
 
 
+def question_cluster_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clustered question with its cluster, that cluster's dominant language, and how far it is from the mean."""
+    vectors, result = _kmeans(spark, folder)
+    assigned = _assigned(vectors, result.means)
+    means = spark.createDataFrame([(j, float(x), float(y)) for j, (x, y) in enumerate(result.means)],
+                                  "cluster int, _x double, _y double")
+    clusters = means.join(_dominant_languages(assigned), "cluster")  # one row for each mean
+    distance = F.sqrt(F.pow(F.col("lang_index") - F.col("_x"), 2) + F.pow(F.col("high_score") - F.col("_y"), 2))
+    return assigned.join(clusters, "cluster").select(
+        "question_id", F.col("cluster").alias("mean_id"), "language", F.col("top.language").alias("dominant_language"),
+        distance.alias("distance"))
+
+
 def question_cluster_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """End to end: parse (quarantining bad lines), join, score, vectorise, cluster, report."""
     out = out_dir or new_run_dir(spark, "question_cluster_report")

@@ -6,7 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orrery.operators.survey import (COHORT_AVERAGES_SQL_TEMPLATE, CLASSES, classify_columns, cohort_averages,
+from orrery.operators.survey import (COHORT_AVERAGES_SQL_TEMPLATE, CLASSES, activity_participation as participation,
+                                     classify_columns, cohort_averages,
                                      survey_summary as summarise)
 from orrery.session import new_run_dir
 from orrery.sources.csv_files import column_profile, read_csv_inferred, read_csv_with_header
@@ -42,6 +43,11 @@ def survey_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summarise(_survey(spark, folder))
 
 
+def activity_participation(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of people who did each activity on their survey day, and its hours, per cohort."""
+    return participation(_survey(spark, folder))
+
+
 def survey_cohorts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """End to end: read, classify, summarise, average per cohort, write the cohort table."""
     out = out_dir or new_run_dir(spark, "survey_cohorts")
@@ -103,3 +109,20 @@ SELECT column_name, activity_class FROM (
            END AS activity_class
     FROM information_schema.columns WHERE table_name = 'survey_responses'
 ) WHERE activity_class IS NOT NULL"""
+
+_ACTIVITIES_SQL = ", ".join(f"{{'activity': '{c}', 'minutes': {c}}}" for c in classify_columns(_SURVEY_NAMES))
+
+ACTIVITY_PARTICIPATION_SQL = f"""
+WITH cells AS (
+    SELECT CASE WHEN telfs >= 1 AND telfs < 3 THEN 'working' ELSE 'not working' END AS working,
+           CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex,
+           CASE WHEN teage BETWEEN 15 AND 22 THEN 'young' WHEN teage BETWEEN 23 AND 55 THEN 'active'
+                ELSE 'elder' END AS age,
+           unnest([{_ACTIVITIES_SQL}]) AS c
+    FROM survey_responses WHERE telfs <= 4
+)
+SELECT working, sex, age, c.activity AS activity, count(c.minutes)::BIGINT AS respondents,
+       (count(*) FILTER (WHERE c.minutes > 0))::BIGINT AS participants,
+       (count(*) FILTER (WHERE c.minutes > 0)) / nullif(count(c.minutes), 0) AS share, avg(c.minutes) / 60 AS hours,
+       (avg(c.minutes) FILTER (WHERE c.minutes > 0)) / 60 AS participant_hours
+FROM cells GROUP BY working, sex, age, c.activity"""

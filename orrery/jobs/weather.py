@@ -72,6 +72,13 @@ def location_yearly_averages(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_averages(spark, folder).select("year", "lat", "lon", "temperature", "readings")
 
 
+def warming_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location with averages in two years or more: the slope of its least-squares line, in degrees per decade."""
+    trends = yearly_averages(spark, folder).groupBy("lat", "lon").agg(
+        F.count(F.lit(1)).cast("int").alias("years"), (F.regr_slope("temperature", "year") * 10).alias("trend"))
+    return trends.where("years >= 2")
+
+
 def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and year: days with a valid located reading, and the most consecutive days without one.
 
@@ -176,6 +183,10 @@ LOCATION_YEARLY_AVERAGES_SQL = LOCATED_READINGS_CTE + """
 SELECT year, lat, lon, avg(temperature) AS temperature, count(*)::BIGINT AS readings
 FROM located GROUP BY year, lat, lon"""
 
+WARMING_TRENDS_SQL = f"""
+SELECT lat, lon, count(*)::INTEGER AS years, regr_slope(temperature, year) * 10 AS trend
+FROM ({LOCATION_YEARLY_AVERAGES_SQL}) GROUP BY lat, lon HAVING count(*) >= 2"""
+
 STATION_YEAR_COVERAGE_SQL = LOCATED_READINGS_CTE + """, days AS (
     SELECT DISTINCT stn, wban, year, date FROM located
 ), gaps AS (

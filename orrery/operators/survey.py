@@ -58,6 +58,23 @@ def survey_summary(df: DataFrame) -> DataFrame:
     return df.where(F.col("telfs").isNotNull() & (F.col("telfs") <= 4)).select(*labels(), *measures)
 
 
+def activity_participation(df: DataFrame) -> DataFrame:
+    """Per cohort and activity column: who answered, who took part, and mean hours over both.
+
+    Each respondent's columns become rows only inside the task that reads them; what is shuffled are sums for each
+    cohort and activity.
+    """
+    named = [F.struct(F.lit(c).alias("activity"), F.col(c).cast("double").alias("minutes")) for c in classify_columns(df.columns)]
+    cells = df.where(F.col("telfs") <= 4).select(*labels(), F.inline(F.array(*named)))
+    took_part = F.when(F.col("minutes") > 0, F.col("minutes"))
+    sums = cells.groupBy("working", "sex", "age", "activity").agg(
+        F.count("minutes").alias("respondents"), F.count(took_part).alias("participants"),
+        (F.avg("minutes") / 60).alias("hours"), (F.avg(took_part) / 60).alias("participant_hours"))
+    share = F.try_divide(F.col("participants").cast("double"), F.col("respondents"))
+    return sums.select("working", "sex", "age", "activity", "respondents", "participants", share.alias("share"), "hours",
+                       "participant_hours")
+
+
 def cohort_averages(summary: DataFrame) -> DataFrame:
     """Mean of each measure per (working, sex, age), rounded half up to one decimal."""
     keys = ["working", "sex", "age"]

@@ -6,7 +6,10 @@ Catalyst prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _I, _L, _D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
@@ -55,11 +58,15 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; known tables get their declared schema.
 
-    The survey keeps the schema of its file: which minute columns there are differs between releases.
+    Which minute columns the survey has differs between releases, so their names come from the file; all are integers.
     """
     reader = spark.read
     schema = SCHEMAS.get(name)
-    if schema is not None and name != "survey_responses":
+    if name == "survey_responses":
+        table = reader.parquet(table_path(folder, name))
+        declared = {f.name: f.dataType for f in schema} | {c: _I for c in table.columns if re.fullmatch("t[0-9]+", c)}
+        return table.select(*[F.col(f"`{c}`").cast(declared[c]) if c in declared else F.col(f"`{c}`") for c in table.columns])
+    if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
 

@@ -383,3 +383,38 @@ def test_files_go_to_any_storage(monkeypatch, tmp_path):
         for content in (b"first", b"second"):
             files.write_file(folder, "x/1.png", content)
     assert [(tmp_path / f / "x/1.png").read_bytes() for f in ("bucket/maps", "a b", "plain")] == [b"second"] * 3
+
+
+def test_question_clusters_and_their_members(spark, data_root):
+    folder = f"{data_root}/odd"
+    means = {r.mean_id: (r.x, r.y) for r in questions.question_kmeans(spark, folder).collect()}
+    vectors = {int(r.question_id): (int(r.lang_index), int(r.high_score)) for r in
+               duckdb_result(folder, questions.QUESTION_VECTORS_SQL).itertuples()}
+    nearest = {q: min(means, key=lambda m: (math.dist(v, means[m]) ** 2, m)) for q, v in vectors.items()}
+    names = questions.LANGUAGES
+    clusters = collections.defaultdict(list)
+    for q, m in nearest.items():
+        clusters[m].append((names[vectors[q][0] // questions.LANG_SPREAD], vectors[q][1]))
+    tops = {m: min(collections.Counter(n for n, _ in of).items(), key=lambda x: (-x[1], x[0])) for m, of in clusters.items()}
+    members = {r.question_id: r for r in questions.question_cluster_members(spark, folder).collect()}
+    assert set(members) == set(vectors)
+    for q, r in members.items():
+        assert (r.mean_id, r.dominant_language) == (nearest[q], tops[nearest[q]][0])
+        assert r.language == names[vectors[q][0] // questions.LANG_SPREAD]
+        assert r.distance == pytest.approx(math.dist(vectors[q], means[r.mean_id]))
+    report = [tuple(r) for r in questions.question_cluster_report(spark, folder).collect()]
+    scores = {m: sorted(s for _, s in of) for m, of in clusters.items()}
+    assert sorted(report) == sorted((name, 100.0 * n / len(s), len(s), (s[(len(s) - 1) // 2] + s[len(s) // 2]) // 2)
+                                    for m, (name, n) in tops.items() for s in [scores[m]])
+
+
+def test_body_clusters_stand_still_at_the_end(spark, out_dir):
+    # Made-up bodies: 32 places far apart, each with three bodies that lie close together.
+    rows = [(i, "north", 100.0 * (i % 32) + i // 32, 50.0 * (i % 32), 1.0, 0.0, 0.0) for i in range(96)]
+    spark.createDataFrame(rows, "body_id long, galaxy string, x double, y double, mass double, vx double, vy double").write.parquet(
+        f"{out_dir}/bodies.parquet")
+    got = bodies.body_clusters(spark, out_dir).orderBy("cluster").collect()
+    assert [tuple(r) for r in got] == [(i, 100.0 * i + 1, 50.0 * i, 3, 2) for i in range(32)]
+    drawn = bodies.cluster_seed_draw(spark, out_dir)
+    assert drawn.columns == ["draw", "body_id", "x", "y"]
+    assert {(r.body_id, r.x, r.y) for r in drawn.collect()} <= {(r[0], r[2], r[3]) for r in rows} and drawn.count() == 32

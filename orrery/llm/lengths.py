@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.llm.encoding import BYTE_BPE, token_counts, tokenizer_file
+from orrery.session import checkpoint_dir
 from orrery.sources.tables import read_table
 
 BLOCK = 1024
@@ -20,7 +21,9 @@ def length_report(lengths: DataFrame) -> DataFrame:
 
     Sums over all longer documents are taken in two levels, over blocks of lengths and inside each block.
     """
-    counts = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    checkpoint_dir(lengths.sparkSession)
+    # The histogram is used twice, and counting the tokens again would take far longer than all the rest.
+    counts = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents")).checkpoint()
     counts = counts.select("n_tokens", "documents", (F.col("n_tokens") * F.col("documents")).alias("_tokens"),
                            F.floor(F.col("n_tokens") / BLOCK).alias("_block"))
     longer = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orrery.functions.color import DEVIATION_SCALE, TEMPERATURE_SCALE, scale_colors
 from orrery.jobs.weather import LOCATED_READINGS_CTE as _LOCATED, yearly_averages
-from orrery.plans.interpolation import sample_at_points, world_grid
+from orrery.plans.interpolation import interpolate_points, sample_at_points, world_grid
 from orrery.plans.tiles import dense_grids, interpolated_tiles, read_tile_pngs, sampled_tiles, tiles_per_year
 from orrery.session import new_folder, new_run_dir
 from orrery.sources.sinks import write_table
@@ -103,6 +103,18 @@ def grid_at_stations(spark: SparkSession, folder: str) -> DataFrame:
                           (F.col("observed") - F.col("sampled")).alias("residual"))
 
 
+def interpolation_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each yearly location average against what all other locations of the year predict for its place."""
+    out = new_run_dir(spark, "interpolation_errors")
+    obs = write_table(_observations(spark, folder), f"{out}/observations")
+    obs = obs.where((F.abs("lat") < float("inf")) & (F.abs("lon") < float("inf")))  # NaN is larger than infinity
+    keys = {"at_lat": "lat", "at_lon": "lon", "observed": "temperature"}
+    targets = obs.select("year", "lat", "lon", *[F.col(c).alias(k) for k, c in keys.items()])
+    found = interpolate_points(obs, targets, list(keys), "at_lat double, at_lon double, observed double", apart=True)
+    return found.select("year", F.col("at_lat").alias("lat"), F.col("at_lon").alias("lon"), "observed",
+                        F.col("temperature").alias("predicted"), (F.col("observed") - F.col("temperature")).alias("error"))
+
+
 def tile_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every tile to publish per layer and year, with its file path and caption."""
     years = _observations(spark, folder).select("year").distinct().persist()

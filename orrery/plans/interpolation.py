@@ -69,12 +69,13 @@ def _exact_pairs(t_lat, t_lon, o_lat, o_lon) -> tuple[np.ndarray, np.ndarray]:
     return hit["t"].to_numpy(), hit["o"].to_numpy()
 
 
-def idw_partials(t_lat, t_lon, o_lat, o_lon, o_val) -> dict:
+def idw_partials(t_lat, t_lon, o_lat, o_lon, o_val, apart: bool = False) -> dict:
     """Per target: sum(v/d), sum(1/d), and the nearest observation (distance, lat, lon, value).
 
     Observations are sorted by (lat, lon) so the first minimum is the tie winner.
     Equal points are exactly 0 apart and antipodes exactly pi; both are rare and
-    are looked up by coordinates rather than tested on every pair.
+    are looked up by coordinates rather than tested on every pair.  With ``apart``, an observation
+    at exactly the target's coordinates does not count for it.
     """
     n, m = len(t_lat), len(o_lat)
     if m == 0:
@@ -94,7 +95,7 @@ def idw_partials(t_lat, t_lon, o_lat, o_lon, o_val) -> dict:
         d = _unit(t_lat[s:e], t_lon[s:e]) @ ob_t
         np.clip(d, -1.0, 1.0, out=d)
         np.arccos(d, out=d)
-        for ts, os_, value in ((same_t, same_o, 0.0), (anti_t, anti_o, math.pi)):
+        for ts, os_, value in ((same_t, same_o, math.inf if apart else 0.0), (anti_t, anti_o, math.pi)):
             sel = (ts >= s) & (ts < e)
             d[ts[sel] - s, os_[sel]] = value
         d *= EARTH_RADIUS_KM
@@ -130,7 +131,7 @@ def finalize_idw(df: DataFrame) -> DataFrame:
     """Temperature from partials: the nearest value under the snap distance, else the weighted mean."""
     return df.withColumn(
         "temperature",
-        F.when(F.col("near_d") < SNAP_KM, F.col("near_v")).otherwise(F.col("swt") / F.col("sw")))
+        F.when(F.col("near_d") < SNAP_KM, F.col("near_v")).otherwise(F.try_divide("swt", "sw")))
 
 
 PARTIAL_FIELDS = "swt double, sw double, near_d double, near_lat double, near_lon double, near_v double"
@@ -220,13 +221,14 @@ TARGET_BLOCK = 4096    # most explicit targets one group holds
 
 
 def interpolate_points(obs: DataFrame, targets: DataFrame, keys: list[str], key_schema: str,
-                       obs_block: int = OBS_BLOCK, target_block: int = TARGET_BLOCK) -> DataFrame:
+                       obs_block: int = OBS_BLOCK, target_block: int = TARGET_BLOCK, apart: bool = False) -> DataFrame:
     """Interpolate ``obs (year, lat, lon, temperature)`` at explicit ``targets (year, lat, lon, *keys)``.
 
     Targets of a year are hashed into blocks of about ``target_block``; each
     (year, target block, observation block) group receives its targets and its
     observations through one union and computes them together.  Returns
-    ``(year, *keys, temperature)``.
+    ``(year, *keys, temperature)``.  With ``apart``, each target is interpolated from the
+    observations at other coordinates; without any, its temperature is null.
     """
     spark = obs.sparkSession
     ship_package(spark)
@@ -246,7 +248,7 @@ def interpolate_points(obs: DataFrame, targets: DataFrame, keys: list[str], key_
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         tg, ob = pdf[pdf["_target"]], pdf[~pdf["_target"]]
         part = idw_partials(tg["lat"].to_numpy(float), tg["lon"].to_numpy(float), ob["lat"].to_numpy(float),
-                            ob["lon"].to_numpy(float), ob["temperature"].to_numpy(float))
+                            ob["lon"].to_numpy(float), ob["temperature"].to_numpy(float), apart)
         return pd.DataFrame({"year": tg["year"].to_numpy(np.int32), **{k: tg[k].to_numpy() for k in keys}, **part})
 
     group = ["year", "_tb", "_ob"]

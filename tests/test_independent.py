@@ -418,3 +418,26 @@ def test_body_clusters_stand_still_at_the_end(spark, out_dir):
     drawn = bodies.cluster_seed_draw(spark, out_dir)
     assert drawn.columns == ["draw", "body_id", "x", "y"]
     assert {(r.body_id, r.x, r.y) for r in drawn.collect()} <= {(r[0], r[2], r[3]) for r in rows} and drawn.count() == 32
+
+
+def test_interpolation_errors_leave_each_location_out(spark, out_dir):
+    # Made-up stations: two lie within a kilometre of each other, and in 2006 there is only one.
+    places = {"a": (10.0, 20.0), "b": (10.001, 20.001), "c": (-35.5, 170.0), "d": (80.0, -100.0), "e": (float("nan"), 1.0)}
+    spark.createDataFrame([(k, None, *v) for k, v in places.items()], "stn string, wban string, lat double, lon double"
+                          ).write.parquet(f"{out_dir}/stations.parquet")
+    warm = {"a": 50.0, "b": 59.0, "c": 32.0, "d": -40.0, "e": 99.0}
+    rows = [(k, None, 7, 1, t, 2005) for k, t in warm.items()] + [("c", None, 7, 1, 32.0, 2006)]
+    spark.createDataFrame(rows, "stn string, wban string, month int, day int, temp_f double, year int").write.parquet(
+        f"{out_dir}/readings.parquet")
+    got = {(r.year, r.lat): r for r in maps.interpolation_errors(spark, out_dir).collect()}
+    assert len(got) == 5 and got[2006, -35.5].predicted is None and got[2006, -35.5].error is None
+    assert got[2005, 10.0].predicted == pytest.approx(15.0) and got[2005, 10.001].error == pytest.approx(5.0)
+
+    def km(p, q):
+        (a, b), (c, d) = (map(math.radians, x) for x in (p, q))
+        return 6371 * math.acos(math.sin(a) * math.sin(c) + math.cos(a) * math.cos(c) * math.cos(b - d))
+
+    for name in "cd":
+        weights = {k: 1 / km(places[k], places[name]) for k in "abcd" if k != name}
+        expected = sum(w * (warm[k] - 32) * 5 / 9 for k, w in weights.items()) / sum(weights.values())
+        assert got[2005, places[name][0]].predicted == pytest.approx(expected, rel=1e-6)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
+import json
 import random
 
 from pyspark.sql import functions as F
 
 from orrery.jobs.signals import run_signal_stream
-from orrery.jobs.streams import run_location_averages
+from orrery.jobs.streams import run_brand_mentions, run_location_averages
 from orrery.operators.signals import applied_updates, change_rows, last_applied
+from orrery.streaming.mentions import read_daily_mentions
 from orrery.streaming.signals import read_signal_changes
 from orrery.streaming.upserts import read_location_averages
 from orrery.streaming.versions import BatchTables
@@ -83,3 +86,19 @@ def test_averages_are_one_row_for_each_place_and_year_after_a_restart(spark, out
         run_location_averages(spark, f"{out_dir}/in", f"{out_dir}/out")
     got = read_location_averages(spark, f"{out_dir}/out").withColumn("temperature", F.round("temperature", 6))
     assert sorted(map(tuple, got.collect())) == [(2004, 5.0, 6.0, -40.0, 1), (2005, 5.0, 6.0, 3.333333, 3)]
+
+
+def test_a_feed_batch_counts_once_however_late_its_copies_come(spark, out_dir):
+    def body(*posts):
+        return json.dumps([{"text": text, "retweets": n} for text, n in posts])
+
+    day, next_day = datetime.datetime(2020, 5, 1, 23, 59), datetime.datetime(2020, 5, 2)
+    one = (1, "f", day, body(("my iPhone and a Galaxy", 3), ("nothing", 9), ("old nexus", 2.9)))
+    two = (2, "f", next_day, body(("studios", 5)))
+    three = (3, "f", day, body(("ANDROID", 1), ("android", 1)))
+    for rows in ([one, two, one], [three, one, (4, "f", day, "[broken")]):
+        df = spark.createDataFrame(rows, "batch_id long, feed string, fetched_at timestamp_ntz, body string")
+        df.coalesce(1).write.mode("append").parquet(f"{out_dir}/in/feed_batches.parquet")
+        run_brand_mentions(spark, f"{out_dir}/in", f"{out_dir}/out")
+    assert sorted(map(tuple, read_daily_mentions(spark, f"{out_dir}/out").collect())) == [
+        (day.date(), "apple", 1, 3), (day.date(), "google", 3, 6), (next_day.date(), "apple", 1, 5)]

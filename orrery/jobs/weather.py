@@ -14,6 +14,7 @@ from orrery.sources.weather import (KEY, key_match, locate_readings, located_sta
                                     split_readings)
 from orrery.functions.geo import is_valid_date
 from orrery.plans.nearest import nearest_stations
+from orrery.plans.seasons import forecast
 
 
 def _stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +73,16 @@ def location_yearly_averages(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_averages(spark, folder).select("year", "lat", "lon", "temperature", "readings")
 
 
+def temperature_forecast(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The last year's daily temperatures per location as the years before predict them, beside what was measured."""
+    out = out_dir or new_run_dir(spark, "temperature_forecast")
+    rows = write_table(located(spark, folder).select("year", "date", "lat", "lon", "temperature"), f"{out}/located",
+                       partition_by=["year"])
+    last = rows.agg(F.max("year")).first()[0] or 0
+    days = rows.where(F.col("year") == last).groupBy("date", "lat", "lon").agg(F.avg("temperature").alias("observed"))
+    return forecast(rows.where(F.col("year") < last), days).select("date", "lat", "lon", "observed", "predicted")
+
+
 def warming_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Per location with averages in two years or more: the slope of its least-squares line, in degrees per decade."""
     trends = yearly_averages(spark, folder).groupBy("lat", "lon").agg(

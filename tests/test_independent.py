@@ -8,6 +8,7 @@ import heapq
 import json
 import math
 import os
+import random
 import shutil
 
 import numpy as np
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duckdb_result
-from orrery.jobs import bodies, feeds, images, maps, moves, questions, signals, streams
+from orrery.jobs import bodies, feeds, images, maps, moves, questions, signals, streams, weather
 from orrery.operators.raster import decode_png, unpack_array
 from orrery.sources.tables import read_table
 from orrery.streaming.signals import read_signal_changes
@@ -281,7 +282,6 @@ def feeds_latest(spark, folder):
 
 def test_observation_blocks_give_the_same_maps(spark, data_root, tmp_path):
     from orrery.functions.color import TEMPERATURE_SCALE
-    from orrery.jobs import weather
     from orrery.plans.interpolation import interpolate_points, world_grid
     from orrery.plans.tiles import interpolated_tiles, read_tile_pngs
     folder = f"{data_root}/{SMALL}"
@@ -441,3 +441,32 @@ def test_interpolation_errors_leave_each_location_out(spark, out_dir):
         weights = {k: 1 / km(places[k], places[name]) for k in "abcd" if k != name}
         expected = sum(w * (warm[k] - 32) * 5 / 9 for k, w in weights.items()) / sum(weights.values())
         assert got[2005, places[name][0]].predicted == pytest.approx(expected, rel=1e-6)
+
+
+def test_temperature_forecast_follows_the_seasons(spark, out_dir):
+    # Made-up readings: waves over the year, reversed in the south; the last place has no earlier readings.
+    draw = random.Random(5)
+    places = [(f"{i}", None, lat, 10.0 * i) for i, lat in enumerate((60.0, 50.0, 5.0, -40.0, -45.0, 52.0))]
+    rows = []
+    for stn, _, lat, _ in places:
+        for year in (2010, 2011, 2012)[2 * (stn == "5"):]:
+            for month in range(1, 13):
+                wave = lat / 3 * math.cos(2 * math.pi * (month - 7) / 12)
+                rows.append((stn, None, month, 15, 32 + 1.8 * (20 - abs(lat) / 4 + wave + draw.uniform(-1, 1)), year))
+
+    def results(name, rows):
+        spark.createDataFrame(places, "stn string, wban string, lat double, lon double").write.parquet(
+            f"{out_dir}/{name}/stations.parquet")
+        spark.createDataFrame(rows, "stn string, wban string, month int, day int, temp_f double, year int").write.parquet(
+            f"{out_dir}/{name}/readings.parquet")
+        return {(r.date, r.lat): r for r in weather.temperature_forecast(spark, f"{out_dir}/{name}").collect()}
+
+    got = results("a", rows)
+    assert len(got) == 72 and all(r.predicted is not None for r in got.values())
+    for lat in {p[2] for p in places} - {5.0}:
+        errors = [abs(r.observed - r.predicted) for (_, at), r in got.items() if at == lat]
+        assert sum(errors) / 12 < (8 if lat == 52.0 else 2)
+    hot = results("b", [(*r[:4], r[4] + 50 * (r[5] == 2012), r[5]) for r in rows])
+    assert all(hot[k].predicted == pytest.approx(r.predicted) for k, r in got.items())
+    only = results("c", [r for r in rows if r[5] == 2012])
+    assert len(only) == 72 and all(r.predicted is None for r in only.values())

@@ -37,8 +37,9 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
     """Rows of headerless files under ``path`` with declared types, and the records that do not fit them.
 
     Both come with the file's path in ``_path``; rejected records are kept as text in ``_rejected``, beside the fields that
-    could be read, as JSON in ``_readable``.  An empty field is null, quoted or not.  Text is taken as it stands, with leading zeros and spaces.  A record is rejected if it has
-    too few or too many fields or if one is not of its type.  ``line_end`` is found out from each file if not given.
+    could be read, as JSON in ``_readable``.  An empty field is null, quoted or not.  Text is taken as it stands, with
+    leading zeros and spaces.  A record is rejected if it has too few or too many fields or if one is not of its type.
+    ``line_end`` is found out from each file if not given.
     """
     with_text = T.StructType([*schema.fields, T.StructField(REJECTED, T.StringType())])
     raw = (_reader(spark, line_end).schema(with_text).option("columnNameOfCorruptRecord", REJECTED).csv(path)

@@ -8,7 +8,9 @@ shingle sets, unless their parity sketches already show that these differ too mu
 
 A bucket never gives all its pairs.  First every member is compared with one member of
 its bucket, which joins nearly all copies.  Only buckets in which several components remain
-are searched for all near pairs between those components, in blocks.
+are searched for all near pairs between those components, in blocks.  Pages of one template
+crowd the same buckets without being similar, so crowded buckets are first split by symbols
+that few of their members share.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ SIMILAR_PERCENT = 85
 CHUNKS, WIDTH = 10, 4
 SYMBOLS = CHUNKS * WIDTH
 FARTHEST = 2 * CHUNKS - 1  # symbols in which signatures may differ and still surely meet
-BLOCK = 1000  # members of a bucket that one comparison holds
+BLOCK = 1000  # members of a bucket that one comparison holds; with more, it is crowded and split first
+COMMON = 0.05  # share of a crowded bucket's members from which on a symbol counts as common there
 SKETCH_BITS = 2048
 
 SLOTS = np.uint64(63)
@@ -207,6 +210,75 @@ def _near_pairs(slot: int, ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray
     return found
 
 
+def _tokens(signatures: list[bytes]) -> np.ndarray:
+    """Each signature's symbols as numbers that also tell their place."""
+    symbols = np.frombuffer(b"".join(signatures), "<u2").reshape(-1, SYMBOLS)
+    return symbols.astype(np.int64) | np.arange(SYMBOLS) << 16
+
+
+def _common_tokens(crowded: DataFrame) -> DataFrame:
+    """(key, common): a crowded bucket's common symbols, the rarest first, judged by about ``BLOCK`` members."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(keys, SYMBOLS)), pa.array(
+                _tokens(batch.column(1).to_pylist()).reshape(-1).astype(np.int32))], ["key", "token"])
+
+    part = crowded.where(F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("_n") / BLOCK)) == 0).select("key", "signature")
+    counts = part.mapInArrow(spell, "key long, token int").groupBy("key", "token").agg(F.count("*").alias("_times"))
+    return counts.where(F.col("_times") >= COMMON * BLOCK).groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("_times", "token")))["token"].alias("common"))
+
+
+def _split_buckets(crowded: DataFrame) -> DataFrame:
+    """(key, id, component): the members of crowded buckets in smaller ones, where all near pairs still meet.
+
+    Signatures that differ in at most ``FARTHEST`` symbols share one of the ``FARTHEST + 1`` that come first, in
+    whatever order all symbols are put (pigeonhole again).  The order puts a bucket's common symbols last, so
+    members meet by what only few of them have.
+    """
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, ids, parts = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            tokens = _tokens(batch.column(3).to_pylist())
+            common = [np.empty(0, np.int64) if c is None else np.asarray(c, np.int64)
+                      for c in batch.column(4).to_pylist()]
+            order = (tokens * 0x9E3779B1) & 0xFFFFFFFF  # differs for different tokens
+            for row, last in enumerate(common):
+                if len(last):
+                    by_value = np.argsort(last)
+                    at = by_value[np.minimum(np.searchsorted(last, tokens[row], sorter=by_value), len(last) - 1)]
+                    order[row] += np.where(last[at] == tokens[row], at + 1, 0) << 32
+            first = np.argpartition(order, FARTHEST, axis=1)[:, :FARTHEST + 1]
+            chosen = np.take_along_axis(tokens, first, 1).astype(np.uint64)
+            old = key.view(np.uint64)[:, None]
+            new = (_mix(_mix((chosen + np.uint64(1)) * _ODD) ^ old) & ~SLOTS) | (old & SLOTS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(new.reshape(-1).view(np.int64)), pa.array(np.repeat(ids, FARTHEST + 1)),
+                 pa.array(np.repeat(parts, FARTHEST + 1))], ["key", "id", "component"])
+
+    return (crowded.join(_common_tokens(crowded), "key", "left").select("key", "id", "component", "signature", "common")
+            .mapInArrow(file, "key long, id long, component long"))
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """(key, _n): the buckets with members of several components, and their sizes."""
+    sizes = members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
+                                       F.count("*").alias("_n"))
+    return sizes.where("_low < _high").select("key", "_n")
+
+
+def _open_members(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """(key, id, component) of the buckets that are still to be searched for pairs."""
+    mixed = _mixed_buckets(members).checkpoint()
+    crowded = mixed.where(F.col("_n") > BLOCK)
+    calm = members.join(mixed.where(F.col("_n") <= BLOCK), "key", "left_semi").select("key", "id", "component")
+    if crowded.isEmpty():
+        return calm
+    split = _split_buckets(members.join(crowded, "key").join(signatures.select("id", "signature"), "id")).checkpoint()
+    return calm.union(split.join(_mixed_buckets(split), "key", "left_semi"))
+
+
 def _pairs_between(members: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs (a, b), a < b, of near signatures that share a bucket but not a component.
 
@@ -275,10 +347,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     stars = filed.join(hubs.select("key", "a"), "key").where("id <> a").select("a", F.col("id").alias("b")).distinct()
     links = _confirmed(stars, classes, docs, percent)
     parts = connected_components(classes, links).checkpoint()
-    members = filed.join(parts, "id")
-    mixed = (members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-             .where("_low < _high").select("key"))
-    members = members.join(mixed, "key", "left_semi").join(classes.drop("set_id"), "id")
+    members = _open_members(filed.join(parts, "id"), classes).join(classes.drop("set_id"), "id")
     links = links.union(_confirmed(_pairs_between(members, percent), classes, docs, percent))
     # A class's members and, where an id is repeated with another text, the classes that share it.
     same = words.join(classes.select("set_id", F.col("id").alias("_first")), "set_id", "left")

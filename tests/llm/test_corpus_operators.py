@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Row
 
 import corpus_pipeline
-from orrery.llm import repeats
+from orrery.llm import near_duplicates as near_duplicates_module, repeats, vectors as vectors_module
 from orrery.llm.exact_search import exact_top_k, max_score
 from orrery.llm.near_duplicates import may_be_similar, near_duplicates, parity_sketch, shingles
 from orrery.llm.repeats import deduplicated, without_repeats
@@ -60,9 +60,13 @@ def test_pipeline_cuts_short_passages_of_over_fifty_words(spark):
         assert got == {i: a + left + b for i, (a, b) in enumerate(own)}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [1000, 5])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
     draw = random.Random(3)
-    rows = []
+    page = [f"t{i}" for i in range(120)]  # pages of one template, two of them alike
+    rows = [(2000 + i, " ".join(page + [f"p{draw.random()}" for _ in range(60)])) for i in range(40)]
+    rows.append((3000, rows[17][1] + " and more"))
     for group in range(6):
         words = [f"w{draw.randint(0, 5000)}" for _ in range(120)]
         for _ in range(8):
@@ -133,7 +137,9 @@ def _best(values: np.ndarray, query: int, k: int) -> list[int]:
     return sorted((i for i in range(len(values)) if i != query), key=lambda i: (-scores[i], i))[:k]
 
 
-def test_vector_searches_equal_brute_force(vectors):
+@pytest.mark.parametrize("shard", [8192, 90])
+def test_vector_searches_equal_brute_force(vectors, monkeypatch, shard):
+    monkeypatch.setattr(vectors_module, "SHARD", shard)
     values, table = vectors
     assert table.count() == len(values)
     whole = np.floor(values * 256).astype(int)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.llm.vectors import finite_vectors, search_shards
+from orrery.llm.vectors import Search, finite_vectors, search_shards
 from orrery.sources.tables import read_table
 
 SCALE = 256
@@ -24,7 +24,7 @@ SCALE = 256
 def max_score(weights: np.ndarray, query: np.ndarray, k: int, skipped: int = -1) -> tuple[np.ndarray, np.ndarray]:
     """(rows, scores) of the ``k`` rows of ``weights`` with the largest inner product with ``query``.
 
-    Ties go to the smaller row; row ``skipped`` takes no part.  All values are integers.
+    Ties go to the smaller row; row ``skipped`` takes no part.  All values are whole numbers.
     """
     allowed = np.ones(len(weights), bool)
     if skipped >= 0:
@@ -62,18 +62,27 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both tables have vec_id and vector, all vectors of one length and with inner products within 64 bits.
     """
-    def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+    def prepare(shard: pd.DataFrame) -> Search:
         ids = shard["vec_id"].to_numpy()
-        weights = np.stack(shard["vector"]).astype(np.int64)
-        found = []
-        for query_id, query in zip(block["vec_id"], block["vector"]):
-            own = np.searchsorted(ids, query_id)
-            own = int(own) if own < len(ids) and ids[own] == query_id else -1
-            rows, scores = max_score(weights, np.asarray(query, np.int64), k, own)
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows], "score": scores}))
-        return pd.concat(found)
-
-    return search_shards(vectors, queries, k, "long", search)
+        whole = np.stack(shard["vector"]).astype(np.int64)
+        real = whole.astype(float)  # much faster, and exact while every sum stays below 2 ** 53
+        largest = np.abs(real).max(initial=0) * real.shape[1]
+
+        def search(block: pd.DataFrame) -> pd.DataFrame:
+            found = []
+            for query_id, query in zip(block["vec_id"], block["vector"]):
+                query = np.asarray(query, np.int64)
+                exact = np.abs(query.astype(float)).max(initial=0) * largest < 2**53
+                own = np.searchsorted(ids, query_id)
+                own = int(own) if own < len(ids) and ids[own] == query_id else -1
+                rows, scores = max_score(real if exact else whole, query.astype(float) if exact else query, k, own)
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows],
+                                           "score": scores.astype(np.int64)}))
+            return pd.concat(found)
+
+        return search
+
+    return search_shards(vectors, queries, k, "long", prepare)
 
 
 def top_vectors(spark: SparkSession, folder: str) -> DataFrame:

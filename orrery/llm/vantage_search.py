@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from orrery.llm.vectors import finite_vectors, search_shards
+from orrery.llm.vectors import Search, finite_vectors, search_shards
 from orrery.sources.tables import read_table
 
 LEAF = 128
@@ -86,17 +86,21 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, factor: floa
 
     Both tables have vec_id and vector, all vectors of one length.  Scores are exact sums of the products.
     """
-    def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+    def prepare(shard: pd.DataFrame) -> Search:
         ids, tree = shard["vec_id"].to_numpy(), VantageTree(np.stack(shard["vector"]).astype(float))
-        wanted = block["vec_id"].to_numpy()
-        at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
-        own = np.where(ids[at] == wanted, at, -1)
-        values = np.stack(block["vector"]).astype(float)
-        found = [(q, ids[r], math.fsum(values[i] * tree.vectors[r]))
-                 for i, (q, rows) in enumerate(zip(wanted, tree.search(values, own, k, factor))) for r in rows]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    return search_shards(vectors, queries, k, "double", search)
+
+        def search(block: pd.DataFrame) -> pd.DataFrame:
+            wanted = block["vec_id"].to_numpy()
+            at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+            own = np.where(ids[at] == wanted, at, -1)
+            values = np.stack(block["vector"]).astype(float)
+            found = [(q, ids[r], math.fsum(values[i] * tree.vectors[r]))
+                     for i, (q, rows) in enumerate(zip(wanted, tree.search(values, own, k, factor))) for r in rows]
+            return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+
+        return search
+
+    return search_shards(vectors, queries, k, "double", prepare)
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,7 +81,15 @@ class ToxicLexicon:
                 spared.append((start, end))
             else:
                 best[start] = max(weight, best.get(start, weight))
-        return [(s, w) for s, w in sorted(best.items()) if not any(a <= s < b for a, b in spared)]
+        spared.sort()
+        found, at, until = [], 0, -1
+        for start, weight in sorted(best.items()):
+            while at < len(spared) and spared[at][0] <= start:
+                until = max(until, spared[at][1])
+                at += 1
+            if start >= until:
+                found.append((start, weight))
+        return found
 
     def raw(self, text: str | None) -> float:
         folded = fold(text)
@@ -177,11 +185,18 @@ def _log_loss(lexicon: ToxicLexicon, rows: list[tuple[str, int]]) -> float:
     return -sum(math.log(max(1e-6, p if y == 1 else 1 - p)) for p, (_, y) in zip(scores, rows))
 
 
+def _word_before(folded: str, place: int) -> str:
+    """The word that ends before ``place``, or an empty text at the beginning."""
+    while place and folded[place - 1] == " ":
+        place -= 1
+    return folded[folded.rfind(" ", 0, place) + 1:place]
+
+
 def _harmless_phrases(texts: list[tuple[str, int]], lexicon: ToxicLexicon, least: int = 3) -> set[str]:
     """Phrases of an entry's word and the word before it, used by ``least`` harmless texts and no toxic one."""
     seen: tuple[Counter, Counter] = (Counter(), Counter())
     for folded, y in texts:
-        seen[y].update({" ".join((folded[:s].split()[-1:] or [""]) + folded[s:s + 100].split()[:1])
+        seen[y].update({" ".join([_word_before(folded, s), *folded[s:s + 100].split()[:1]])
                         for s, _ in lexicon.hits(folded)})
     return {p for p, n in seen[0].items() if n >= least and not seen[1][p] and " " in p.strip()}
 

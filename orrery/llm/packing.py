@@ -111,10 +111,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             .select(*kept, (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"), "offset"))
 
 
-def packed_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Every piece of every document with its checksum and its place in a sequence."""
+def packed_pieces(docs: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:
+    """Every piece of every document with its checksum and its place in a sequence.
+
+    With ``with_ids`` the tokens come too, as little-endian unsigned 32-bit integers: the pieces of one
+    ``sequence_id``, joined in order of ``offset``, are a sequence to train on.
+    """
     pieces = token_pieces(docs, tokenizer)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                              *(["ids"] if with_ids else [])))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

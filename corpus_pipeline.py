@@ -63,8 +63,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a sequence."""
-    return packed_pieces(docs, tokenizer_file(WORD_BPE))
+    """Every piece of every document with its tokens and its place in a sequence."""
+    return packed_pieces(docs, tokenizer_file(WORD_BPE), with_ids=True)
 
 
 STAGES = [

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.llm.encoding import WORD_BPE, map_text_batches, tokenizer_file, word_encoder
-from orrery.session import checkpoint_dir
+from orrery.session import checkpoint_dir, new_run_dir
+from orrery.sources.sinks import write_table
 from orrery.sources.tables import read_table
 
 CAPACITY = 4096
@@ -117,9 +118,15 @@ def packed_pieces(docs: DataFrame, tokenizer: str, with_ids: bool = False) -> Da
     With ``with_ids`` the tokens come too, as little-endian unsigned 32-bit integers: the pieces of one
     ``sequence_id``, joined in order of ``offset``, are a sequence to train on.
     """
-    pieces = token_pieces(docs, tokenizer)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                              *(["ids"] if with_ids else [])))
+    pieces = token_pieces(docs, tokenizer).withColumn("ids_crc32", F.crc32("ids"))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    if not with_ids:
+        return pack(pieces.select(*columns))
+    # Only numbers are ranked and placed.  Both tables are written, so Spark knows whether the places can be broadcast.
+    folder = new_run_dir(docs.sparkSession, "packing")
+    pieces = write_table(pieces.withColumn("_piece", F.monotonically_increasing_id()), f"{folder}/pieces")
+    places = write_table(pack(pieces.select("_piece", "length")).drop("length"), f"{folder}/places")
+    return pieces.join(places, "_piece").select(*columns, "sequence_id", "offset", "ids")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

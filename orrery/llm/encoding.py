@@ -2,7 +2,9 @@
 
 A pair of neighbouring bytes that occurs inside no token of the vocabulary is a certain
 boundary: byte-pair merges on its two sides never meet.  A text is therefore cut there,
-each distinct fragment is encoded once, and the results are put together.  Most
+between letters and before spaces, each distinct fragment is encoded once, and the
+results are put together.  (Between signs a cut could change how the tokenizer finds
+words, so there is none.)  Most
 fragments are words that recur, so nearly all of a large corpus is encoded by lookup,
 and a very long text costs no more for each character than a short one.
 """
@@ -32,7 +34,6 @@ WORD_BPE = "word_bpe_49k.json"
 WORD_END = b"\xff"
 LAST_LATIN = "\u024f"
 KEPT_FRAGMENTS = 300_000
-LONG_WORD = 40  # shorter words are not worth cutting between letters
 # How byte-level vocabularies of this family divide a text into words before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -49,10 +50,6 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def _pairs(text: str) -> list[str]:
-    return [text[i:i + 2] for i in range(len(text) - 1)]
-
-
 class FragmentEncoder:
     """Encodes texts fragment by fragment and remembers the ids of up to ``KEPT_FRAGMENTS`` fragments.
 
@@ -84,6 +81,19 @@ class FragmentEncoder:
         return b"".join(map(known.__getitem__, fragments))
 
 
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
+def _first_and_last_bytes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last UTF-8 byte of each code point."""
+    first = np.select([points < 0x80, points < 0x800, points < 0x10000],
+                      [points, 0xC0 | points >> 6, 0xE0 | points >> 12], 0xF0 | points >> 18)
+    return first, np.where(points < 0x80, points, 0x80 | points & 0x3F)
+
+
 class ByteEncoder(FragmentEncoder):
     """For byte-level BPE files: cuts where the vocabulary shows that no token reaches across."""
 
@@ -95,15 +105,10 @@ class ByteEncoder(FragmentEncoder):
         self.specials = {t["id"]: t["content"] for t in model["added_tokens"]}
         self.tokens = {i: bytes(letters[c] for c in t) for t, i in model["model"]["vocab"].items()
                        if i not in self.specials} | {i: t.encode() for i, t in self.specials.items()}
-        self.joined = np.zeros((256, 256), dtype=bool)
-        for i, token in self.tokens.items():
-            if i not in self.specials:
-                pairs = np.frombuffer(token, dtype=np.uint8)
-                self.joined[pairs[:-1], pairs[1:]] = True
-        # Characters that stand before a space inside some token; behind any other one the space is a boundary.
-        inner = {pair for t in self.tokens.values() for pair in _pairs(t.decode("utf-8", "ignore")) if pair[1] == " "}
-        self.bridges = sorted({pair[0] for pair in inner} - {" "})
-        self._boundary = re.compile(f"(?<![ {re.escape(''.join(self.bridges))}])(?= )")
+        self.joined = np.zeros((256, 256), dtype=bool)  # pairs of bytes that stand side by side in some token
+        for token in self.tokens.values():
+            pairs = np.frombuffer(token, dtype=np.uint8)
+            self.joined[pairs[:-1], pairs[1:]] = True
         self.special_ids = {t: i for i, t in self.specials.items()}
         self._special = re.compile(f"({'|'.join(map(re.escape, self.special_ids))})")
         self._ranks = tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, special_tokens={},
@@ -111,31 +116,24 @@ class ByteEncoder(FragmentEncoder):
                                                          if i not in self.specials})
 
     def split(self, text: str) -> list[str]:
-        if "  " in text or any(b in text for b in self.bridges):
-            return self._boundary.split(text)
-        first, *others = text.split(" ")
-        return [first, *[" " + w for w in others]]
-
-    def letter_runs(self, word: str) -> list[str]:
-        """The word cut between letters whose bytes stand side by side in no token."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1].isalpha() and word[i].isalpha()
-                and not self.joined[word[i - 1].encode()[-1], word[i].encode()[0]]]
-        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        first, last = _first_and_last_bytes(points)
+        letter = _letters()[points]
+        certain = ~self.joined[last[:-1], first[1:]] & (letter[:-1] & letter[1:] | (points[1:] == ord(" ")))
+        cuts = [0, *(np.flatnonzero(certain) + 1).tolist(), len(text)]
+        return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _encode_new(self, fragments: list[str]) -> list[bytes]:
         return list(map(self._encode_fragment, fragments))
 
     def _encode_fragment(self, fragment: str) -> bytes:
-        """Ids of one fragment, put together from its letter runs; a special token's string is that token."""
+        """Ids of one fragment; a special token's string is that token."""
         ids = array("I")
         for part in self._special.split(fragment) if "<" in fragment else (fragment,):
             if part in self.special_ids:
                 ids.append(self.special_ids[part])
-            elif part.isascii() or len(part) < LONG_WORD:
-                ids.extend(self._ranks.encode_ordinary(part))
             else:
-                for run in self.letter_runs(part):
-                    ids.extend(self._ranks.encode_ordinary(run))
+                ids.extend(self._ranks.encode_ordinary(part))
         return ids.tobytes()
 
     def decode(self, ids: bytes) -> str:

@@ -4,8 +4,10 @@ Patterns find well-formed e-mail addresses, IP addresses, card numbers and phone
 numbers.  The same data often recurs in a document in a form that no pattern accepts: a
 phone number without its country code, an address spelled with "at" and "dot".  Such
 candidates are variables of a random field beside the well-formed ones.  Neighbours in
-the text share weak potentials, and distant candidates with the same characters share
-strong ones; messages run over this loopy graph until labels within the document agree.
+the text share weak potentials, distant candidates with the same characters share
+strong ones, and similar candidates, such as a phone number without its area code or an
+address at another domain, share weaker ones; messages run over this loopy graph until
+labels within the document agree.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 _NUMBER = re.compile(r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ().-]{0,2}[0-9])+(?![0-9A-Za-z])")
 _SPELLED = re.compile(r"[\w.%+-]{1,64}(?: ?[(\[]?\bat\b[)\]]? ?|@)[\w-]{1,64}"
                       r"(?:(?: ?[(\[]?\bdot\b[)\]]? ?|\.)[\w-]{1,64}){1,4}", re.IGNORECASE)
+_AT = re.compile(r"@|\bat\b", re.IGNORECASE)
+MAILBOX_LETTERS = 5  # shorter mailbox names, such as "info", do not tell people apart
 _SIGNS = re.compile(r"\b(?:at|dot)\b|[^0-9a-z]", re.IGNORECASE)
 
 
@@ -86,6 +90,7 @@ class Potentials:
     well_formed: float = 8.0  # for the kind whose pattern accepts the candidate
     unproven: float = -3.0  # for any kind, where no pattern does
     same_characters: float = 6.0  # for equal labels of candidates written with the same characters
+    similar: float = 4.0  # for equal labels of candidates that share a subscriber number or a mailbox name
     neighbours: float = 0.2  # for equal labels of candidates that follow one another
     rounds: int = 30
     tolerance: float = 1e-4
@@ -115,6 +120,19 @@ def _marginals(unary: np.ndarray, edges: np.ndarray, agree: np.ndarray, potentia
     return weight / weight.sum(axis=1, keepdims=True)
 
 
+def _link_keys(written: str, potentials: Potentials) -> list[tuple[str, float]]:
+    """What ties a candidate to others in its document: keys, each with the potential that candidates share by it."""
+    if any(c.isalpha() for c in written):
+        whole = _SIGNS.sub("", written).lower()
+        mailbox = _SIGNS.sub("", _AT.split(written, maxsplit=1)[0]).lower()
+        return [(key, value) for key, value in ((whole, potentials.same_characters), (f"{mailbox}@", potentials.similar))
+                if len(key) > (MAILBOX_LETTERS if key[-1:] == "@" else 0)]
+    # Phone numbers are alike in their last ten digits, with or without a country code.
+    digits = _digits(written)
+    return [(digits[-n:], value) for n, value in ((10, potentials.same_characters), (7, potentials.similar))
+            if len(digits) >= n]
+
+
 def linked_spans(text: str, found: list[Span], potentials: Potentials = Potentials()) -> list[Span]:
     """Further personal data that the field derives from the well-formed spans ``found`` in the same text.
 
@@ -138,7 +156,6 @@ def linked_spans(text: str, found: list[Span], potentials: Potentials = Potentia
     last: dict[str, int] = {}
     edges, agree = [], []
     for i, (kind, start, end) in enumerate(nodes):
-        written = text[start:end]
         if kind < 0:
             unary[i, 1:] = potentials.unproven
         else:
@@ -146,21 +163,18 @@ def linked_spans(text: str, found: list[Span], potentials: Potentials = Potentia
         if i:
             edges.append((i - 1, i))
             agree.append(potentials.neighbours)
-        digits = _digits(written)
-        number = not any(c.isalpha() for c in written)
-        # Phone numbers are alike in their last ten digits, with or without a country code.
-        key = (digits[-10:] if len(digits) >= 10 else "") if number else _SIGNS.sub("", written).lower()
-        if key:
-            if key in last:  # each repeat is tied to the one before it, which ties them all
+        tied = set()
+        for key, value in _link_keys(text[start:end], potentials):
+            if key in last and last[key] not in tied:  # each repeat is tied to the one before it, which ties them all
                 edges.append((last[key], i))
-                agree.append(potentials.same_characters)
+                agree.append(value)
+                tied.add(last[key])
             last[key] = i
     chance = _marginals(unary, np.array(edges, dtype=np.int64).reshape(-1, 2), np.array(agree), potentials)
     return [(int(label) - 1, start, end) for (kind, start, end), label in zip(nodes, chance.argmax(axis=1))
             if kind < 0 and label]
 
 
-
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, base, spans) for every row: well-formed spans, and all spans with those the field adds.
 

@@ -86,6 +86,24 @@ def test_personal_data_patterns_and_linked_forms(odd):
     assert sorted(map(str, redacted(odd).collect())) == sorted(map(str, odd.collect()))
 
 
+def test_similar_candidates_take_the_label_of_well_formed_ones():
+    # Contact data invented for this test.
+    text = ("Call +1 262 555 0152, in the city 555-0152, not 555-0153. Mail jo.doe@mail.example.com, "
+            "later jo.doe at example dot org; info at example dot net is a shop.")
+    assert {text[s:e] for _, s, e in linked_spans(text, pattern_spans(text))} == {
+        "555-0152", "jo.doe at example dot org"}
+
+
+def test_texts_are_cut_where_no_token_reaches_across():
+    encoder = byte_encoder(tokenizer_file(BYTE_BPE))
+    inside = {pair for token in encoder.tokens.values() for pair in zip(token, token[1:])}
+    for text in ("a plain text", "fooQZbarjQx", "\u4e2d\u6587" * 50, "".join(PIECES)):
+        parts = encoder.split(text)
+        assert "".join(parts) == text
+        assert all((a.encode()[-1], b.encode()[0]) not in inside for a, b in zip(parts, parts[1:]))
+    assert len(encoder.split("fooQZbarjQx")) > 1
+
+
 def test_toxicity_finds_entries_in_disguise_and_spares_exceptions(spark, odd):
     # Insults and harmless sentences invented for this test.
     sample = [(f"a quiet blorkhead by the river on day {i}", 1) for i in range(40)]

@@ -63,6 +63,8 @@ def _unit(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
 
 def _exact_pairs(t_lat, t_lon, o_lat, o_lon) -> tuple[np.ndarray, np.ndarray]:
     """(target index, observation index) of pairs at exactly the same coordinates."""
+    if not (np.isin(o_lat, t_lat) | np.isnan(o_lat)).any():
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     obs = pd.DataFrame({"lat": o_lat, "lon": o_lon, "o": np.arange(len(o_lat))})
     tgt = pd.DataFrame({"lat": t_lat, "lon": t_lon, "t": np.arange(len(t_lat))})
     hit = tgt.merge(obs, on=["lat", "lon"])
@@ -115,6 +117,91 @@ def idw_partials(t_lat, t_lon, o_lat, o_lon, o_val, apart: bool = False) -> dict
     return out
 
 
+NODES = 20             # interpolation nodes along each side of a square of pixels
+REACH = 3.0            # half sides from a square's centre beyond which an observation is far from it
+LEAST_SIDE = 16        # pixels along a square that is not divided further
+DIRECT_CELLS = 1 << 20  # distances up to which a square is computed pixel by pixel rather than divided
+FAR_CHUNK = 1000       # far observations per vectorised step
+
+
+def _chebyshev(at: np.ndarray) -> np.ndarray:
+    """Weights of the values at ``NODES`` Chebyshev nodes in the polynomial through them, for places from -1 to 1."""
+    degrees = np.arange(NODES)
+    nodes = np.pi * (degrees + 0.5) / NODES
+    weights = np.cos(np.outer(np.arccos(at), degrees)) @ np.cos(np.outer(degrees, nodes))
+    return (2 * weights - 1) / NODES
+
+
+def tile_partials(zoom: int, tx: int, ty: int, o_lat, o_lon, o_val, size: int = 256, depth: int = 8) -> dict:
+    """What :func:`idw_partials` gives for the pixels of a tile, without a distance for every pixel and observation.
+
+    Seen from a square of pixels, the inverse distance to a far observation is a smooth function of the place on the
+    map.  The sums over all far observations are computed at ``NODES`` x ``NODES`` places, and the polynomial through
+    them gives the pixels, as exactly as the rounding of the distances allows.  Squares are divided in four until few
+    near observations are left, which are summed pixel by pixel.  The inverse distance is not smooth at an
+    observation's antipode either, so that has to be far as well.  The nearest observation is only sought among the near
+    ones; all within the snap distance are.
+    """
+    lat, lon, _ = tile_targets(zoom, tx, ty, size, depth)
+    lat, lon = lat.reshape(size, size), lon.reshape(size, size)
+    out = {k: np.full((size, size), start) for k, start in
+           (("swt", 0.0), ("sw", 0.0), ("near_d", np.inf), ("near_lat", np.nan), ("near_lon", np.nan), ("near_v", np.nan))}
+    unit = _unit(o_lat, o_lon)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        o_x, o_y = np.arctan2(unit[:, 2], unit[:, 1]), np.arctanh(np.clip(unit[:, 0], -1.0, 1.0))
+    summed = np.stack([o_val, np.ones(len(o_val))], axis=1)
+    pixel = 2 * np.pi / 2 ** (int(zoom) + depth)
+    nodes = np.cos(np.pi * (np.arange(NODES) + 0.5) / NODES)
+
+    squares = [(0, 0, size, np.arange(len(o_val)))]
+    while squares:
+        left, top, side, seen = squares.pop()
+        half = (side - 1) / 2
+        x, y = pixel * (size * tx + left + half) - np.pi, np.pi - pixel * (size * ty + top + half)
+        reach = REACH * pixel * side / 2
+        dx = np.abs(np.mod(o_x[seen] - x + np.pi, 2 * np.pi) - np.pi)
+        far = ((np.maximum(dx, np.abs(o_y[seen] - y)) >= reach)
+               & (np.maximum(np.pi - dx, np.abs(o_y[seen] + y)) >= reach))
+        if pixel * side > np.pi / 4 * 1.001:  # larger squares are not flat enough
+            far[:] = False
+        part = np.s_[top:top + side, left:left + side]
+        if far.any():
+            xs, ys = x + pixel * half * nodes, (y - pixel * half * nodes)[:, None]
+            places = np.stack([np.tanh(ys) + 0 * xs, np.cos(xs) / np.cosh(ys), np.sin(xs) / np.cosh(ys)], axis=-1)
+            places, chosen = places.reshape(-1, 3), seen[far]
+            sums = np.zeros((NODES * NODES, 2))
+            for s in range(0, len(chosen), FAR_CHUNK):
+                some = chosen[s:s + FAR_CHUNK]
+                d = places @ unit[some].T
+                np.arccos(np.clip(d, -1.0, 1.0, out=d), out=d)
+                sums += np.reciprocal(d, out=d) @ summed[some]
+            weights = _chebyshev(np.linspace(-1, 1, side))
+            for k, name in enumerate(("swt", "sw")):
+                out[name][part] += weights @ (sums[:, k] / EARTH_RADIUS_KM).reshape(NODES, NODES) @ weights.T
+        near = seen[~far]
+        if len(near) and (side <= LEAST_SIDE or len(near) * side * side <= DIRECT_CELLS):
+            found = idw_partials(lat[part].ravel(), lon[part].ravel(), o_lat[near], o_lon[near], o_val[near])
+            for name, values in found.items():
+                values = values.reshape(side, side)
+                out[name][part] = out[name][part] + values if name in ("swt", "sw") else values
+        elif len(near):
+            side //= 2
+            squares += [(left + i * side, top + j * side, side, near) for i in (0, 1) for j in (0, 1)]
+    return {name: values.ravel() for name, values in out.items()}
+
+
+def merge_tile_partials(parts: list[dict]) -> dict:
+    """Partials of several sets of observations for the same targets, as those of all observations together."""
+    best = dict(parts[0])
+    for part in parts[1:]:
+        nearer, even = part["near_d"] < best["near_d"], part["near_d"] == best["near_d"]
+        for name in ("near_lat", "near_lon"):
+            nearer = nearer | (even & (part[name] < best[name]))
+            even = even & (part[name] == best[name])
+        best = {k: best[k] + part[k] if k in ("swt", "sw") else np.where(nearer, part[k], best[k]) for k in best}
+    return best
+
+
 def finalize_idw_np(part: dict) -> np.ndarray:
     """NumPy twin of :func:`finalize_idw` for partials of a single observation block."""
     with np.errstate(divide="ignore", invalid="ignore"):

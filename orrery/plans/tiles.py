@@ -3,6 +3,7 @@ PNG files written one task per tile."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -10,10 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orrery.functions.color import Stop, scale_colors, scale_colors_np
+from orrery.functions.color import Stop, scale_colors_np
 from orrery.operators.raster import encode_png
-from orrery.plans.interpolation import (OBS_BLOCK, finalize_idw_np, idw_partials, interpolate_blocks,
-                                       observation_blocks, tile_targets)
+from orrery.plans.interpolation import finalize_idw_np, merge_tile_partials, tile_partials, tile_targets
 from orrery.session import ship_package, spread
 from orrery.sources.files import write_file
 
@@ -31,16 +31,6 @@ def tiles_per_year(years: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
                     F.col("tile_y").cast("int").alias("tile_y")))
 
 
-def interpolated_tile_pixels(obs: DataFrame, stops: Sequence[Stop], alpha: int) -> DataFrame:
-    """Every pixel of every tile per year, interpolated from ``obs`` and coloured."""
-    blocks = tiles_per_year(obs.select("year").distinct())
-    temps = interpolate_blocks(
-        obs, blocks, ["zoom", "tile_x", "tile_y"], "px int, py int",
-        lambda row: tile_targets(row["zoom"], int(row["tile_x"]), int(row["tile_y"]), TILE_SIZE))
-    return temps.select("year", "zoom", "tile_x", "tile_y", "px", "py", *scale_colors("temperature", stops),
-                        F.lit(alpha).alias("alpha"))
-
-
 PIXEL_SCHEMA = "year int, zoom int, tile_x int, tile_y int, px int, py int, red int, green int, blue int, alpha int"
 FILE_SCHEMA = "year int, zoom int, tile_x int, tile_y int, path string"
 
@@ -79,47 +69,62 @@ def read_tile_pngs(spark, out_dir: str, layer: str, years: Sequence[int]) -> Dat
 
 
 BLOCK_SCHEMA = "year int, zoom int, tile_x int, tile_y int, off_x int, off_y int, size int, rgb binary"
+TILE_OBSERVATIONS = 500_000  # most observations one task holds
+PARTS = ("swt", "sw", "near_d", "near_lat", "near_lon", "near_v")
 
 
 def interpolated_tiles(obs: DataFrame, stops: Sequence[Stop], alpha: int, out_dir: str, layer: str,
-                       obs_block: int = OBS_BLOCK, max_zoom: int = MAX_ZOOM) -> DataFrame:
+                       obs_block: int = TILE_OBSERVATIONS, max_zoom: int = MAX_ZOOM) -> DataFrame:
     """Interpolate, colour and write every tile per year as a PNG; one row per file written.
 
     Every pixel of a tile at a lower zoom sits exactly on a pixel of the deepest
     zoom (coordinates scale by powers of two), so only the deepest tiles are
-    interpolated.  Each deepest-tile task writes its PNG and hands every ancestor
-    the subsampled block it covers; a small shuffle of those byte blocks then
-    assembles and writes the ancestor tiles.  When a year has more observations
-    than one block holds, blocks of observations produce partial sums that Spark
-    combines before colouring instead.
+    interpolated, a column of them in each group.  Every deepest tile hands itself and its
+    ancestors the subsampled block it covers; a small shuffle of those byte blocks then
+    assembles and writes the tiles.  When a year has more observations
+    than one block holds, each block of observations gives the partial sums of a
+    tile as packed arrays, which are added up before colouring.
     """
-    if observation_blocks(obs, obs_block) > 1:
-        return write_tile_pngs(interpolated_tile_pixels(obs, stops, alpha), out_dir, layer)
     spark = obs.sparkSession
+    obs = obs.where(F.col("year").isNotNull())
     side = 2 ** max_zoom
-    span = F.sequence(F.lit(0), F.lit(side - 1))
-    deepest = (obs.select("year").distinct()
-               .select("year", F.explode(span).alias("tile_x"), span.alias("_ys"))
-               .select("year", "tile_x", F.explode("_ys").alias("tile_y"))
-               .select("year", F.col("tile_x").cast("int"), F.col("tile_y").cast("int")))
-    grouped = obs.select("year", "lat", "lon", "temperature").join(deepest, "year")
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        year, tx, ty = int(first["year"]), int(first["tile_x"]), int(first["tile_y"])
-        lat, lon, keys = tile_targets(max_zoom, tx, ty, TILE_SIZE)
-        part = idw_partials(lat, lon, pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float),
-                            pdf["temperature"].to_numpy(float))
-        rgb = np.zeros((TILE_SIZE, TILE_SIZE, 3), dtype=np.uint8)
-        rgb[keys["py"], keys["px"]] = scale_colors_np(finalize_idw_np(part), stops)
+    years, most = obs.groupBy("year").count().agg(F.count("*"), F.max("count")).first()
+    n_blocks = max(1, math.ceil((most or 0) / obs_block))
+    column = F.explode(F.sequence(F.lit(0), F.lit(side - 1))).alias("tile_x")
+    grouped = obs.select("year", "lat", "lon", "temperature", column,
+                         F.pmod(F.xxhash64("lat", "lon"), F.lit(n_blocks)).alias("_ob"))
+
+    def tiles(pdf: pd.DataFrame) -> Iterator[tuple[int, int, int, dict]]:
+        year, tx = int(pdf["year"].iloc[0]), int(pdf["tile_x"].iloc[0])
+        lat, lon, value = (pdf[c].to_numpy(float) for c in ("lat", "lon", "temperature"))
+        for ty in range(side):
+            yield year, tx, ty, tile_partials(max_zoom, tx, ty, lat, lon, value, TILE_SIZE)
+
+    def blocks_of(year: int, tx: int, ty: int, part: dict) -> list[tuple]:
+        rgb = scale_colors_np(finalize_idw_np(part), stops).astype(np.uint8).reshape(TILE_SIZE, TILE_SIZE, 3)
         rows = []
         for zoom in range(max_zoom, -1, -1):
             f = 2 ** (max_zoom - zoom)
             size = TILE_SIZE // f
             block = np.ascontiguousarray(rgb[::f, ::f])
             rows.append((year, zoom, tx // f, ty // f, size * (tx % f), size * (ty % f), size, block.tobytes()))
+        return rows
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
         return pd.DataFrame(rows, columns=["year", "zoom", "tile_x", "tile_y", "off_x", "off_y", "size", "rgb"])
 
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        return frame([row for tile in tiles(pdf) for row in blocks_of(*tile)])
+
+    def partial(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(year, tx, ty, np.stack([part[k] for k in PARTS]).tobytes())
+                             for year, tx, ty, part in tiles(pdf)], columns=["year", "tile_x", "tile_y", "part"])
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        parts = [dict(zip(PARTS, np.frombuffer(p).reshape(len(PARTS), -1))) for p in pdf["part"]]
+        return frame(blocks_of(int(first["year"]), int(first["tile_x"]), int(first["tile_y"]), merge_tile_partials(parts)))
+
     def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
         rgba = np.zeros((TILE_SIZE, TILE_SIZE, 4), dtype=np.uint8)
@@ -132,32 +137,18 @@ def interpolated_tiles(obs: DataFrame, stops: Sequence[Stop], alpha: int, out_di
         return _file_row(first["year"], first["zoom"], first["tile_x"], first["tile_y"], rel)
 
     ship_package(spark)
-    blocks = spread(grouped, "year", "tile_x", "tile_y").groupBy("year", "tile_x", "tile_y").applyInPandas(
-        kernel, BLOCK_SCHEMA)
+    group = ["year", "tile_x", "_ob"]
+    groups = grouped.repartition(max(1, 2 * years * side * n_blocks), *group).groupBy(*group)
+    if n_blocks == 1:
+        blocks = groups.applyInPandas(kernel, BLOCK_SCHEMA)
+    else:
+        parts = groups.applyInPandas(partial, "year int, tile_x int, tile_y int, part binary")
+        tile = ["year", "tile_x", "tile_y"]
+        blocks = spread(parts, *tile).groupBy(*tile).applyInPandas(merge, BLOCK_SCHEMA)
     keys = ["year", "zoom", "tile_x", "tile_y"]
     return spread(blocks, *keys).groupBy(*keys).applyInPandas(assemble, FILE_SCHEMA)
 
 
-def write_tile_pngs(pixels: DataFrame, out_dir: str, layer: str) -> DataFrame:
-    """One PNG per (year, zoom, tile_x, tile_y) at ``generated/<layer>/...`` under ``out_dir``.
-
-    Files are written in place, so running again replaces each tile rather than
-    adding a copy.  ``out_dir`` may be on any storage that all executors reach.
-    """
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        rgba = np.zeros((TILE_SIZE, TILE_SIZE, 4), dtype=np.uint8)
-        rgba[pdf["py"].to_numpy(), pdf["px"].to_numpy()] = pdf[["red", "green", "blue", "alpha"]].to_numpy()
-        rel = f"generated/{layer}/{first['year']}/{first['zoom']}/{first['tile_x']}/{first['tile_y']}.png"
-        write_file(out_dir, rel, encode_png(rgba))
-        return _file_row(first["year"], first["zoom"], first["tile_x"], first["tile_y"], rel)
-
-    ship_package(pixels.sparkSession)
-    return spread(pixels, "year", "zoom", "tile_x", "tile_y").groupBy("year", "zoom", "tile_x", "tile_y").applyInPandas(
-        write, FILE_SCHEMA)
-
-
 def dense_grids(grid: DataFrame, value: str) -> DataFrame:
     """One row per year with the whole-degree grid as a dense array, row = 90 - lat,
     column = lon + 180 (64,800 values whatever the data size)."""

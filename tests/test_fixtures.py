@@ -22,7 +22,8 @@ from orrery.operators.signals import change_rows, latest_values
 from orrery.operators.spatial import bounds, quadtree_cells, sectors
 from orrery.operators.survey import classify_columns
 from orrery.operators.symbols import huffman_codes, huffman_cost
-from orrery.plans.interpolation import finalize_idw_np, idw_partials
+from orrery.plans import interpolation
+from orrery.plans.interpolation import finalize_idw_np, idw_partials, tile_targets
 from orrery.plans.kmeans import lloyd, stop_when_all_moves_at_most
 from orrery.sources.feeds import decode_feed_posts_strict, parse_feed_posts
 from orrery.sources.postings import parse_posting_lines
@@ -251,3 +252,24 @@ def test_distributed_rank_of_many_rows_gives_each_rank_once(spark):
     r = rank_rows(df, [F.col("a")]).agg(F.countDistinct("rank").alias("n"), F.min("rank").alias("low"),
                                         F.max("rank").alias("high")).first()
     assert (r.n, r.low, r.high) == (1_000_000, 1, 1_000_000)
+
+
+def test_tile_sums_equal_those_over_every_pixel_and_observation(monkeypatch):
+    """Made-up observations, some at a pole, at a pixel and at a pixel's antipode."""
+    rng = np.random.default_rng(4)
+    lat, lon, _ = tile_targets(3, 4, 3)
+    o_lat = np.concatenate([[90.0, -90.0, lat[700], -lat[900]], np.degrees(np.arcsin(rng.uniform(-1, 1, 2500)))])
+    o_lon = np.concatenate([[0.0, 7.0, lon[700], lon[900] - 180], rng.uniform(-180, 180, 2500)])
+    value = rng.normal(10, 15, len(o_lat))
+    some = rng.choice(len(lat), 500, replace=False)
+    some[:2] = 700, 900
+    expected = idw_partials(lat[some], lon[some], o_lat, o_lon, value)
+    direct = []
+    monkeypatch.setattr(interpolation, "idw_partials",
+                        lambda *args: direct.append(len(args[0]) * len(args[2])) or idw_partials(*args))
+    half = len(value) // 2
+    parts = [interpolation.tile_partials(3, 4, 3, o_lat[s], o_lon[s], value[s]) for s in (np.s_[:half], np.s_[half:])]
+    for part in (interpolation.tile_partials(3, 4, 3, o_lat, o_lon, value), interpolation.merge_tile_partials(parts)):
+        assert np.allclose(part["sw"][some], expected["sw"], rtol=1e-11)
+        assert np.allclose(finalize_idw_np(part)[some], finalize_idw_np(expected), rtol=0, atol=1e-9)
+    assert 0 < sum(direct) < len(lat) * len(value) / 5

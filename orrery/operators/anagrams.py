@@ -1,19 +1,20 @@
 """Word puzzles over a word list: anagram classes, anagram pairs, and the words whose
 letters fit inside a phrase (a containment join).
 
-The containment join never compares every phrase with every word.  Each word
-is keyed by its two globally rarest characters; each phrase emits all pairs of
-its own distinct characters.  A word can only fit a phrase that holds both of
-its key characters, so the equi-join on the key yields every fitting pair
-exactly once, and an exact multiset check then filters the candidates.
+The containment join compares letters, not words: words that are anagrams of each other
+fit the same phrases and leave the same letters, so each anagram class is compared once.
+A class is keyed by its globally rarest character, and each phrase looks for the keys
+among its own distinct characters, so every fitting pair meets exactly once.  Bit sets
+rule out most other pairs inside the join, before an exact multiset check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.functions.text import code_points, letter_signature, simple_lower
+from orrery.session import spread
 
 
 def distinct_words(lexicon: DataFrame, col: str = "word") -> DataFrame:
@@ -35,11 +36,11 @@ def anagram_pairs(words: DataFrame) -> DataFrame:
     return signed.join(other, "signature").select("word", "anagram")
 
 
-def char_mask(chars) -> F.Column:
-    """63-bit set of hashed characters: a word can fit a phrase only if its mask is a
+def token_mask(tokens, seed: int) -> F.Column:
+    """63-bit set of hashed tokens: a word can fit a phrase only if its mask is a
     subset of the phrase's (a cheap test before the exact multiset check)."""
-    return F.aggregate(F.array_distinct(chars), F.lit(0).cast("long"),
-                       lambda acc, c: acc.bitwiseOR(F.pow(F.lit(2.0), F.pmod(F.hash(c), F.lit(63))).cast("long")))
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda acc, t: acc.bitwiseOR(
+        F.pow(F.lit(2.0), F.pmod(F.hash(F.lit(seed), t), F.lit(63))).cast("long")))
 
 
 _TAG = "\u0000"
@@ -55,8 +56,10 @@ def occurrence_tokens(text) -> F.Column:
         c, F.lit(_TAG), (i - F.array_position(chars, c) + 1).cast("string")))
 
 
-def _pair_key(a, b):
-    return F.struct(F.least(a, b).alias("c1"), F.greatest(a, b).alias("c2"))
+def _with_tokens(df: DataFrame, letters: str, prefix: str) -> DataFrame:
+    """``df`` plus the occurrence tokens of its ``letters`` and two masks of them."""
+    tokens = df.withColumn(f"{prefix}_tokens", occurrence_tokens(letters))
+    return tokens.select("*", *[token_mask(F.col(f"{prefix}_tokens"), i).alias(f"{prefix}_mask{i}") for i in (0, 1)])
 
 
 def fitting_words(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -65,32 +68,23 @@ def fitting_words(phrases: DataFrame, words: DataFrame) -> DataFrame:
 
     ``remainder`` is the phrase letters minus the word's, sorted and joined.
     """
-    w = words.select("word", simple_lower("word").alias("_lw"))
-    chars = w.select("word", F.explode(F.array_distinct(code_points("_lw"))).alias("ch"))
-    rarity = chars.groupBy("ch").agg(F.count(F.lit(1)).alias("_freq"))
-    ranked = (chars.join(rarity, "ch")
-              .withColumn("_r", F.row_number().over(Window.partitionBy("word").orderBy("_freq", "ch"))))
-    rare = ranked.where(F.col("_r") <= 2).groupBy("word").agg(
-        F.min("ch").alias("_a"), F.max("ch").alias("_b"))
-    keyed = (w.join(rare, "word")
-             .select("word", _pair_key(F.col("_a"), F.col("_b")).alias("key"),
-                     occurrence_tokens("_lw").alias("_wt"), char_mask(code_points("_lw")).alias("_wm"),
-                     F.length("_lw").alias("_wl")))
+    classes = anagram_classes(words)
+    chars = classes.select("signature", F.explode(F.array_distinct(code_points("signature"))).alias("_key"))
+    rarity = chars.groupBy("_key").agg(F.count(F.lit(1)).alias("_freq"))
+    keys = chars.join(rarity, "_key").groupBy("signature").agg(F.min(F.struct("_freq", "_key"))["_key"].alias("_key"))
+    w = _with_tokens(classes.join(keys, "signature").select("_key", "signature", "words"), "signature", "_w")
+    w = spread(w, "_w_mask0")  # both sides are small for the pairs they make, and either may be sent to all tasks
 
     p = phrases.select("phrase", simple_lower(F.regexp_replace("phrase", " ", "")).alias("_letters"))
-    p = p.select("phrase", "_letters", F.array_distinct(code_points("_letters")).alias("_d"),
-                 occurrence_tokens("_letters").alias("_pt"), F.length("_letters").alias("_pl"))
-    p = p.withColumn("_pm", char_mask(F.col("_d")))
-    pair_keys = (p.select("phrase", F.explode("_d").alias("x"), "_d")
-                 .select("phrase", "x", F.explode("_d").alias("y")).where(F.col("x") < F.col("y"))
-                 .select("phrase", _pair_key(F.col("x"), F.col("y")).alias("key")))
-    single_keys = (p.select("phrase", F.explode("_d").alias("x"))
-                   .select("phrase", F.struct(F.col("x").alias("c1"), F.col("x").alias("c2")).alias("key")))
-    keys = pair_keys.unionByName(single_keys)
-
-    candidates = (keys.join(keyed, "key").join(p.select("phrase", "_pt", "_pm", "_pl"), "phrase")
-                  .where((F.col("_wl") <= F.col("_pl"))
-                         & (F.col("_wm").bitwiseAND(F.bitwise_not(F.col("_pm"))) == 0)))
-    fits = F.size(F.array_except("_wt", "_pt")) == 0
-    remainder = F.array_join(F.transform(F.array_except("_pt", "_wt"), lambda t: F.substring(t, 1, 1)), "")
-    return candidates.where(fits).select("phrase", "word", remainder.alias("remainder"))
+    p = spread(p, "_letters")  # by the phrase itself it may be dealt already, over too few tasks
+    p = _with_tokens(p, "_letters", "_p").withColumn("_key", F.explode(F.array_distinct(code_points("_letters"))))
+
+    inside = [F.col(f"_w_mask{i}").bitwiseAND(F.bitwise_not(F.col(f"_p_mask{i}"))) == 0 for i in (0, 1)]
+    candidates = p.join(w, "_key").where(inside[0] & inside[1])
+    # The word's letters are all in the phrase if taking them away leaves as many fewer; computed once for both uses.
+    left = F.filter(F.array(F.array_except("_p_tokens", "_w_tokens")),
+                    lambda rest: F.size(rest) == F.size("_p_tokens") - F.size("_w_tokens"))
+    fits = candidates.select("phrase", "words", F.explode(left).alias("_left"))
+    remainder = F.array_join(F.transform("_left", lambda t: F.substring(t, 1, 1)), "")
+    return fits.select("phrase", "words", remainder.alias("remainder")).select(
+        "phrase", F.explode("words").alias("word"), "remainder")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from orrery.jobs import articles, bodies, feeds, questions, signals, terrain, weather, words
+from orrery.operators.anagrams import fitting_words
 
 
 def _plan(df) -> str:
@@ -63,3 +64,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, job):
 def test_station_dimension_is_broadcast_when_small(spark, data_root):
     plan = _plan(weather.located(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_pairs_of_phrases_and_words_are_not_shuffled(spark):
+    phrases = spark.createDataFrame([("Noon ape",), ("",), ("Éa",)], "phrase string")
+    words = spark.createDataFrame([("pea",), ("Ape",), ("non",), ("noono",), ("é",), ("n n",), ("aa",)], "word string")
+    found = fitting_words(phrases, words)
+    joins = [line for line in _plan(found).splitlines() if "Join" in line or "Exchange" in line]
+    assert "Join" in joins[0] and "_key" in joins[0]  # every pair is made and judged behind the last shuffle
+    assert sorted(map(tuple, found.collect())) == [
+        ("Noon ape", "Ape", "nnoo"), ("Noon ape", "non", "aeop"), ("Noon ape", "pea", "nnoo"), ("Éa", "é", "a")]

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from orrery.jobs.feeds import feed_code_sizes, feed_posts_encoded
 from orrery.operators.sampling import draw_with_replacement
 from orrery.operators.symbols import code_tables, decode_bits, encode_texts, symbol_counts
+from orrery.plans import quantize
 from orrery.plans.quantize import compare_seedings
 
 
@@ -97,3 +99,12 @@ def test_draws_with_replacement(spark):
     assert sorted(r.draw for r in rows) == list(range(3000)) and all(r["a.b"] == f"r{r.id}" for r in rows)
     assert all(900 < sum(r.id == i for r in rows) < 1100 for i in range(3))
     assert draw_with_replacement(few.where("id > 9"), 32).count() == 0
+
+
+def test_most_colours_are_not_compared_with_all_means_again(monkeypatch):
+    points = np.random.default_rng(2).integers(0, 256, (20_000, 3)) / 256.0
+    compared = []
+    plain = quantize._nearest_two
+    monkeypatch.setattr(quantize, "_nearest_two", lambda p, means: compared.append(len(p)) or plain(p, means))
+    rounds, _ = quantize.rounds_to_quality(points, quantize.stride_seeds(points, 32), 1e9, 50)
+    assert rounds == 50 and sum(compared) < rounds * len(points) / 2

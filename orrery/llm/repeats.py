@@ -259,9 +259,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     prepare_workers(docs.sparkSession)
-    # Short strings have several times as many stretches, so most of those that cannot repeat are not even written.
-    sieve = _anchor_sieve(docs, length) if length < LENGTH else None
-    found = _find_stretches(docs, length, sieve).checkpoint()
+    # Most stretches have an anchor of their own and cannot repeat; they are not even written.
+    found = _find_stretches(docs, length, _anchor_sieve(docs, length)).checkpoint()
     equal = found.groupBy("anchor", "stretch").agg(
         F.sum(F.size("starts")).alias("_n"),
         F.min(F.struct("_id", "_hash", F.element_at("starts", 1).alias("start"), "windows", "place")).alias("_one"))

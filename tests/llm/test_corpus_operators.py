@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from orrery.llm.near_duplicates import may_be_similar, near_duplicates, parity_s
 from orrery.llm.repeats import deduplicated, without_repeats
 from orrery.llm.vantage_search import nearest_vectors
 from orrery.llm.vectors import finite_vectors
+from orrery.session import checkpoint_dir
 
 
 def _covered(texts: list[bytes], length: int) -> list[bytes]:
@@ -158,3 +160,17 @@ def test_exact_search_finds_k_rows_when_only_some_are_close():
     given = weights @ weights[12]
     best = sorted(set(range(50)) - {12}, key=lambda i: (-given[i], i))[:5]
     assert rows.tolist() == best and scores.tolist() == given[best].tolist()
+
+
+def test_stretches_that_cannot_repeat_are_not_written(spark):
+    draw = random.Random(8)  # made-up texts without a repeat
+    texts = [(i, "".join(draw.choices("abcdefgh ", k=20_000))) for i in range(100)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+
+    def size() -> int:
+        return sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+
+    before = size()
+    assert all(len(r.kept) == 20_000 for r in without_repeats(docs).select("kept").collect())
+    assert size() - before < 100_000  # of 2 MB of text

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -27,77 +27,125 @@ from orrery.session import checkpoint_dir
 from orrery.sources.tables import read_table
 
 LENGTH = 400
+PASSAGE_WORDS = 51
+CODE_BYTES = 4  # of a word, where passages are compared word by word
 SEED_BYTES = 32
 CROWD = 2000  # different stretches of one anchor that one task compares
 ROWS = 20_000  # stretches held at a time while a partition is read
 SIEVE_BITS = 1 << 26
-SLICE_BYTES = 1 << 20  # text searched at a time; the search itself takes many times as much memory
+SLICE_BYTES = 1 << 18  # text searched at a time; the search itself takes many times as much memory
 
 _BYTES = np.random.default_rng(5).integers(0, 2**63, 256, dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 31) - 1)
+_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
-def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """For each start of a window of ``length`` bytes, the place of its smallest seed hash (the first of equals)."""
-    hashes = _BYTES[data]
-    for i in range(5):  # 2 ** 5 bytes
+def _window_anchors(hashes: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all seeds, and for each start of a window the place of its smallest one (the first of equals).
+
+    ``hashes`` has one value for each byte or word code; ``window`` and ``seed`` are numbers of them.
+    """
+    for i in range(seed.bit_length() - 1):  # a seed is a power of two
         step = 1 << i
         hashes = hashes[:-step] * (_ODD ** np.uint64(i + 1)) + (hashes[step:] ^ (hashes[step:] >> np.uint64(29)))
-    least = ((hashes * _ODD) & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
-    width, span = length - SEED_BYTES + 1, 1
+    hashes *= _ODD
+    least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
+    width, span = window - seed + 1, 1
     while span * 2 <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     if span < width:
         least = np.minimum(least[:span - width], least[width - span:])
-    return (least & _PLACE).astype(np.int64)
+    return hashes, (least & _PLACE).astype(np.int64)
+
 
+def _stretches(texts: list[bytes], length: int, unit: int) -> tuple[np.ndarray, ...]:
+    """(text, anchor hash, start in all texts together, windows, anchor place from the start) of all stretches.
 
-def _stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """(text, anchor hash, stretch hash, start, windows, anchor place from the start) of all stretches."""
+    With a ``unit`` of ``CODE_BYTES``, windows only begin at whole word codes.
+    """
     data = b"".join(texts)
     if len(data) < length:
-        return tuple(np.empty(0, np.int64) for _ in range(6))
-    ends = np.cumsum([len(t) for t in texts])
-    anchors = _window_anchors(np.frombuffer(data, np.uint8), length)
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])[:len(anchors)]
-    inside = np.arange(len(anchors)) + length <= ends[owner]
-    new = np.ones(len(anchors), bool)
-    new[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
-    first = np.flatnonzero(new & inside)
-    breaks = np.flatnonzero(new | ~inside)
-    after = np.append(breaks, len(anchors))[np.searchsorted(breaks, first, side="right")]
-    digest = xxhash.xxh3_64_intdigest
+        return tuple(np.empty(0, np.int64) for _ in range(5))
+    codes = np.frombuffer(data, "<u4").astype(np.uint64) * _ODD if unit > 1 else _BYTES[np.frombuffer(data, np.uint8)]
+    hashes, anchors = _window_anchors(codes, length // unit, SEED_BYTES // unit)
+    sizes = np.array([len(t) // unit for t in texts])
+    ends = np.cumsum(sizes)
+    new = np.ones(len(anchors) + 1, bool)
+    new[1:-1] = anchors[1:] != anchors[:-1]
+    new[ends[ends < len(anchors)]] = True
+    beyond = ends - length // unit + 1  # the first start whose window does not end in the same text
+    new[beyond[(beyond > ends - sizes) & (beyond < len(anchors))]] = True
+    breaks = np.flatnonzero(new)
+    owner = np.searchsorted(ends, breaks[:-1], side="right")
+    inside = breaks[:-1] < beyond[owner]
+    first, after, owner = breaks[:-1][inside], breaks[1:][inside], owner[inside]
     place = anchors[first]
-    seeds = np.fromiter((digest(data[p:p + SEED_BYTES]) for p in place.tolist()), np.uint64, len(first))
-    whole = np.fromiter((digest(data[a:b + length - 1], p - a) for a, b, p in
-                         zip(first.tolist(), after.tolist(), place.tolist())), np.uint64, len(first))
-    start = first - np.concatenate([[0], ends[:-1]])[owner[first]]
-    return owner[first], seeds.view(np.int64), whole.view(np.int64), start, after - first, place - first
+    return owner, hashes[place].view(np.int64), first * unit, (after - first - 1) * unit + 1, (place - first) * unit
+
+
+def word_codes(texts: list[bytes]) -> list[bytes]:
+    """Each text as the hashes of its words, ``CODE_BYTES`` each; words are runs of letters, digits and non-ASCII."""
+    data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
+    inside = _IN_WORD[data]
+    first = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    if not len(first):
+        return [b""] * len(texts)
+    at = np.flatnonzero(inside)
+    begin = np.searchsorted(at, first)
+    place = at - np.repeat(first, np.diff(np.append(begin, len(at))))
+    mixed = (_BYTES[data[at]] + place.astype(np.uint64)) * _ODD
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _ODD
+    codes = (np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), begin) >> np.uint64(32)).astype("<u4")
+    ends = np.searchsorted(first, np.cumsum([1, *(len(t) + 1 for t in texts)])).tolist()
+    return [codes[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+
+
+def _encode_words(docs: DataFrame) -> DataFrame:
+    """``docs``, which has _id, _hash and text, with the word codes of each text in its place."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, codes in _slices(batch, CODE_BYTES):
+                part = batch.slice(first, len(codes))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(codes, pa.binary())],
+                                                 ["_id", "_hash", "text"])
+
+    return docs.select("_id", "_hash", "text").mapInArrow(run, "_id long, _hash long, text binary")
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
-    """The batch's last column as UTF-8 texts, in slices of about ``SLICE_BYTES``; a null counts as empty."""
+def _slices(batch: pa.RecordBatch, unit: int = 1) -> Iterator[tuple[int, list[bytes]]]:
+    """The batch's last column as UTF-8 texts, in slices of about ``SLICE_BYTES``; a null counts as empty.
+
+    With a ``unit`` of ``CODE_BYTES``, the texts come as word codes.
+    """
     column = batch.column(batch.num_columns - 1).cast(pa.binary())
     start, size, held = 0, 0, []
     for i, value in enumerate(column):
         held.append(value.as_py() or b"")
         size += len(held[-1])
         if size >= SLICE_BYTES or i == len(column) - 1:
-            yield start, held
+            yield start, held if unit == 1 else word_codes(held)
             start, size, held = i + 1, 0, []
 
 
-def _find_stretches(docs: DataFrame, length: int, sieve: np.ndarray | None = None) -> DataFrame:
+def _find_stretches(docs: DataFrame, length: int, unit: int, sieve: np.ndarray) -> DataFrame:
     """(_id, _hash, anchor, stretch, starts, windows, place): one row for each different stretch of a document.
 
-    With a ``sieve`` (see ``_anchor_sieve``), stretches whose anchor it does not hold are left out.
+    Stretches whose anchor the ``sieve`` (see ``_anchor_sieve``) does not hold are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in _slices(batch):
-                owner, seed, whole, start, windows, place = _stretches(texts, length)
+            for first, texts in _slices(batch, unit):
+                found = _stretches(texts, length, unit)
+                bit = found[1] & (SIEVE_BITS - 1)
+                held = (sieve[bit >> 3] >> (bit & 7)) & 1 == 1
+                owner, seed, start, windows, place = (x[held] for x in found)
+                data = b"".join(texts)
+                whole = np.fromiter((xxhash.xxh3_64_intdigest(data[a:a + n + length - 1], p) for a, n, p in
+                                     zip(start.tolist(), windows.tolist(), place.tolist())), np.uint64, len(start))
+                whole = whole.view(np.int64)
+                start = start - np.cumsum([0, *map(len, texts)])[owner]
                 order = np.lexsort((whole, seed, owner))
                 owner, seed, whole, start, windows, place = (x[order] for x in (owner, seed, whole, start, windows,
                                                                                 place))
@@ -105,10 +153,6 @@ def _find_stretches(docs: DataFrame, length: int, sieve: np.ndarray | None = Non
                 new[1:] = (owner[1:] != owner[:-1]) | (seed[1:] != seed[:-1]) | (whole[1:] != whole[:-1])
                 at = np.flatnonzero(new)
                 ends = np.append(at, len(owner))[1:]
-                if sieve is not None:
-                    bit = seed[at] & (SIEVE_BITS - 1)
-                    held = (sieve[bit >> 3] >> (bit & 7)) & 1 == 1
-                    at, ends = at[held], ends[held]
                 keys = [batch.column(i).take(pa.array(first + owner[at])) for i in (0, 1)]
                 sizes = ends - at
                 offsets = np.concatenate([[0], np.cumsum(sizes)])
@@ -123,17 +167,40 @@ def _find_stretches(docs: DataFrame, length: int, sieve: np.ndarray | None = Non
         run, "_id long, _hash long, anchor long, stretch long, starts array<int>, windows int, place int")
 
 
-def _anchor_sieve(docs: DataFrame, length: int) -> np.ndarray:
+def _bitmaps(rows: DataFrame, name: str) -> DataFrame:
+    """(_part, _bits): a bitmap of fixed size that holds every value of the column ``name``, and by chance others."""
+    bit = F.col(name).bitwiseAND(F.lit(SIEVE_BITS - 1))
+    return rows.groupBy(F.shiftright(bit, 15).alias("_part")).agg(
+        F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << 15) - 1))).alias("_bits"))
+
+
+def _mark_named(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """``docs`` with ``_named``: true for every text that ``named`` names, and by chance for others.
+
+    Only a bitmap of the hashes is sent around, so the other texts need not be shuffled.
+    """
+    part = F.shiftright(F.col("_hash").bitwiseAND(F.lit(SIEVE_BITS - 1)), 15).alias("_part")
+    byte = "conv(hex(substring(_bits, cast((_hash & 32767) div 8 as int) + 1, 1)), 16, 10)"
+    held = F.expr(f"coalesce(getbit(cast({byte} as int), cast(_hash & 7 as int)) = 1, false)")
+    joined = docs.select("*", part).join(F.broadcast(_bitmaps(named, "_hash")), "_part", "left")
+    return joined.select(*docs.columns, held.alias("_named"))
+
+
+def _anchor_sieve(docs: DataFrame, length: int, unit: int) -> np.ndarray:
     """A bitmap of fixed size that holds every anchor found twice or more, and by chance some others.
 
     Equal strings have equal anchors, so a stretch whose anchor is missing repeats nowhere.
     """
-    several = _find_stretches(docs, length).groupBy("anchor").agg(F.sum(F.size("starts")).alias("_n")).where("_n > 1")
-    bit = F.col("anchor").bitwiseAND(F.lit(SIEVE_BITS - 1))
-    maps = several.groupBy(F.shiftright(bit, 15).alias("_part")).agg(
-        F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << 15) - 1))).alias("_bits"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in _slices(batch, unit):
+                anchors, counts = np.unique(_stretches(texts, length, unit)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(counts)], ["anchor", "n"])
+
+    anchors = docs.select("_id", "text").mapInArrow(run, "anchor long, n long")
+    several = anchors.groupBy("anchor").agg(F.sum("n").alias("_n")).where("_n > 1")
     sieve = np.zeros((SIEVE_BITS >> 15, 1 << 12), np.uint8)
-    for row in maps.collect():
+    for row in _bitmaps(several, "anchor").collect():
         sieve[row["_part"]] = np.frombuffer(row["_bits"], np.uint8)
     return sieve.ravel()
 
@@ -231,9 +298,9 @@ def _extend(stretches: DataFrame, length: int) -> DataFrame:
             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, _FOUND))
 
 
-def _count_windows(stretches: DataFrame, length: int) -> DataFrame:
+def _count_windows(stretches: DataFrame, length: int, unit: int) -> DataFrame:
     """The same for anchors with very many stretches: every window is counted by itself, on all tasks."""
-    window = F.explode(F.sequence(F.lit(0), F.col("windows") - 1))
+    window = F.explode(F.sequence(F.lit(0), F.col("windows") - 1, F.lit(unit)))
     each = stretches.select("_id", "_hash", "start", "data", window.alias("_at")).select(
         "_id", "_hash", (F.col("start") + F.col("_at")).alias("_from"),
         F.expr(f"xxhash64(substring(data, _at + 1, {length}))").alias("_window"),
@@ -245,22 +312,23 @@ def _count_windows(stretches: DataFrame, length: int) -> DataFrame:
 def _cut_stretches(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """``wanted`` with the bytes of each stretch as ``data``; every document is read once for all of its stretches."""
     parts = wanted.groupBy("_id", "_hash").agg(F.collect_list(F.struct(
-        "anchor", "start", "windows", "place", "crowded")).alias("_parts"))
-    rows = docs.join(parts, ["_id", "_hash"]).select("_id", "_hash", F.encode("text", "UTF-8").alias("_bytes"),
-                                                      F.explode("_parts").alias("_part"))
+        "anchor", "start", "windows", "place", "crowded")).alias("_parts")).checkpoint()
+    rows = _mark_named(docs, parts).where("_named").join(parts, ["_id", "_hash"]).select(
+        "_id", "_hash", F.col("text").cast("binary").alias("_bytes"), F.explode("_parts").alias("_part"))
     return rows.select("_id", "_hash", "_part.*", F.expr(
         f"substring(_bytes, _part.start + 1, _part.windows + {length - 1})").alias("data"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, unit: int = 1) -> DataFrame:
     """(_id, _hash, spans) for documents with repeats; ``docs`` has _id, _hash (which name a text) and text.
 
-    ``spans`` are the starts of repeated strings, as an array of (first, last).
+    ``spans`` are the starts of repeated strings, as an array of (first, last).  With a ``unit`` of ``CODE_BYTES``, the
+    word codes of the texts are searched instead.
     """
     checkpoint_dir(docs.sparkSession)
     prepare_workers(docs.sparkSession)
     # Most stretches have an anchor of their own and cannot repeat; they are not even written.
-    found = _find_stretches(docs, length, _anchor_sieve(docs, length)).checkpoint()
+    found = _find_stretches(docs, length, unit, _anchor_sieve(docs, length, unit)).checkpoint()
     equal = found.groupBy("anchor", "stretch").agg(
         F.sum(F.size("starts")).alias("_n"),
         F.min(F.struct("_id", "_hash", F.element_at("starts", 1).alias("start"), "windows", "place")).alias("_one"))
@@ -270,8 +338,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = whole.select("_id", "_hash", "_from", (F.col("_from") + F.col("windows") - 1).alias("_to"))
     several = equal.groupBy("anchor").agg(F.count("*").alias("_kinds")).where("_kinds > 1")
     mixed = equal.join(several, "anchor").select("anchor", "_one.*", (F.col("_kinds") > CROWD).alias("crowded"))
-    cut = _cut_stretches(docs, mixed, length).checkpoint()
-    found = whole.union(_extend(cut.where("not crowded"), length)).union(_count_windows(cut.where("crowded"), length))
+    cut = _cut_stretches(docs if unit == 1 else _encode_words(docs), mixed, length).checkpoint()
+    found = whole.union(_extend(cut.where("not crowded"), length)).union(_count_windows(cut.where("crowded"), length, unit))
     return found.groupBy("_id", "_hash").agg(F.collect_list(F.struct("_from", "_to")).alias("spans"))
 
 
@@ -295,6 +363,17 @@ def _is_passage(text: bytes, start: int, end: int, least_words: int) -> bool:
     return len(text[start:end].split()) - broken >= least_words
 
 
+def _runs(spans: list[tuple[int, int]], length: int) -> list[list[int]]:
+    """The maximal (start, end) covered by the strings of ``length`` bytes that begin in the sorted ``spans``."""
+    runs: list[list[int]] = []
+    for start, last in spans:
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], last + length)
+        else:
+            runs.append([start, last + length])
+    return runs
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False,
                     least_words: int = 0) -> DataFrame:
     """All rows with two more columns: ``kept``, the text's UTF-8 bytes that no repeat covers, and ``removed``.
@@ -308,24 +387,18 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
     words or ``LENGTH`` bytes.
     """
     rest = [c for c in docs.columns if c not in ("text", "kept", "removed")]
-    keyed = docs.select(F.struct(*rest).alias("_rest"), F.coalesce("doc_id", F.lit(0)).alias("_id"),
-                        F.xxhash64("doc_id", "text").alias("_hash"), "text")
-    spans = repeated_spans(keyed.select("_id", "_hash", "text"), length)
+    keyed = docs.select(F.struct(*rest).alias("_rest"), *_text_key(), "text")
+    spans = repeated_spans(keyed.select("_id", "_hash", "text"), length).checkpoint()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in _slices(batch):
                 kept, removed = [], []
                 for text, found in zip(texts, batch.column(1).slice(first, len(texts)).to_pylist()):
-                    runs: list[list[int]] = []
                     spans = sorted((s["_from"], s["_to"]) for s in found or ())
                     if least_words:
                         spans = [(a, b) for a, b in _joined(spans) if _is_passage(text, a, b + length, least_words)]
-                    for start, last in spans:
-                        if runs and start <= runs[-1][1]:
-                            runs[-1][1] = max(runs[-1][1], last + length)
-                        else:
-                            runs.append([start, last + length])
+                    runs = _runs(spans, length)
                     edges = [0, *(e for r in runs for e in r), len(text)]
                     left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                     kept.append(left.decode("utf-8", "ignore").encode() if whole_characters and runs else left)
@@ -335,20 +408,58 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(kept, pa.binary()),
                                                   pa.array(removed, kind)], ["_rest", "text", "kept", "removed"])
 
-    joined = keyed.join(spans, ["_id", "_hash"], "left").select("_rest", "spans", "text")
+    marked = _mark_named(keyed, spans)
+    joined = marked.where("_named").join(spans, ["_id", "_hash"], "left").unionByName(marked.where("not _named"), True)
+    joined = joined.select("_rest", "spans", "text")
     schema = joined.select("_rest", "text").schema.add("kept", "binary").add(
         "removed", ArrayType(StructType().add("start", "integer").add("end", "integer")))
     done = joined.mapInArrow(run, schema)
     return done.select("_rest.*", "text", "kept", "removed")
 
 
+def _text_key() -> list[Column]:
+    """What names a text in the searches: ids can be missing or repeated."""
+    return [F.coalesce("doc_id", F.lit(0)).alias("_id"), F.xxhash64("doc_id", "text").alias("_hash")]
+
+
+def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
+    """(_id, _hash, n_passages, n_passage_words) for documents with passages of ``words`` words that occur elsewhere.
+
+    ``docs`` has _id, _hash (which name a text) and text.  Only the words count, not what stands between them.
+    Overlapping passages are one, and its words count once.
+    """
+    length = words * CODE_BYTES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = []
+            for found in batch.column(2).to_pylist():
+                # The bytes beside a passage can be equal by chance, so spans are narrowed to whole words.
+                spans = sorted((-(-s["_from"] // CODE_BYTES), s["_to"] // CODE_BYTES) for s in found)
+                runs = _runs([(a, b) for a, b in spans if a <= b], words)
+                sizes.append((len(runs), sum(b - a for a, b in runs)))
+            columns = np.array(sizes, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(c) for c in columns)],
+                                             ["_id", "_hash", "n_passages", "n_passage_words"])
+
+    return repeated_spans(docs, length, CODE_BYTES).mapInArrow(
+        count, "_id long, _hash long, n_passages long, n_passage_words long")
+
+
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, how much of it repeats elsewhere and a digest of what remains."""
-    done = without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    """For every document, how much of it repeats elsewhere and a digest of what remains.
+
+    Only strings of ``LENGTH`` bytes are removed.  The last two columns count repeated passages of ``PASSAGE_WORDS``
+    words or more, which can be shorter, and their words.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
-    return done.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                       size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                       F.sha2("kept", 256).alias("kept_sha256"))
+    report = without_repeats(docs).select(
+        *_text_key(), "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    passages = repeated_passages(docs.select(*_text_key(), "text"))
+    return report.join(passages, ["_id", "_hash"], "left").drop("_id", "_hash").fillna(
+        0, ["n_passages", "n_passage_words"])
 
 
 def deduplicated(docs: DataFrame, length: int = LENGTH, least_words: int = 0) -> DataFrame:

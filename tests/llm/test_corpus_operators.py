@@ -62,6 +62,23 @@ def test_pipeline_cuts_short_passages_of_over_fifty_words(spark):
         assert got == {i: a + left + b for i, (a, b) in enumerate(own)}
 
 
+def test_report_counts_passages_too_short_to_be_removed(spark, tmp_path):
+    draw = random.Random(9)
+
+    def words(n):
+        return " ".join("".join(draw.choices("abcdefgh", k=4)) for _ in range(n))
+
+    short, below, long = words(51), words(50), words(90)
+    texts = [f"{words(30)} ({short}) {words(30)}", f"{words(9)} [{short}] {words(9)} [{long}]", f"<{below}> {words(60)}",
+             f"{words(20)} {{{below}}}", f"({long}) {words(20)}", words(200), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in repeats.repeat_report(spark, str(tmp_path)).collect()}
+    sizes = {i: (r.n_passages, r.n_passage_words, r.n_spans, r.n_removed) for i, r in found.items()}
+    none = (0, 0, 0, 0)
+    assert sizes == {0: (1, 51, 0, 0), 1: (2, 141, 1, 449), 2: none, 3: none, 4: (1, 90, 1, 449), 5: none, 6: none, 7: none}
+
+
 @pytest.mark.parametrize("block", [1000, 5])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates_module, "BLOCK", block)

@@ -25,6 +25,7 @@ from pyspark.sql.types import BooleanType, IntegerType
 
 from orrery.llm.components import connected_components
 from orrery.llm.encoding import map_text_batches
+from orrery.llm.repeats import mark_named
 from orrery.llm.workers import prepare_workers
 from orrery.session import checkpoint_dir
 from orrery.sources.tables import read_table
@@ -158,13 +159,17 @@ def _similar(percent: int):
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(id, shingles) of the wanted documents; 40 bits of each hash tell a document pair's shingles apart."""
+    """(id, shingles) of the wanted documents, and by chance of others; no text is shuffled.
+
+    40 bits of each hash tell a document pair's shingles apart.
+    """
     def work(ids, texts):
         packed = [shingles(t).view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for t in texts]
         return pa.RecordBatch.from_arrays([ids, pa.array(packed, pa.binary())], ["id", "shingles"])
 
-    chosen = docs.select("doc_id", "text").join(wanted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    return map_text_batches(chosen, work, "id long, shingles binary").dropDuplicates(["id"])
+    marked = mark_named(docs.select("doc_id", "text", F.xxhash64("doc_id").alias("_hash")),
+                        wanted.select(F.xxhash64("id").alias("_hash")))
+    return map_text_batches(marked.where("_named"), work, "id long, shingles binary").dropDuplicates(["id"])
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -176,7 +181,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: i
     pairs = pairs.where(100 * F.least("_na", "_nb") >= percent * F.greatest("_na", "_nb"))
     allowed = _sketches_allow(percent)("_sa", "_sb", F.col("_na") + F.col("_nb"))
     near = pairs.where((_distance("_a", "_b") <= FARTHEST) & allowed).select("a", "b").checkpoint()
-    wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
+    wanted = near.select(F.col("a").alias("id")).union(near.select("b"))
     sets = _full_sets(docs, wanted).checkpoint()
     for side in "ab":
         near = near.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"_{side}")), side)
@@ -210,11 +215,12 @@ def _near_pairs(slot: int, ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray
 def _pairs_between(members: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs (a, b), a < b, of near signatures that share a bucket but not a component.
 
-    ``members`` has key, id, component, n_shingles, signature and sketch.  Large buckets are cut into blocks, and each
-    pair of blocks is compared on its own, so no task holds more than two blocks of a bucket.
+    ``members`` has key, _size (the bucket's number of members), id, component, n_shingles, signature and sketch.  Large
+    buckets are cut into blocks, and each pair of blocks is compared on its own, so no task holds more than two blocks of
+    a bucket.
     """
-    counts = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"))
-    placed = members.join(counts, "key").withColumn("_block", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
+    placed = members.withColumn("_blocks", F.ceil(F.col("_size") / BLOCK).cast("int"))
+    placed = placed.withColumn("_block", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
     met = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
         "key", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"),
         "_block", "id", "n_shingles", "component", "signature", "sketch")
@@ -272,13 +278,15 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     classes = classes.dropDuplicates(["id"]).checkpoint()
     filed = bucket_keys(classes)
     hubs = filed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last")
-    stars = filed.join(hubs.select("key", "a"), "key").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+    # Most keys have one member; only the rows of the others are kept, for both searches.
+    shared = filed.join(hubs.select("key", "a"), "key").checkpoint()
+    stars = shared.where("id <> a").select("a", F.col("id").alias("b")).distinct()
     links = _confirmed(stars, classes, docs, percent)
     parts = connected_components(classes, links).checkpoint()
-    members = filed.join(parts, "id")
-    mixed = (members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-             .where("_low < _high").select("key"))
-    members = members.join(mixed, "key", "left_semi").join(classes.drop("set_id"), "id")
+    members = shared.select("key", "id").join(parts, "id")
+    mixed = members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
+                                       F.count("*").alias("_size")).where("_low < _high").select("key", "_size")
+    members = members.join(mixed, "key").join(classes.drop("set_id"), "id")
     links = links.union(_confirmed(_pairs_between(members, percent), classes, docs, percent))
     # A class's members and, where an id is repeated with another text, the classes that share it.
     same = words.join(classes.select("set_id", F.col("id").alias("_first")), "set_id", "left")

@@ -174,7 +174,7 @@ def _bitmaps(rows: DataFrame, name: str) -> DataFrame:
         F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << 15) - 1))).alias("_bits"))
 
 
-def _mark_named(docs: DataFrame, named: DataFrame) -> DataFrame:
+def mark_named(docs: DataFrame, named: DataFrame) -> DataFrame:
     """``docs`` with ``_named``: true for every text that ``named`` names, and by chance for others.
 
     Only a bitmap of the hashes is sent around, so the other texts need not be shuffled.
@@ -313,7 +313,7 @@ def _cut_stretches(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame
     """``wanted`` with the bytes of each stretch as ``data``; every document is read once for all of its stretches."""
     parts = wanted.groupBy("_id", "_hash").agg(F.collect_list(F.struct(
         "anchor", "start", "windows", "place", "crowded")).alias("_parts")).checkpoint()
-    rows = _mark_named(docs, parts).where("_named").join(parts, ["_id", "_hash"]).select(
+    rows = mark_named(docs, parts).where("_named").join(parts, ["_id", "_hash"]).select(
         "_id", "_hash", F.col("text").cast("binary").alias("_bytes"), F.explode("_parts").alias("_part"))
     return rows.select("_id", "_hash", "_part.*", F.expr(
         f"substring(_bytes, _part.start + 1, _part.windows + {length - 1})").alias("data"))
@@ -408,7 +408,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(kept, pa.binary()),
                                                   pa.array(removed, kind)], ["_rest", "text", "kept", "removed"])
 
-    marked = _mark_named(keyed, spans)
+    marked = mark_named(keyed, spans)
     joined = marked.where("_named").join(spans, ["_id", "_hash"], "left").unionByName(marked.where("not _named"), True)
     joined = joined.select("_rest", "spans", "text")
     schema = joined.select("_rest", "text").schema.add("kept", "binary").add(

@@ -13,6 +13,7 @@ from pyspark.sql import Row
 
 import corpus_pipeline
 from orrery.llm import near_duplicates as near_duplicates_module, repeats, vectors as vectors_module
+from orrery.llm.components import connected_components
 from orrery.llm.exact_search import exact_top_k, max_score
 from orrery.llm.near_duplicates import may_be_similar, near_duplicates, parity_sketch, shingles
 from orrery.llm.repeats import deduplicated, without_repeats
@@ -109,6 +110,26 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_are_not_shuffled_to_compare_candidates(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
+    wanted = spark.createDataFrame([(3,), (7,), (7,)], "id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        sets = near_duplicates_module._full_sets(docs, wanted)
+        assert "SortMergeJoin" not in sets._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in sets.collect()) == [3, 7]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_components_follow_links_between_given_nodes_only(spark):
+    nodes = spark.createDataFrame([(i,) for i in range(12)], "id long")
+    links = [(i + 1, i) for i in range(2, 8)] + [(9, 9), (10, 99), (11, 99)]  # 99 is no node
+    found = connected_components(nodes, spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.id: r.component for r in found} == {i: 2 if 2 <= i <= 8 else i for i in range(12)}
+
+
 def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     words = [f"w{i}" for i in range(204)]  # 200 shingles
     copy = [*words[:182], *(f"n{i}" for i in range(22))]  # 178 of them, and 22 others: 80.2 %
